@@ -89,9 +89,8 @@ def receivers_between(
     ``[earliest, latest]``; repeats are kept."""
     cand = candidates(residents, history, p, earliest, latest)
     moves = arrival_moves(candidate_history(history, cand), municipalities, p, hot_rows)
-    return cand.join(
-        moves, (cand["person_id"] == moves["person_id"]) & (cand["arrival_date"] == moves["move_in_date"])
-    ).select(cand["person_id"], cand["given_name"], cand["arrival_date"])
+    moves = moves.withColumnRenamed("move_in_date", "arrival_date")
+    return cand.join(moves, ["person_id", "arrival_date"]).select("person_id", "given_name", "arrival_date")
 
 
 def letter_receivers(residents: DataFrame, history: DataFrame, municipalities: DataFrame, p: CampaignParams, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -136,10 +135,10 @@ def exclusion_reasons(
     prev = prev.join(domestic, F.col("prev_muni_code") == F.col("_dom"), "left")
     abroad = F.col("prev_muni_code").isNotNull() & F.col("_dom").isNull()
     fixed = F.col("prev_street_code").isNotNull() & ~F.col("prev_street_code").isin(*p.excluded_streets)
-    dates = pairs.select("person_id", "arrival_date").distinct()
+    dates = pairs.select("person_id", F.col("arrival_date").alias("move_in_date")).distinct()
     tests = (
-        prev.join(broadcast_if_small(dates), (prev["person_id"] == dates["person_id"]) & (prev["move_in_date"] == dates["arrival_date"]))
-        .groupBy(dates["person_id"], dates["arrival_date"])
+        prev.join(dates, ["person_id", "move_in_date"], "left_semi")
+        .groupBy("person_id", F.col("move_in_date").alias("arrival_date"))
         .agg(F.bool_or(abroad).alias("abroad"), F.bool_or(abroad & fixed).alias("fixed"))
     )
     judged = pairs.join(tests, ["person_id", "arrival_date"], "left")

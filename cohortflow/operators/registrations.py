@@ -51,21 +51,20 @@ def answer_timeline(registrations: DataFrame, service: str) -> DataFrame:
     return per_day.withColumn("until_day", F.lead("from_day").over(w))
 
 
-def answers_on(people_days: DataFrame, registrations: DataFrame, service: str, day_col: str = "as_of") -> DataFrame:
-    """Attach ``is_registered`` (NULL = unknown) to (person_id, day) rows: the
-    answer of the person's latest lookup not after the end of that day."""
-    keys = people_days.select("person_id", day_col).distinct()
-    timeline = answer_timeline(registrations, service).join(keys.select("person_id").distinct(), "person_id", "left_semi")
-    t = timeline.alias("t")
-    k = keys.alias("k")
-    matched = k.join(
-        t,
-        (F.col("k.person_id") == F.col("t.person_id"))
-        & (F.col("t.from_day") <= F.col(f"k.{day_col}"))
-        & (F.col("t.until_day").isNull() | (F.col(f"k.{day_col}") < F.col("t.until_day"))),
-        "left",
-    ).select(F.col("k.person_id").alias("person_id"), F.col(f"k.{day_col}").alias(day_col), F.col("t.is_registered").alias("is_registered"))
-    return people_days.join(matched, ["person_id", day_col], "left")
+def answers_on(people_days: DataFrame, registrations: DataFrame, service: str, start: dt.date, end: dt.date, day_col: str = "as_of") -> DataFrame:
+    """Attach ``is_registered`` (NULL = unknown) to (person_id, day) rows with
+    days in ``[start, end]``: the answer of the person's latest lookup not
+    after the end of that day.
+
+    The per-person timeline intervals are disjoint, so clipping them to the
+    period and expanding them into days yields at most one row per person
+    and day; the match is then a plain equi-join, never a range join."""
+    people = people_days.select("person_id").distinct()
+    timeline = answer_timeline(registrations, service).join(people, "person_id", "left_semi")
+    lo = F.greatest(F.col("from_day"), F.lit(start))
+    hi = F.least(F.coalesce(F.date_sub(F.col("until_day"), 1), F.lit(end)), F.lit(end))
+    per_day = timeline.where(lo <= hi).select("person_id", F.explode(F.sequence(lo, hi)).alias(day_col), "is_registered")
+    return people_days.join(per_day, ["person_id", day_col], "left")
 
 
 def newly_registered(registrations: DataFrame, service: str = "digitalpost") -> DataFrame:
@@ -89,3 +88,19 @@ def age_band(age) -> F.Column:
         F.when(age < 30, "18-29").when(age < 45, "30-44").when(age < 65, "45-64").otherwise("65+")
     )
 
+
+
+def registration_coverage(persons: DataFrame, status: DataFrame) -> DataFrame:
+    """Per age band of ``persons`` (person_id, age): how many are registered,
+    not registered or unknown (no answer counts as unknown)."""
+    answers = status.select("person_id", "is_registered")
+    joined = persons.join(answers, "person_id", "left")
+    return (
+        joined.groupBy(age_band(F.col("age")).alias("age_band"))
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count_if(F.col("is_registered")).alias("registered"),
+            F.count_if(~F.col("is_registered")).alias("not_registered"),
+            F.count_if(F.col("is_registered").isNull()).alias("unknown"),
+        )
+    )
