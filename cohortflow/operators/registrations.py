@@ -104,3 +104,44 @@ def registration_coverage(persons: DataFrame, status: DataFrame) -> DataFrame:
             F.count_if(F.col("is_registered").isNull()).alias("unknown"),
         )
     )
+
+
+def lookup_registrations(
+    people: DataFrame,
+    service: str,
+    client_factory,
+    checked_at: dt.datetime,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Ask the mail-channel service once per distinct person whether they are
+    registered; returns rows shaped like the registrations table.
+
+    ``client_factory()`` builds one client per task; the client's
+    ``is_registered(person_id, service)`` returns a boolean or raises. An
+    error or timeout is stored as NULL (unknown) so the next run asks
+    again. ``partitions`` spreads the calls over that many tasks."""
+    ids = people.select("person_id").distinct()
+    if partitions:
+        ids = ids.repartition(partitions, "person_id")
+
+    def ask(batches):
+        import pandas as pd
+
+        client = client_factory()
+        for pdf in batches:
+            answers = []
+            for pid in pdf["person_id"]:
+                try:
+                    answers.append(bool(client.is_registered(pid, service)))
+                except Exception:
+                    answers.append(None)
+            yield pd.DataFrame(
+                {
+                    "person_id": pdf["person_id"],
+                    "service": service,
+                    "is_registered": pd.Series(answers, dtype="object"),
+                    "checked_at": pd.Timestamp(checked_at),
+                }
+            )
+
+    return ids.mapInPandas(ask, "person_id string, service string, is_registered boolean, checked_at timestamp")

@@ -102,7 +102,7 @@ def registration_coverage(spark: SparkSession, tables_dir: str, service: str = S
     return reg.registration_coverage(persons, status)
 
 
-def residents_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def residents_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current snapshot row per person."""
     return current_residents(scan_residents(spark, tables_dir))
 
