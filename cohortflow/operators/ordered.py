@@ -129,16 +129,16 @@ def _hot(df, keys, sort_cols, lag_cols, prefix, change, run_col, parts) -> DataF
         ranged = ranged.withColumn("_lflag", _flag(change, lag_cols, cur, F.col("_lprev")))
         ranged = ranged.withColumn("_lcum", F.sum("_lflag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    ordered_row = F.struct(*[F.col(c) for c in sort_cols], values.alias("v"))
+    ordered_row = F.struct(*[F.col(c) for c in sort_cols], values.alias("_lagged"))
     aggs = [F.max(ordered_row).alias("_last"), F.min(ordered_row).alias("_first")]
     if change is not None:
         aggs.append(F.sum("_lflag").alias("_flags"))
     edges = ranged.groupBy(*keys, "_part").agg(*aggs)
     wp = Window.partitionBy(*keys).orderBy("_part")
-    edges = edges.withColumn("_carry", F.lag(F.col("_last")["v"]).over(wp))
+    edges = edges.withColumn("_carry", F.lag(F.col("_last")["_lagged"]).over(wp))
     keep = [*keys, "_part", "_carry"]
     if change is not None:
-        first = {c: F.col("_first")["v"][c] for c in lag_cols}
+        first = {c: F.col("_first")["_lagged"][c] for c in lag_cols}
         edges = edges.withColumn("_corr", _flag(change, lag_cols, first, F.col("_carry")) - 1)
         edges = edges.withColumn(
             "_offset",
