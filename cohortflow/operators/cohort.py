@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.history import PERSON_ORDER, from_abroad
 from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
-from cohortflow.operators.sizing import broadcast_if_small
 from cohortflow.params import CampaignParams
 
 
@@ -65,7 +64,7 @@ def candidates(residents: DataFrame, history: DataFrame, p: CampaignParams, earl
 def candidate_history(history: DataFrame, persons: DataFrame) -> DataFrame:
     """The whole history of the given persons (a semi-join, so a person with
     two open rows does not duplicate their history)."""
-    return history.join(broadcast_if_small(persons.select("person_id").distinct()), "person_id", "left_semi")
+    return history.join(persons.select("person_id").distinct(), "person_id", "left_semi")
 
 
 def arrival_moves(history: DataFrame, municipalities: DataFrame, p: CampaignParams, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -131,7 +130,7 @@ def exclusion_reasons(
     # one come from abroad, and one from abroad and from a fixed street?
     hist = candidate_history(history, pairs)
     prev = ordered_scan(hist, "person_id", PERSON_ORDER, ["muni_code", "street_code"], hot_rows=hot_rows)
-    domestic = broadcast_if_small(municipalities.where(F.col("is_domestic")).select(F.col("muni_code").alias("_dom")).distinct())
+    domestic = municipalities.where(F.col("is_domestic")).select(F.col("muni_code").alias("_dom")).distinct()
     prev = prev.join(domestic, F.col("prev_muni_code") == F.col("_dom"), "left")
     abroad = F.col("prev_muni_code").isNotNull() & F.col("_dom").isNull()
     fixed = F.col("prev_street_code").isNotNull() & ~F.col("prev_street_code").isin(*p.excluded_streets)

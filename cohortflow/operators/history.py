@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
-from cohortflow.operators.sizing import broadcast_if_small
 from cohortflow.params import OPEN_END
 
 PERSON_ORDER = ["move_in_date", "move_out_date", "muni_code", "street_code", "recorded_at", "last_arrival_date"]
@@ -35,7 +34,7 @@ def domestic_codes(municipalities: DataFrame) -> DataFrame:
 def from_abroad(moves: DataFrame, municipalities: DataFrame, code_col: str = "prev_muni_code") -> DataFrame:
     """Rows whose ``code_col`` is not NULL and not a domestic code. A code
     missing from the code list counts as abroad."""
-    domestic = broadcast_if_small(domestic_codes(municipalities))
+    domestic = domestic_codes(municipalities)
     return moves.where(F.col(code_col).isNotNull()).join(domestic, F.col(code_col) == F.col("_domestic_code"), "left_anti")
 
 
@@ -196,7 +195,7 @@ def municipality_flows(prev: DataFrame) -> DataFrame:
 
 def unknown_municipality_codes(history: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Codes used in the history that the code list does not hold."""
-    known = broadcast_if_small(municipalities.select(F.col("muni_code").alias("_known")).distinct())
+    known = municipalities.select(F.col("muni_code").alias("_known")).distinct()
     return (
         history.where(F.col("muni_code").isNotNull())
         .join(known, F.col("muni_code") == F.col("_known"), "left_anti")

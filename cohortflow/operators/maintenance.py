@@ -90,10 +90,22 @@ def person_bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("person_id"), F.lit(n_buckets)).cast("int")
 
 
+#: Files written per bucket; a bucket holding a hot person is still
+#: written by several tasks.
+FILES_PER_BUCKET = 4
+
+
+def _by_bucket(moves: DataFrame, n_buckets: int) -> DataFrame:
+    """Rows tagged with their bucket and shuffled so that each task writes
+    few buckets, each bucket spread over ``FILES_PER_BUCKET`` tasks."""
+    spread = F.pmod(F.xxhash64(*MOVE_KEY), F.lit(FILES_PER_BUCKET))
+    return moves.withColumn("bucket", person_bucket(n_buckets)).repartition("bucket", spread)
+
+
 def write_history(moves: DataFrame, table: str, n_buckets: int) -> None:
     """Write a merged history table partitioned by person bucket."""
     derived = derive_intervals(latest_per_move(moves))
-    derived.withColumn("bucket", person_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(table)
+    _by_bucket(derived, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(table)
 
 
 def merge_history(spark: SparkSession, changes: DataFrame, table: str, staging: str, n_buckets: int) -> None:
@@ -108,11 +120,10 @@ def merge_history(spark: SparkSession, changes: DataFrame, table: str, staging:
     touched = keyed.select("bucket").distinct()
     stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
     both = stored.select(*MOVE_KEY, "recorded_at").unionByName(keyed.select(*MOVE_KEY, "recorded_at"))
-    derive_intervals(latest_per_move(both)).withColumn("bucket", person_bucket(n_buckets)).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(staging)
+    _by_bucket(derive_intervals(latest_per_move(both)), n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
+        .repartition("bucket", F.pmod(F.xxhash64(*MOVE_KEY), F.lit(FILES_PER_BUCKET)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

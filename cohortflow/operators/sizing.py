@@ -1,8 +1,14 @@
-"""Size-checked broadcasts and skew-safe row fan-out.
+"""Skew-safe row fan-out.
+
+Broadcast joins are left to Spark: Catalyst broadcasts a side whose
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and, with
+adaptive execution, re-plans a shuffle join as a broadcast join only after
+the shuffled side has been measured under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``. That is a size check with
+a shuffle join beyond it, and costs no extra job. The only explicit
+broadcasts in the engine are tables whose size is bounded by construction
+(hot keys and range-part edges in ``ordered``).
 
-``broadcast_if_small`` is the only way the engine broadcasts a side whose
-size is not fixed by construction: it counts the rows first and falls back
-to a shuffle join (leaving the choice to AQE) beyond the limit.
 ``expand_copies`` turns a pre-aggregated ``(row, copies)`` table back into
 one row per copy without generating a huge group inside one task.
 """
@@ -12,24 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows a side may have to be broadcast after a size check.
-BROADCAST_ROWS = 2_000_000
-
 #: Copies of one row generated by one task before the rest is spread out.
 COPIES_PER_TASK = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count is one cheap action on a side that is small in practice (a code
-    list, a cohort); beyond the limit the join stays a shuffle join and AQE
-    picks the strategy from runtime statistics.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def expand_copies(df: DataFrame, copies_col: str, index_col: str = "_copy", chunk: int = COPIES_PER_TASK) -> DataFrame:
     """One output row per copy, numbered 1..copies in ``index_col``.
 

@@ -115,3 +115,17 @@ def hash_references_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_delivery_decisions(spark: SparkSession, tables_dir: str, max_attempts: int = 3) -> DataFrame:
     """Per element with receipts: done, failed for good, retry or exhausted."""
     return rec.retry_decisions(scan_receipts(spark, tables_dir), max_attempts)
+
+
+def registration_labels(spark: SparkSession, tables_dir: str, service: str = SERVICE) -> DataFrame:
+    """Known (non-NULL) latest answers per person for one channel."""
+    status = reg.registration_status(scan_registrations(spark, tables_dir).where(F.col("service") == service))
+    return status.where(F.col("is_registered").isNotNull()).select("person_id", "is_registered")
+
+
+def registration_propensity(spark: SparkSession, tables_dir: str, service: str = SERVICE) -> DataFrame:
+    """Chance of being registered on the channel for every current person."""
+    from cohortflow.operators.propensity import fit_and_score
+
+    persons = current_residents(scan_residents(spark, tables_dir))
+    return fit_and_score(persons, registration_labels(spark, tables_dir, service))

@@ -50,7 +50,7 @@ def move_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def move_history_merge(
-    spark: SparkSession, tables_dir: str, split: dt.datetime = dt.datetime(2024, 3, 1), n_buckets: int = 64
+    spark: SparkSession, tables_dir: str, split: dt.datetime = dt.datetime(2024, 3, 1), n_buckets: int = 32
 ) -> DataFrame:
     """Write the moves recorded before ``split`` as a history table, merge
     the later ones into it bucket by bucket, and return the merged table."""
