@@ -64,3 +64,36 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
+
+
+def read_database(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    *,
+    partition_column: str,
+    lower_bound: str,
+    upper_bound: str,
+    num_partitions: int,
+    where: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table from a SQL database over JDBC in ``num_partitions``
+    parallel range reads of ``partition_column`` (a date or number column).
+
+    ``where`` is a SQL condition sent to the database with every range read
+    (for example the two arrival bounds of a cohort), so only matching rows
+    cross the network; later DataFrame filters on simple columns are pushed
+    down as well."""
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", f"(SELECT * FROM {table} WHERE {where}) src" if where else table)
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", lower_bound)
+        .option("upperBound", upper_bound)
+        .option("numPartitions", num_partitions)
+    )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
