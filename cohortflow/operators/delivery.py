@@ -8,9 +8,10 @@ reports sum the counts instead.
 
 The order of a run's writes is what makes it safe to stop at any point:
 
-1. the outcomes and the send set are written to the run's folder and read
-   back, so later steps never re-evaluate a plan over the ledger they are
-   appending to;
+1. the cohort, the outcomes and the send set are written to the run's
+   folder and read back, so later steps never re-evaluate a plan over the
+   ledger they are appending to (and joins with the large ledger, outbox
+   and registrations first narrow them to the stored keys);
 2. NEW (for new elements) and IN_PROGRESS rows are appended to the ledger;
 3. messages are appended to the outbox, skipping message ids already there;
 4. DONE rows are appended;
@@ -38,7 +39,7 @@ from cohortflow.functions.scalars import element_id_for, format_arrival, hash_re
 from cohortflow.operators.ledger import LEDGER_COLUMNS, oldest_elements, sent_references
 from cohortflow.operators.messages import compose_messages, render_documents, Renderer
 from cohortflow.operators.registrations import answers_on
-from cohortflow.operators.sizing import expand_copies
+from cohortflow.operators.sizing import expand_copies, only_keys
 from cohortflow.params import DONE, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
 from cohortflow.schemas import AUDIT_EVENTS, LEDGER, OUTBOX
 
@@ -234,7 +235,7 @@ def claim_elements(sends: DataFrame, ledger: DataFrame, p: CampaignParams) -> Da
     created_at, then element_id) with its data untouched; otherwise a new
     element gets an id derived from queue, reference and arrival date.
     Adds element_id, is_new, created_at, data, claim_seq, message_uuid."""
-    oldest = oldest_elements(ledger, p.queue_name).select(
+    oldest = oldest_elements(only_keys(ledger, sends, ["reference"]), p.queue_name).select(
         "reference", F.col("element_id").alias("_eid"), F.col("created_at").alias("_created"), F.col("data").alias("_data"), "max_seq"
     )
     joined = sends.join(oldest, "reference", "left")
@@ -293,6 +294,7 @@ def deliver(
     docs = render_documents(recipients, templates, p, renderer)
     messages = compose_messages(docs, p)
     earlier = spark.read.schema(_with_run(OUTBOX, "run_id")).parquet(stores.outbox_dir).where(F.col("run_id") != run_id).select("message_uuid")
+    earlier = only_keys(earlier, messages, ["message_uuid"])
     new_messages = messages.join(earlier, "message_uuid", "left_anti")
     _write_step(new_messages.select(*[f.name for f in OUTBOX.fields]), f"{stores.outbox_dir}/run_id={run_id}")
     if stop_before == "done":
@@ -345,9 +347,13 @@ def run_campaign(
 
 def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before) -> RunResult:
     run_dir = stores.run_dir(run_id)
-    day = receivers.withColumn("as_of", F.lit(p.as_of))
+    stored = _materialise(spark, receivers.select("person_id", "given_name", "arrival_date"), f"{run_dir}/receivers")
+    day = stored.withColumn("as_of", F.lit(p.as_of))
     ledger = read_ledger(spark, stores)
-    weighted = classify(day, ledger, registrations, p, p.as_of, p.as_of)
+    # The stored cohort is small and cheap to read again, so the ledger is
+    # narrowed to its references before any shuffle of the ledger.
+    refs = stored.select(hash_reference("person_id", "given_name").alias("reference"))
+    weighted = classify(day, only_keys(ledger, refs, ["reference"]), registrations, p, p.as_of, p.as_of)
     outcomes = _materialise(
         spark,
         expand_outcomes(weighted).select("person_id", "given_name", "arrival_date", "reference", "outcome"),

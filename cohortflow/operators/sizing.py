@@ -9,6 +9,11 @@ a shuffle join beyond it, and costs no extra job. The only explicit
 broadcasts in the engine are tables whose size is bounded by construction
 (hot keys and range-part edges in ``ordered``).
 
+``only_keys`` narrows a large table to the keys of a small one before it
+is joined, aggregated or anti-joined: the semi join builds its hash table
+from the small side (a broadcast when it is small enough), so only the
+matching rows of the large table are shuffled.
+
 ``expand_copies`` turns a pre-aggregated ``(row, copies)`` table back into
 one row per copy without generating a huge group inside one task.
 """
@@ -40,3 +45,8 @@ def expand_copies(df: DataFrame, copies_col: str, index_col: str = "_copy", chun
         .drop("_chunk", "_lo", "_hi")
     )
     return light.unionByName(heavy)
+
+
+def only_keys(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` occur in ``small``."""
+    return big.join(small.select(*keys).where(F.col(keys[0]).isNotNull()).distinct(), keys, "left_semi")

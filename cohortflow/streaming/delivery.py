@@ -29,6 +29,8 @@ from cohortflow.operators.delivery import (
     deliver,
     read_ledger,
 )
+from cohortflow.functions.scalars import hash_reference
+from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
 from cohortflow.streaming.jobs import _run, start
 
@@ -63,7 +65,8 @@ def deliver_batch(
         bounds = rows.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return
-        ledger = read_ledger(spark, stores)
+        refs = rows.select(hash_reference("person_id", "given_name").alias("reference"))
+        ledger = only_keys(read_ledger(spark, stores), refs, ["reference"])
         weighted = carry_sends(classify(rows, ledger, registrations, p, bounds["lo"], bounds["hi"]))
         sends = weighted.where(F.col("outcome") == "send").select("as_of", "person_id", "given_name", "arrival_date", "reference")
         claim_elements(sends.withColumn("run_ts", _run_ts(p)), ledger, p).write.mode("overwrite").parquet(send_path)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow import schemas
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
 from cohortflow.operators.receipts import RECEIPT_COLUMNS
+from cohortflow.operators.sizing import only_keys
 
 STATE_KEYS = ["queue_name", "element_id"]
 _RECEIPTS_BY_BATCH = T.StructType(schemas.SEND_RECEIPTS.fields + [T.StructField("batch", T.LongType())])
@@ -128,6 +129,7 @@ def receipt_stream_dedup(spark: SparkSession, receipt_stream: DataFrame, work_di
         fresh = batch.dropDuplicates(["receipt_id"])
         if _exists(spark, table):
             earlier = spark.read.schema(_RECEIPTS_BY_BATCH).parquet(table).where(F.col("batch") < batch_id).select("receipt_id")
+            earlier = only_keys(earlier, fresh, ["receipt_id"])
             fresh = fresh.join(earlier, "receipt_id", "left_anti")
         fresh.select(*RECEIPT_COLUMNS).write.mode("overwrite").parquet(target)
 
