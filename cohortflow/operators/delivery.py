@@ -40,12 +40,17 @@ from cohortflow.operators.ledger import LEDGER_COLUMNS, oldest_elements, sent_re
 from cohortflow.operators.messages import compose_messages, render_documents, Renderer
 from cohortflow.operators.registrations import answers_on
 from cohortflow.operators.sizing import expand_copies, only_keys
-from cohortflow.params import DONE, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
+from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
 from cohortflow.schemas import AUDIT_EVENTS, LEDGER, OUTBOX
 
 #: Audit event text written for every letter sent.
 SENT_EVENT = "Sent letter"
 
+#: What a transport answers per message it was handed.
+TRANSPORT_ANSWER = "message_uuid string, accepted boolean, error string"
+
+Transport = Callable[["pd.DataFrame"], "pd.DataFrame"]
+
 
 # --------------------------------------------------------------------------
 # Classification
@@ -251,14 +256,14 @@ def claim_elements(sends: DataFrame, ledger: DataFrame, p: CampaignParams) -> Da
     return out.withColumn("message_uuid", message_uuid_for(F.col("element_id")))
 
 
-def _status_rows(send_set: DataFrame, status: str, seq: Column, p: CampaignParams) -> DataFrame:
+def _status_rows(send_set: DataFrame, status: str | Column, seq: Column, p: CampaignParams, message: Column | None = None) -> DataFrame:
     return send_set.select(
         "element_id",
         F.lit(p.queue_name).alias("queue_name"),
         "reference",
-        F.lit(status).alias("status"),
+        (F.lit(status) if isinstance(status, str) else status).alias("status"),
         "data",
-        F.lit(None).cast("string").alias("message"),
+        (message if message is not None else F.lit(None).cast("string")).alias("message"),
         "created_at",
         F.col("run_ts").alias("updated_at"),
         seq.cast("long").alias("seq"),
@@ -278,11 +283,17 @@ def deliver(
     p: CampaignParams,
     renderer: Renderer | None = None,
     stop_before: str | None = None,
+    transport: Transport | None = None,
 ) -> None:
     """Append ledger rows, outbox messages and audit events for a stored
     send set (see the module notes for the order). ``stop_before`` names a
     step (``outbox``, ``done``, ``audit``) at which to return early, as a
-    scheduler's cancellation would."""
+    scheduler's cancellation would.
+
+    With ``transport``, the run's outbox messages are also handed to it in
+    ``mapInPandas`` (one call per Arrow batch); its answers (message_uuid,
+    accepted, error) are stored, and only accepted letters get DONE, the
+    rest FAILED with the error text, to be tried again by a later run."""
     ledger_dir = stores.ledger_dir
     claimed = _status_rows(send_set.where(F.col("is_new")), NEW, F.col("claim_seq") - 1, p).unionByName(
         _status_rows(send_set, IN_PROGRESS, F.col("claim_seq"), p)
@@ -299,7 +310,21 @@ def deliver(
     _write_step(new_messages.select(*[f.name for f in OUTBOX.fields]), f"{stores.outbox_dir}/run_id={run_id}")
     if stop_before == "done":
         return
-    _write_step(_status_rows(send_set, DONE, F.col("claim_seq") + 1, p), f"{ledger_dir}/run_id={run_id}/step=done")
+    if transport is None:
+        _write_step(_status_rows(send_set, DONE, F.col("claim_seq") + 1, p), f"{ledger_dir}/run_id={run_id}/step=done")
+    else:
+        answers_dir = f"{stores.root}/transport/run_id={run_id}"
+        if not _complete(spark, answers_dir):
+            outbox = read_outbox(spark, stores, run_id)
+            outbox.mapInPandas(lambda batches: (transport(b) for b in batches), TRANSPORT_ANSWER).write.mode("overwrite").parquet(answers_dir)
+        answers = spark.read.schema(TRANSPORT_ANSWER).parquet(answers_dir)
+        judged = send_set.join(answers, "message_uuid", "left")
+        ok = F.coalesce(F.col("accepted"), F.lit(False))
+        status = F.when(ok, F.lit(DONE)).otherwise(F.lit(FAILED))
+        message = F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"), F.lit("no answer from transport")))
+        final = _status_rows(judged, status, F.col("claim_seq") + 1, p, message)
+        _write_step(final, f"{ledger_dir}/run_id={run_id}/step=done")
+        send_set = judged.where(ok)
     if stop_before == "audit":
         return
     events = send_set.select(F.lit(p.process_name).alias("process_name"), F.lit(SENT_EVENT).alias("event"), F.col("run_ts"))
@@ -329,6 +354,7 @@ def run_campaign(
     max_attempts: int | None = None,
     run_id: str | None = None,
     stop_before: str | None = None,
+    transport: Transport | None = None,
 ) -> RunResult:
     """One campaign run for ``p.as_of`` over ``receivers`` (person_id,
     given_name, arrival_date). Retries a failed attempt up to
@@ -338,14 +364,14 @@ def run_campaign(
     attempts = max_attempts or p.max_attempts
     for attempt in range(1, attempts + 1):
         try:
-            return _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before)
+            return _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport)
         except Exception:
             if attempt == attempts:
                 raise
     raise AssertionError("unreachable")
 
 
-def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before) -> RunResult:
+def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport) -> RunResult:
     run_dir = stores.run_dir(run_id)
     stored = _materialise(spark, receivers.select("person_id", "given_name", "arrival_date"), f"{run_dir}/receivers")
     day = stored.withColumn("as_of", F.lit(p.as_of))
@@ -361,5 +387,5 @@ def _attempt(spark, receivers, registrations, templates, stores, p, run_id, rend
     )
     sends = outcomes.where(F.col("outcome") == "send").withColumn("run_ts", F.lit(p.run_ts).cast("timestamp"))
     send_set = _materialise(spark, claim_elements(sends, ledger, p), f"{run_dir}/send_set")
-    deliver(spark, send_set, templates, stores, run_id, p, renderer, stop_before)
+    deliver(spark, send_set, templates, stores, run_id, p, renderer, stop_before, transport)
     return RunResult(run_id, outcomes, send_set)

@@ -125,3 +125,16 @@ def test_classify_outcomes_with_copies_and_odd_rows(spark):
             ("0000000005", D(2024, 3, 2), "deferred"): 1,
         }
     )
+
+
+def test_separate_rules_agree_with_classification(spark, data_root):
+    from cohortflow.operators import suppression as sup
+    from cohortflow.plans import campaign
+    from cohortflow.sources.tables import scan_ledger, scan_registrations
+
+    tables = f"{data_root}/sf0.01"
+    p = CampaignParams()
+    receivers = sup.with_reference(campaign.receivers_for(spark, tables, p)).where(F.col("reference").isNotNull())
+    kept = sup.first_per_reference(sup.keep_registered(sup.suppress_sent(receivers, scan_ledger(spark, tables)), scan_registrations(spark, tables), p.as_of))
+    sends = campaign.classified_receivers(spark, tables, p).where(F.col("outcome") == "send")
+    assert sorted(r["reference"] for r in kept.collect()) == sorted(r["reference"] for r in sends.collect())

@@ -96,3 +96,27 @@ def test_arrival_counts_restart_does_not_double_count(spark, data_root):
     got = _restart(spark, data_root, "move_history", lambda s, w: jobs.streaming_arrival_counts(spark, s, w))
     history = spark.read.parquet(f"{data_root}/sf0.01/move_history.parquet").where(F.col("muni_code") == "0751")
     assert got.agg(F.sum("moves")).first()[0] == history.count()
+
+
+def test_transport_answers_decide_done_or_failed(spark, data_root):
+    import pandas as pd
+
+    tables = f"{data_root}/sf0.01"
+    p, receivers, regs, templates = _inputs(spark, tables)
+    stores = campaign.campaign_stores(spark, tables, "test_transport")
+
+    def refuse_odd(batch: pd.DataFrame) -> pd.DataFrame:
+        # A made-up channel that refuses every message whose id ends in an odd hex digit.
+        accepted = batch["message_uuid"].str[-1].isin(list("02468ace"))
+        return pd.DataFrame({"message_uuid": batch["message_uuid"], "accepted": accepted, "error": accepted.map({True: None, False: "refused"})})
+
+    run = run_campaign(spark, receivers, regs, templates, stores, p, transport=refuse_odd)
+    ids = [r["message_uuid"] for r in run.send_set.collect()]
+    ok = {m for m in ids if m[-1] in "02468ace"}
+    ledger = read_ledger(spark, stores).join(run.send_set.select("element_id", "message_uuid"), "element_id")
+    done = {r["message_uuid"] for r in ledger.where(F.col("status") == "DONE").collect()}
+    failed = {r["message_uuid"] for r in ledger.where((F.col("status") == "FAILED") & (F.col("message") == "refused")).collect()}
+    assert done == ok and failed == set(ids) - ok
+    assert read_audit(spark, stores).count() == len(ok)
+    again = run_campaign(spark, receivers, regs, templates, stores, p, transport=refuse_odd)
+    assert {r["message_uuid"] for r in again.send_set.collect()} == set(ids) - ok
