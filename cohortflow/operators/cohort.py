@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.history import PERSON_ORDER, from_abroad
 from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
+from cohortflow.operators.sizing import expand_copies
 from cohortflow.params import CampaignParams
 
 
@@ -75,6 +76,48 @@ def arrival_moves(history: DataFrame, municipalities: DataFrame, p: CampaignPara
     return from_abroad(fixed, municipalities).select("person_id", "move_in_date")
 
 
+def _open_rows(history: DataFrame, p: CampaignParams, earliest: dt.date, latest: dt.date) -> DataFrame:
+    """(person_id, arrival_date, _open): qualifying open rows counted per date."""
+    current = current_residence(history, p, earliest, latest)
+    return current.groupBy("person_id", F.col("last_arrival_date").alias("arrival_date")).agg(F.count(F.lit(1)).alias("_open"))
+
+
+def weighted_receivers_between(
+    residents: DataFrame,
+    history: DataFrame,
+    municipalities: DataFrame,
+    p: CampaignParams,
+    earliest: dt.date,
+    latest: dt.date,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Distinct receiver rows for arrivals in ``[earliest, latest]`` with
+    ``n``, how many times each occurs: (person_id, given_name, arrival_date, n).
+
+    A receiver row repeats once per snapshot row with that name, per open
+    row with that arrival, and per qualifying move dated on it. Each side is
+    counted on its own key first, so the joins pair distinct keys only
+    (names of a person times arrival dates of a person) and a person with a
+    pile of repeated rows never multiplies them inside one task."""
+    open_rows = _open_rows(history, p, earliest, latest)
+    people = eligible_residents(residents, p).groupBy("person_id", "given_name").agg(F.count(F.lit(1)).alias("_rows"))
+    persons = people.select("person_id").distinct().join(open_rows.select("person_id").distinct(), "person_id")
+    moves = (
+        arrival_moves(candidate_history(history, persons), municipalities, p, hot_rows)
+        .groupBy("person_id", F.col("move_in_date").alias("arrival_date"))
+        .agg(F.count(F.lit(1)).alias("_moves"))
+    )
+    dated = open_rows.join(moves, ["person_id", "arrival_date"])
+    return people.join(dated, "person_id").select(
+        "person_id", "given_name", "arrival_date", (F.col("_rows") * F.col("_open") * F.col("_moves")).alias("n")
+    )
+
+
+def expand_weighted(df: DataFrame) -> DataFrame:
+    """One row per counted copy (``n``), spread over tasks for large counts."""
+    return expand_copies(df, "n").drop("n", "_copy")
+
+
 def receivers_between(
     residents: DataFrame,
     history: DataFrame,
@@ -86,10 +129,15 @@ def receivers_between(
 ) -> DataFrame:
     """Receiver rows (person_id, given_name, arrival_date) for arrivals in
     ``[earliest, latest]``; repeats are kept."""
-    cand = candidates(residents, history, p, earliest, latest)
-    moves = arrival_moves(candidate_history(history, cand), municipalities, p, hot_rows)
-    moves = moves.withColumnRenamed("move_in_date", "arrival_date")
-    return cand.join(moves, ["person_id", "arrival_date"]).select("person_id", "given_name", "arrival_date")
+    return expand_weighted(weighted_receivers_between(residents, history, municipalities, p, earliest, latest, hot_rows))
+
+
+def weighted_letter_receivers(
+    residents: DataFrame, history: DataFrame, municipalities: DataFrame, p: CampaignParams, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Distinct receiver rows due on ``p.as_of`` with their count ``n``."""
+    earliest, latest = window_bounds(p.as_of, p.min_days, p.max_days)
+    return weighted_receivers_between(residents, history, municipalities, p, earliest, latest, hot_rows)
 
 
 def letter_receivers(residents: DataFrame, history: DataFrame, municipalities: DataFrame, p: CampaignParams, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -106,48 +154,59 @@ def due_days(df: DataFrame, p: CampaignParams, start: dt.date, end: dt.date, dat
     return df.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
 
 
-def backfill_receivers(
+def weighted_backfill(
     residents: DataFrame, history: DataFrame, municipalities: DataFrame, p: CampaignParams, start: dt.date, end: dt.date, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """(as_of, person_id, given_name, arrival_date) for every run day in ``[start, end]``."""
+    """(as_of, person_id, given_name, arrival_date, n) for every run day in ``[start, end]``."""
     earliest = start - dt.timedelta(days=p.max_days)
     latest = end - dt.timedelta(days=p.min_days)
-    rows = receivers_between(residents, history, municipalities, p, earliest, latest, hot_rows)
-    return due_days(rows, p, start, end).select("as_of", "person_id", "given_name", "arrival_date")
+    rows = weighted_receivers_between(residents, history, municipalities, p, earliest, latest, hot_rows)
+    return due_days(rows, p, start, end).select("as_of", "person_id", "given_name", "arrival_date", "n")
+
+
+def backfill_receivers(
+    residents: DataFrame, history: DataFrame, municipalities: DataFrame, p: CampaignParams, start: dt.date, end: dt.date, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """(as_of, person_id, given_name, arrival_date) for every run day in ``[start, end]``."""
+    return expand_weighted(weighted_backfill(residents, history, municipalities, p, start, end, hot_rows))
 
 
 def exclusion_reasons(
     residents: DataFrame, history: DataFrame, municipalities: DataFrame, p: CampaignParams, start: dt.date, end: dt.date, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Every candidate row in the target city (person rules not yet applied)
-    for each run day of ``[start, end]`` with the first rule it fails, or
-    ``receiver``: columns as_of, person_id, arrival_date, reason."""
+    """Candidate rows in the target city (person rules not yet applied) for
+    each run day of ``[start, end]`` with the first rule they fail, or
+    ``receiver``: (as_of, person_id, arrival_date, reason, n), where ``n``
+    counts the candidate rows (snapshot rows times open rows) it stands for.
+
+    Snapshot rows are counted per (person, first failed person rule) and
+    open rows per (person, arrival), so the pairing joins distinct keys."""
     earliest = start - dt.timedelta(days=p.max_days)
     latest = end - dt.timedelta(days=p.min_days)
-    current = current_residence(history, p, earliest, latest).select("person_id", F.col("last_arrival_date").alias("arrival_date"))
-    pairs = residents.join(current, "person_id")
-    # Per (person, arrival): do the rows dated on the arrival exist, and does
-    # one come from abroad, and one from abroad and from a fixed street?
-    hist = candidate_history(history, pairs)
-    prev = ordered_scan(hist, "person_id", PERSON_ORDER, ["muni_code", "street_code"], hot_rows=hot_rows)
+    open_rows = _open_rows(history, p, earliest, latest)
+    person_reason = F.lit(None).cast("string")
+    for name, failed in reversed(eligibility_failures(p)):
+        person_reason = F.when(failed, F.lit(name)).otherwise(person_reason)
+    people = residents.groupBy("person_id", person_reason.alias("_person_reason")).agg(F.count(F.lit(1)).alias("_rows"))
+    persons = people.select("person_id").distinct().join(open_rows.select("person_id").distinct(), "person_id")
+    # Per (person, arrival): do rows dated on the arrival exist, does one
+    # come from abroad, and one from abroad and from a fixed street?
+    prev = ordered_scan(candidate_history(history, persons), "person_id", PERSON_ORDER, ["muni_code", "street_code"], hot_rows=hot_rows)
     domestic = municipalities.where(F.col("is_domestic")).select(F.col("muni_code").alias("_dom")).distinct()
     prev = prev.join(domestic, F.col("prev_muni_code") == F.col("_dom"), "left")
     abroad = F.col("prev_muni_code").isNotNull() & F.col("_dom").isNull()
     fixed = F.col("prev_street_code").isNotNull() & ~F.col("prev_street_code").isin(*p.excluded_streets)
-    dates = pairs.select("person_id", F.col("arrival_date").alias("move_in_date")).distinct()
+    dates = open_rows.select("person_id", F.col("arrival_date").alias("move_in_date"))
     tests = (
         prev.join(dates, ["person_id", "move_in_date"], "left_semi")
         .groupBy("person_id", F.col("move_in_date").alias("arrival_date"))
         .agg(F.bool_or(abroad).alias("abroad"), F.bool_or(abroad & fixed).alias("fixed"))
     )
-    judged = pairs.join(tests, ["person_id", "arrival_date"], "left")
+    judged = people.join(open_rows, "person_id").join(tests, ["person_id", "arrival_date"], "left")
     reason = F.lit("receiver")
-    rules = eligibility_failures(p) + [
-        ("no_arrival_move", F.col("abroad").isNull()),
-        ("not_from_abroad", ~F.col("abroad")),
-        ("no_fixed_address", ~F.col("fixed")),
-    ]
-    for name, failed in reversed(rules):
+    for name, failed in reversed(
+        [("no_arrival_move", F.col("abroad").isNull()), ("not_from_abroad", ~F.col("abroad")), ("no_fixed_address", ~F.col("fixed"))]
+    ):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
-    judged = judged.withColumn("reason", reason)
-    return due_days(judged, p, start, end).select("as_of", "person_id", "arrival_date", "reason")
+    judged = judged.withColumn("reason", F.coalesce(F.col("_person_reason"), reason)).withColumn("n", F.col("_rows") * F.col("_open"))
+    return due_days(judged, p, start, end).select("as_of", "person_id", "arrival_date", "reason", "n")

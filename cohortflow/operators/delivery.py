@@ -62,7 +62,8 @@ def classify(
     """Weighted outcomes of receiver rows tagged with their run day.
 
     ``receivers`` has as_of, person_id, given_name, arrival_date (days in
-    ``[start, end]``). The result has one row per distinct receiver row and
+    ``[start, end]``) and optionally ``n``, the number of rows each stands
+    for (1 when absent). The result has one row per distinct receiver row and
     outcome, with ``n`` = how many of the input rows get that outcome:
     as_of, person_id, given_name, arrival_date, reference, outcome, n.
 
@@ -73,9 +74,10 @@ def classify(
     (answer unknown on that day), ``send``.
     """
     keys = ["as_of", "person_id", "given_name", "arrival_date"]
+    copies = F.sum("n") if "n" in receivers.columns else F.count(F.lit(1))
     rows = (
         receivers.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+        .agg(copies.cast("long").alias("_copies"))
         .withColumn("reference", hash_reference("person_id", "given_name"))
     )
     sent = sent_references(ledger, p.queue_name).withColumn("_sent", F.lit(True))
@@ -357,7 +359,7 @@ def run_campaign(
     transport: Transport | None = None,
 ) -> RunResult:
     """One campaign run for ``p.as_of`` over ``receivers`` (person_id,
-    given_name, arrival_date). Retries a failed attempt up to
+    given_name, arrival_date, optionally a row count ``n``). Retries a failed attempt up to
     ``max_attempts`` times, then raises. A second run on the same inputs
     sends nothing, because the first run's DONE rows are in the stores."""
     run_id = run_id or uuid.uuid4().hex
@@ -373,7 +375,8 @@ def run_campaign(
 
 def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport) -> RunResult:
     run_dir = stores.run_dir(run_id)
-    stored = _materialise(spark, receivers.select("person_id", "given_name", "arrival_date"), f"{run_dir}/receivers")
+    cols = ["person_id", "given_name", "arrival_date"] + (["n"] if "n" in receivers.columns else [])
+    stored = _materialise(spark, receivers.select(*cols), f"{run_dir}/receivers")
     day = stored.withColumn("as_of", F.lit(p.as_of))
     ledger = read_ledger(spark, stores)
     # The stored cohort is small and cheap to read again, so the ledger is

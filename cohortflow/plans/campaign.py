@@ -32,7 +32,13 @@ PERIOD = (dt.date(2024, 3, 1), dt.date(2024, 4, 30))
 
 
 def receivers_for(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT) -> DataFrame:
-    return cohort.letter_receivers(
+    """Receiver rows due on ``p.as_of``, one per row (repeats kept)."""
+    return cohort.expand_weighted(weighted_receivers_for(spark, tables_dir, p))
+
+
+def weighted_receivers_for(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT) -> DataFrame:
+    """Distinct receiver rows due on ``p.as_of`` with their count ``n``."""
+    return cohort.weighted_letter_receivers(
         scan_residents(spark, tables_dir), scan_move_history(spark, tables_dir), scan_municipalities(spark, tables_dir), p
     )
 
@@ -43,7 +49,11 @@ def letter_receivers(spark: SparkSession, tables_dir: str, p: CampaignParams = D
 
 
 def backfill_rows(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT, period=PERIOD) -> DataFrame:
-    return cohort.backfill_receivers(
+    return cohort.expand_weighted(weighted_backfill_rows(spark, tables_dir, p, period))
+
+
+def weighted_backfill_rows(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT, period=PERIOD) -> DataFrame:
+    return cohort.weighted_backfill(
         scan_residents(spark, tables_dir), scan_move_history(spark, tables_dir), scan_municipalities(spark, tables_dir), p, *period
     )
 
@@ -65,11 +75,11 @@ def exclusion_rows(spark: SparkSession, tables_dir: str, p: CampaignParams, star
 def cohort_exclusion_reasons(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT) -> DataFrame:
     """Candidates in the target city by the first rule that keeps them from a letter."""
     rows = exclusion_rows(spark, tables_dir, p, p.as_of, p.as_of)
-    return rows.groupBy("reason").agg(F.count(F.lit(1)).alias("candidates"))
+    return rows.groupBy("reason").agg(F.sum("n").cast("long").alias("candidates"))
 
 
 def _weighted(spark: SparkSession, tables_dir: str, p: CampaignParams) -> DataFrame:
-    day = receivers_for(spark, tables_dir, p).withColumn("as_of", F.lit(p.as_of))
+    day = weighted_receivers_for(spark, tables_dir, p).withColumn("as_of", F.lit(p.as_of))
     return classify(day, scan_ledger(spark, tables_dir), scan_registrations(spark, tables_dir), p, p.as_of, p.as_of)
 
 
@@ -112,7 +122,7 @@ def welcome_letter_run(spark: SparkSession, tables_dir: str, p: CampaignParams =
     audit. Returns the stored outcome of every receiver row."""
     stores = stores or campaign_stores(spark, tables_dir, "welcome_letter_run")
     result = run_campaign(
-        spark, receivers_for(spark, tables_dir, p), scan_registrations(spark, tables_dir), scan_templates(spark, tables_dir), stores, p
+        spark, weighted_receivers_for(spark, tables_dir, p), scan_registrations(spark, tables_dir), scan_templates(spark, tables_dir), stores, p
     )
     return result.outcomes
 
@@ -121,13 +131,13 @@ def outbox_messages(spark: SparkSession, tables_dir: str, p: CampaignParams = DE
     """The messages one run appends to the outbox."""
     stores = campaign_stores(spark, tables_dir, "outbox_messages")
     result = run_campaign(
-        spark, receivers_for(spark, tables_dir, p), scan_registrations(spark, tables_dir), scan_templates(spark, tables_dir), stores, p
+        spark, weighted_receivers_for(spark, tables_dir, p), scan_registrations(spark, tables_dir), scan_templates(spark, tables_dir), stores, p
     )
     return read_outbox(spark, stores, result.run_id)
 
 
 def _period_weighted(spark: SparkSession, tables_dir: str, p: CampaignParams, period) -> DataFrame:
-    rows = backfill_rows(spark, tables_dir, p, period)
+    rows = weighted_backfill_rows(spark, tables_dir, p, period)
     return classify(rows, scan_ledger(spark, tables_dir), scan_registrations(spark, tables_dir), p, *period)
 
 
@@ -141,7 +151,7 @@ def campaign_funnel(spark: SparkSession, tables_dir: str, p: CampaignParams = DE
     """Per day: candidates, receivers and receivers by outcome, each day on its own."""
     weighted = _period_weighted(spark, tables_dir, p, period)
     outcomes = delivery.pivot_outcomes(delivery.outcome_counts(weighted, ["as_of"]), ["as_of"])
-    candidates = exclusion_rows(spark, tables_dir, p, *period).groupBy("as_of").agg(F.count(F.lit(1)).alias("candidates"))
+    candidates = exclusion_rows(spark, tables_dir, p, *period).groupBy("as_of").agg(F.sum("n").alias("candidates"))
     calendar = spark.createDataFrame([(d,) for d in days(*period)], "as_of date")
     out = calendar.join(candidates, "as_of", "left").join(outcomes, "as_of", "left")
     cols = ["candidates", *delivery.OUTCOMES]

@@ -138,3 +138,20 @@ def test_separate_rules_agree_with_classification(spark, data_root):
     kept = sup.first_per_reference(sup.keep_registered(sup.suppress_sent(receivers, scan_ledger(spark, tables)), scan_registrations(spark, tables), p.as_of))
     sends = campaign.classified_receivers(spark, tables, p).where(F.col("outcome") == "send")
     assert sorted(r["reference"] for r in kept.collect()) == sorted(r["reference"] for r in sends.collect())
+
+
+def test_cohort_queries_with_hot_key_split_equal_plain(spark, data_root):
+    from cohortflow.operators import cohort
+    from cohortflow.sources.tables import scan_move_history, scan_municipalities, scan_residents
+
+    tables = f"{data_root}/sf0.01"
+    res, hist, mun = scan_residents(spark, tables), scan_move_history(spark, tables), scan_municipalities(spark, tables)
+    p = CampaignParams()
+    cols = ["person_id", "given_name", "arrival_date"]
+    assert _rows(cohort.letter_receivers(res, hist, mun, p, hot_rows=200), cols) == _rows(cohort.letter_receivers(res, hist, mun, p), cols)
+    start, end = D(2024, 3, 1), D(2024, 4, 30)
+    cols = ["as_of", "person_id", "arrival_date", "reason", "n"]
+    split = cohort.exclusion_reasons(res, hist, mun, p, start, end, hot_rows=200)
+    assert _rows(split, cols) == _rows(cohort.exclusion_reasons(res, hist, mun, p, start, end), cols)
+    counts = Counter(r["person_id"] for r in hist.select("person_id").collect())
+    assert max(counts.values()) > 200
