@@ -182,16 +182,16 @@ def _with_run(schema: T.StructType, *extra: str) -> T.StructType:
 
 
 def open_stores(spark: SparkSession, root: str, base_ledger: str | None = None) -> Stores:
-    """Create the store tables under ``root`` when they do not exist yet."""
-    stores = Stores(root.rstrip("/"), base_ledger)
-    for path, schema, parts in (
-        (stores.ledger_dir, LEDGER, ("run_id", "step")),
-        (stores.outbox_dir, OUTBOX, ("run_id",)),
-        (stores.audit_dir, AUDIT_EVENTS, ("run_id",)),
-    ):
-        if not _exists(spark, path):
-            spark.createDataFrame([], _with_run(schema, *parts)).write.partitionBy(*parts).mode("ignore").parquet(path)
-    return stores
+    """Stores under ``root``; their tables appear with the first write, and
+    until then read as empty tables."""
+    return Stores(root.rstrip("/"), base_ledger)
+
+
+def _read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A store table, or an empty one with the same schema before its first write."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -207,21 +207,21 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 def read_ledger(spark: SparkSession, stores: Stores) -> DataFrame:
     """The current ledger: the base table plus every appended row."""
-    appended = spark.read.schema(_with_run(LEDGER, "run_id", "step")).parquet(stores.ledger_dir).select(*LEDGER_COLUMNS)
+    appended = _read_store(spark, stores.ledger_dir, _with_run(LEDGER, "run_id", "step")).select(*LEDGER_COLUMNS)
     if stores.base_ledger is None:
         return appended
     return spark.read.schema(LEDGER).parquet(stores.base_ledger).select(*LEDGER_COLUMNS).unionByName(appended)
 
 
 def read_outbox(spark: SparkSession, stores: Stores, run_id: str | None = None) -> DataFrame:
-    df = spark.read.schema(_with_run(OUTBOX, "run_id")).parquet(stores.outbox_dir)
+    df = _read_store(spark, stores.outbox_dir, _with_run(OUTBOX, "run_id"))
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df.select(*[f.name for f in OUTBOX.fields])
 
 
 def read_audit(spark: SparkSession, stores: Stores) -> DataFrame:
-    return spark.read.schema(_with_run(AUDIT_EVENTS, "run_id")).parquet(stores.audit_dir)
+    return _read_store(spark, stores.audit_dir, _with_run(AUDIT_EVENTS, "run_id"))
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -306,7 +306,7 @@ def deliver(
     recipients = send_set.select("element_id", "person_id", "given_name", "reference", "run_ts")
     docs = render_documents(recipients, templates, p, renderer)
     messages = compose_messages(docs, p)
-    earlier = spark.read.schema(_with_run(OUTBOX, "run_id")).parquet(stores.outbox_dir).where(F.col("run_id") != run_id).select("message_uuid")
+    earlier = _read_store(spark, stores.outbox_dir, _with_run(OUTBOX, "run_id")).where(F.col("run_id") != run_id).select("message_uuid")
     earlier = only_keys(earlier, messages, ["message_uuid"])
     new_messages = messages.join(earlier, "message_uuid", "left_anti")
     _write_step(new_messages.select(*[f.name for f in OUTBOX.fields]), f"{stores.outbox_dir}/run_id={run_id}")

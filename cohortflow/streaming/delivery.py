@@ -79,7 +79,7 @@ def read_sent(spark: SparkSession, stores: Stores) -> DataFrame:
     root = f"{stores.root}/runs"
     if not _exists(spark, root):
         return spark.createDataFrame([], "reference string, person_id string, given_name string, arrival_date date, sent_on date")
-    sets = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(root)
+    sets = spark.read.parquet(f"{root}/batch-*/send_set")
     return sets.select("reference", "person_id", "given_name", "arrival_date", F.col("as_of").alias("sent_on"))
 
 
