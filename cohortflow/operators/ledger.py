@@ -30,16 +30,27 @@ def status_rank(status: Column) -> Column:
     return rank
 
 
-def current_rows(ledger: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per ``keys``: the element's current status row, all columns."""
-    pick = F.struct(
+def current_pick() -> Column:
+    """The struct whose maximum over an element's rows is its current row:
+    seq, then updated_at, then status preference, then every column."""
+    return F.struct(
         F.col("seq"),
         F.col("updated_at"),
         status_rank(F.col("status")).alias("_rank"),
         *[F.col(c) for c in LEDGER_COLUMNS if c not in ("seq", "updated_at")],
     )
-    best = ledger.groupBy(*keys).agg(F.max(pick).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in LEDGER_COLUMNS])
+
+
+def unpick(best: Column | str = "_best") -> list[Column]:
+    """Ledger columns out of a maximum of ``current_pick()``."""
+    b = F.col(best) if isinstance(best, str) else best
+    return [b[c].alias(c) for c in LEDGER_COLUMNS]
+
+
+def current_rows(ledger: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``: the element's current status row, all columns."""
+    best = ledger.groupBy(*keys).agg(F.max(current_pick()).alias("_best"))
+    return best.select(*unpick("_best"))
 
 
 def ledger_state(ledger: DataFrame, queue_name: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the input tables read as file streams.
 
 Every job uses ``foreachBatch`` with writes that are idempotent per batch
-id: a batch's output goes to a folder named after the batch (or is derived
-only from the previous committed version), so a batch replayed after a
-stop rewrites the same rows instead of adding copies, and the checkpoint
-makes a restart continue where the last committed batch ended.
+id: a batch's output goes to a folder named after the batch, so a batch
+replayed after a stop rewrites the same rows instead of adding copies, and
+the checkpoint (with the state store, where there is one) makes a restart
+continue where the last committed batch ended.
 
 None of them drops late rows: the sinks keep per-batch partial results and
 the final tables are aggregates over them, so a row counts whatever batch it
@@ -13,7 +13,6 @@ arrives in.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow import schemas
-from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
+from cohortflow.operators.ledger import LEDGER_COLUMNS, current_pick, unpick
 from cohortflow.operators.receipts import RECEIPT_COLUMNS
 from cohortflow.operators.sizing import only_keys
 
@@ -54,63 +53,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # Current ledger state
 
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root}/v={batch_id:012d}"
+def ledger_state_stream(spark: SparkSession, ledger_stream: DataFrame, work_dir: str, timeout_s: float | None = None) -> DataFrame:
+    """Maintain the current row of every (queue, element) from a ledger
+    stream; returns the current-state table after all available input is in.
 
+    The per-element maximum lives in the stream's state store (a stateful
+    aggregation in update mode), so a micro-batch costs what it changes: it
+    emits only the elements whose current row changed, and those rows are
+    upserted into the state table as that batch's change set. A late or
+    repeated row that does not beat the stored maximum changes nothing."""
+    changes = f"{work_dir}/state_changes"
+    best = ledger_stream.groupBy(*STATE_KEYS).agg(F.max(current_pick()).alias("_best"))
 
-def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
-    """Latest complete state version written by a batch before ``before``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and int(name[2:]) < before and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = max(best or name, name)
-    return f"{root}/{best}" if best else None
-
-
-def merge_ledger_batch(spark: SparkSession, batch: DataFrame, state_root: str, batch_id: int) -> None:
-    """Upsert one batch of ledger rows into the current-state table.
-
-    Version ``batch_id`` = previous version with the batch's elements
-    replaced by the best row among their stored row and the batch's rows.
-    Only changed elements are recomputed; the rest is copied as it is."""
-    target = _version_path(state_root, batch_id)
-    if _exists(spark, f"{target}/_SUCCESS"):
-        return
-    changed = current_rows(batch.select(*LEDGER_COLUMNS), STATE_KEYS)
-    prev_path = _latest_version(spark, state_root, batch_id)
-    if prev_path is None:
-        merged = changed
-    else:
-        prev = spark.read.schema(schemas.LEDGER).parquet(prev_path).select(*LEDGER_COLUMNS)
-        keys = changed.select(*STATE_KEYS)
-        untouched = prev.join(keys, STATE_KEYS, "left_anti")
-        touched = current_rows(prev.join(keys, STATE_KEYS, "left_semi").unionByName(changed), STATE_KEYS)
-        merged = untouched.unionByName(touched)
-    merged.select(*STATE_KEYS, *[c for c in LEDGER_COLUMNS if c not in STATE_KEYS]).write.mode("overwrite").parquet(target)
-
-
-def read_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest complete version of the current-state table."""
-    path = _latest_version(spark, state_root, 1 << 62)
-    cols = [*STATE_KEYS, *[c for c in LEDGER_COLUMNS if c not in STATE_KEYS]]
-    if path is None:
-        return spark.createDataFrame([], schemas.LEDGER).select(*cols)
-    return spark.read.schema(schemas.LEDGER).parquet(path).select(*cols)
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*STATE_KEYS, "_best").write.mode("overwrite").parquet(f"{changes}/batch={batch_id:012d}")
 
+    writer = (
+        best.writeStream.outputMode("update")
+        .foreachBatch(batch_fn)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+    )
+    _run(writer.start(), timeout_s)
+    return read_state(spark, changes)
 
-def ledger_state_stream(spark: SparkSession, ledger_stream: DataFrame, work_dir: str, timeout_s: float | None = None) -> DataFrame:
-    """Maintain the current row of every (queue, element) from a ledger
-    stream; returns the state table after all available input is in."""
-    state_root = f"{work_dir}/state"
-    query = start(ledger_stream, lambda b, i: merge_ledger_batch(spark, b, state_root, i), f"{work_dir}/checkpoint")
-    _run(query, timeout_s)
-    return read_state(spark, state_root)
+
+def read_state(spark: SparkSession, changes: str) -> DataFrame:
+    """The current-state table: per element, the best row over its change
+    sets (each later change set can only raise it)."""
+    cols = [*STATE_KEYS, *[c for c in LEDGER_COLUMNS if c not in STATE_KEYS]]
+    if not _exists(spark, changes):
+        return spark.createDataFrame([], schemas.LEDGER).select(*cols)
+    best = spark.read.parquet(changes).groupBy(*STATE_KEYS).agg(F.max("_best").alias("_best"))
+    return best.select(*unpick("_best")).select(*cols)
 
 
 # --------------------------------------------------------------------------
