@@ -2,7 +2,9 @@
 
 Runs that write (ledger rows, outbox, audit, backfill tables) keep their
 stores in a fresh folder under the session's shared work folder
-(``spark.checkpoint.dir``); the input tables are only read.
+(``spark.checkpoint.dir``); the input tables are only read. Reports that
+classify the cohort store the (small) weighted cohort there first, so the
+history window behind it runs once however often classification reads it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from cohortflow import schemas
 from cohortflow.operators import cohort, delivery, messages
 from cohortflow.operators.delivery import Stores, classify, open_stores, read_outbox, run_campaign
 from cohortflow.params import CampaignParams, days
-from cohortflow.session import new_run_dir
+from cohortflow.session import new_run_dir, stored
 from cohortflow.sources.tables import (
     scan_ledger,
     scan_move_history,
@@ -79,7 +81,8 @@ def cohort_exclusion_reasons(spark: SparkSession, tables_dir: str, p: CampaignPa
 
 
 def _weighted(spark: SparkSession, tables_dir: str, p: CampaignParams) -> DataFrame:
-    day = weighted_receivers_for(spark, tables_dir, p).withColumn("as_of", F.lit(p.as_of))
+    cohort_rows = stored(spark, weighted_receivers_for(spark, tables_dir, p), "cohort")
+    day = cohort_rows.withColumn("as_of", F.lit(p.as_of))
     return classify(day, scan_ledger(spark, tables_dir), scan_registrations(spark, tables_dir), p, p.as_of, p.as_of)
 
 
@@ -137,7 +140,7 @@ def outbox_messages(spark: SparkSession, tables_dir: str, p: CampaignParams = DE
 
 
 def _period_weighted(spark: SparkSession, tables_dir: str, p: CampaignParams, period) -> DataFrame:
-    rows = weighted_backfill_rows(spark, tables_dir, p, period)
+    rows = stored(spark, weighted_backfill_rows(spark, tables_dir, p, period), "cohort_period")
     return classify(rows, scan_ledger(spark, tables_dir), scan_registrations(spark, tables_dir), p, *period)
 
 

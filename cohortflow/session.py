@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "cohortflow", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -54,3 +54,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared work folder and read it
+    back: later steps that use it several times read the stored rows instead
+    of re-running its plan, and a lost executor cannot force a recompute."""
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
