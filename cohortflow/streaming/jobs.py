@@ -62,11 +62,10 @@ def ledger_state_stream(spark: SparkSession, ledger_stream: DataFrame, work_dir:
     emits only the elements whose current row changed, and those rows are
     upserted into the state table as that batch's change set. A late or
     repeated row that does not beat the stored maximum changes nothing."""
-    changes = f"{work_dir}/state_changes"
     best = ledger_stream.groupBy(*STATE_KEYS).agg(F.max(current_pick()).alias("_best"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*STATE_KEYS, "_best").write.mode("overwrite").parquet(f"{changes}/batch={batch_id:012d}")
+        batch.select(*STATE_KEYS, "_best").write.mode("overwrite").parquet(f"{work_dir}/state_changes/batch={batch_id:012d}")
 
     writer = (
         best.writeStream.outputMode("update")
@@ -75,19 +74,63 @@ def ledger_state_stream(spark: SparkSession, ledger_stream: DataFrame, work_dir:
         .trigger(availableNow=True)
     )
     _run(writer.start(), timeout_s)
-    return read_state(spark, changes)
+    return read_state(spark, work_dir)
 
 
-def read_state(spark: SparkSession, changes: str) -> DataFrame:
-    """The current-state table: per element, the best row over its change
-    sets (each later change set can only raise it)."""
+def _numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the complete ``prefix<n>`` folders under ``root``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _state_best(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """Best row per element over the latest snapshot and the change sets
+    written after it."""
+    snapshots = _numbered(spark, f"{work_dir}/state_snapshots", "upto=")
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{work_dir}/state_snapshots/upto={upto:012d}"))
+    later = [b for b in _numbered(spark, f"{work_dir}/state_changes", "batch=") if b > upto]
+    parts += [spark.read.parquet(f"{work_dir}/state_changes/batch={b:012d}") for b in later]
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(*STATE_KEYS).agg(F.max("_best").alias("_best"))
+
+
+def read_state(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current-state table: per element, the best row over the latest
+    snapshot and later change sets (each change can only raise it)."""
     cols = [*STATE_KEYS, *[c for c in LEDGER_COLUMNS if c not in STATE_KEYS]]
-    if not _exists(spark, changes):
+    best = _state_best(spark, work_dir)
+    if best is None:
         return spark.createDataFrame([], schemas.LEDGER).select(*cols)
-    best = spark.read.parquet(changes).groupBy(*STATE_KEYS).agg(F.max("_best").alias("_best"))
     return best.select(*unpick("_best")).select(*cols)
 
 
+def compact_state(spark: SparkSession, work_dir: str) -> None:
+    """Fold the change sets written so far into a new snapshot, so reads
+    combine one snapshot with only the change sets that come after it.
+    Earlier snapshots and change sets are left in place."""
+    batches = _numbered(spark, f"{work_dir}/state_changes", "batch=")
+    best = _state_best(spark, work_dir)
+    if not batches or best is None:
+        return
+    best.write.mode("overwrite").parquet(f"{work_dir}/state_snapshots/upto={batches[-1]:012d}")
+
+
 # --------------------------------------------------------------------------
 # Receipts kept once
 

@@ -120,3 +120,24 @@ def test_transport_answers_decide_done_or_failed(spark, data_root):
     assert read_audit(spark, stores).count() == len(ok)
     again = run_campaign(spark, receivers, regs, templates, stores, p, transport=refuse_odd)
     assert {r["message_uuid"] for r in again.send_set.collect()} == set(ids) - ok
+
+
+def test_ledger_state_compaction_keeps_the_state(spark, data_root):
+    work = tempfile.mkdtemp(prefix="cohortflow-compact-")
+    parts = _split_table(f"{data_root}/sf0.01/ledger.parquet", "ledger", 3)
+    source = tempfile.mkdtemp(prefix="cohortflow-source-")
+
+    def run():
+        schema = stream_table(spark, source, "ledger").schema
+        return jobs.ledger_state_stream(spark, spark.readStream.schema(schema).parquet(source), work)
+
+    os.symlink(os.path.join(parts[0], "ledger.parquet"), os.path.join(source, "0-ledger.parquet"))
+    run()
+    jobs.compact_state(spark, work)
+    for i in (1, 2):
+        os.symlink(os.path.join(parts[i], "ledger.parquet"), os.path.join(source, f"{i}-ledger.parquet"))
+    got = run()
+    ledger = spark.read.parquet(f"{data_root}/sf0.01/ledger.parquet")
+    want = ledger_state(ledger, "welcome").unionByName(ledger_state(ledger, "reminder")).unionByName(ledger_state(ledger, "survey"))
+    cols = ["queue_name", "element_id", "status", "seq", "updated_at"]
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())
