@@ -41,3 +41,16 @@ def eligible_adults(persons: DataFrame, min_age: int = 18, home_origin: str = "D
     return persons.where(
         (F.col("is_missing") == 0) & F.col("death_date").isNull() & (F.col("age") >= min_age) & (F.col("origin_code") != home_origin)
     )
+
+
+def reference_collisions(residents: DataFrame) -> DataFrame:
+    """References that two or more distinct (person_id, given_name) pairs
+    hash to. The reference hashes id and name with no separator, so an id
+    that is not exactly ten digits can run into a name: one person's letter
+    would then suppress another's."""
+    refs = hash_references(residents).select("reference", "person_id", "given_name").distinct()
+    return (
+        refs.groupBy("reference")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("person_id").alias("persons"))
+        .where(F.col("pairs") >= 2)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import ledger as led
 from cohortflow.operators import receipts as rec
 from cohortflow.operators import registrations as reg
-from cohortflow.operators.residents import current_residents, eligible_adults, hash_references
+from cohortflow.operators.residents import current_residents, eligible_adults, hash_references, reference_collisions
 from cohortflow.sources.tables import scan_ledger, scan_receipts, scan_registrations, scan_residents
 
 QUEUE = "welcome"
@@ -129,3 +129,8 @@ def registration_propensity(spark: SparkSession, tables_dir: str, service: str =
 
     persons = current_residents(scan_residents(spark, tables_dir))
     return fit_and_score(persons, registration_labels(spark, tables_dir, service))
+
+
+def reference_collisions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References shared by different (person, name) pairs."""
+    return reference_collisions(scan_residents(spark, tables_dir))

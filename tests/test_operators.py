@@ -155,3 +155,18 @@ def test_cohort_queries_with_hot_key_split_equal_plain(spark, data_root):
     assert _rows(split, cols) == _rows(cohort.exclusion_reasons(res, hist, mun, p, start, end), cols)
     counts = Counter(r["person_id"] for r in hist.select("person_id").collect())
     assert max(counts.values()) > 200
+
+
+def test_reference_collisions_find_ids_running_into_names(spark):
+    from cohortflow.operators.residents import reference_collisions
+
+    rows = [
+        ("0000000001", "Ann", None, None, None, None, dt.datetime(2024, 1, 1)),
+        ("000000000", "1Ann", None, None, None, None, dt.datetime(2024, 1, 1)),
+        ("0000000001", "Ann", None, None, None, None, dt.datetime(2024, 2, 1)),
+        ("0000000002", "Bo", None, None, None, None, dt.datetime(2024, 1, 1)),
+        ("0000000003", None, None, None, None, None, dt.datetime(2024, 1, 1)),
+    ]
+    out = reference_collisions(spark.createDataFrame(rows, schemas.RESIDENTS)).collect()
+    assert [(r["pairs"], r["persons"]) for r in out] == [(2, 2)]
+    assert out[0]["reference"] == spark.createDataFrame([("0000000001Ann",)], "s string").select(F.sha2("s", 256)).first()[0]

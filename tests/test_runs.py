@@ -141,3 +141,26 @@ def test_ledger_state_compaction_keeps_the_state(spark, data_root):
     want = ledger_state(ledger, "welcome").unionByName(ledger_state(ledger, "reminder")).unionByName(ledger_state(ledger, "survey"))
     cols = ["queue_name", "element_id", "status", "seq", "updated_at"]
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_failed_attempt_is_retried_within_the_run(spark, data_root):
+    import pandas as pd
+
+    tables = f"{data_root}/sf0.01"
+    p, receivers, regs, templates = _inputs(spark, tables)
+    stores = campaign.campaign_stores(spark, tables, "test_retry")
+    marker = os.path.join(tempfile.mkdtemp(prefix="cohortflow-marker-"), "failed-once")
+
+    def flaky(batch: pd.DataFrame) -> pd.DataFrame:
+        # A made-up channel that is down for the first call of the run.
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise ConnectionError("channel down")
+        return pd.DataFrame({"message_uuid": batch["message_uuid"], "accepted": True, "error": None})
+
+    run = run_campaign(spark, receivers, regs, templates, stores, p, transport=flaky)
+    sends = run.send_set.count()
+    assert os.path.exists(marker) and sends > 0
+    per_message = Counter(r["message_uuid"] for r in read_outbox(spark, stores).collect())
+    assert len(per_message) == sends and set(per_message.values()) == {1}
+    assert read_ledger(spark, stores).where(F.col("status") == "DONE").join(run.send_set.select("element_id"), "element_id").count() == sends
