@@ -30,21 +30,16 @@ COPIES_PER_TASK = 1_000_000
 def expand_copies(df: DataFrame, copies_col: str, index_col: str = "_copy", chunk: int = COPIES_PER_TASK) -> DataFrame:
     """One output row per copy, numbered 1..copies in ``index_col``.
 
-    Rows with at most ``chunk`` copies expand in place. Larger groups are first
-    cut into chunks of ``chunk`` copies, the chunk rows are spread over tasks by
-    a hash repartition, and each chunk expands in its own task.
-    """
-    light = df.where(F.col(copies_col) <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(1), F.col(copies_col).cast("long"))))
-    heavy = (
-        df.where(F.col(copies_col) > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((F.col(copies_col) - 1) / chunk).cast("long"))))
-        .repartition("_chunk", *[c for c in df.columns if c != copies_col][:1])
-        .withColumn("_lo", F.col("_chunk") * chunk + 1)
-        .withColumn("_hi", F.least(F.col(copies_col).cast("long"), (F.col("_chunk") + 1) * chunk))
-        .withColumn(index_col, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-        .drop("_chunk", "_lo", "_hi")
-    )
-    return light.unionByName(heavy)
+    One pass: each row becomes ``ceil(copies / chunk)`` chunk rows (one for
+    almost every row), the still-distinct chunk rows are spread by a hash
+    shuffle on the chunk number and the row, and each chunk expands in its
+    own task, so a row with many copies is generated by many tasks."""
+    n = F.col(copies_col).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
+    spread = chunks.repartition(F.xxhash64("_chunk", *[F.col(c) for c in df.columns]))
+    lo = F.col("_chunk") * chunk + 1
+    hi = F.least(n, (F.col("_chunk") + 1) * chunk)
+    return spread.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_chunk")
 
 
 def only_keys(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
