@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,26 @@ def base64_text(content: Column | str) -> Column:
 def fill_template(body: Column | str, name: Column | str) -> Column:
     """Template text with every ``{salutation}`` replaced by the name and a comma."""
     return F.replace(F.col(body) if isinstance(body, str) else body, F.lit("{salutation}"), salutation(name))
+
+
+def utc_timestamp(value: dt.datetime) -> Column:
+    """A timestamp literal for an instant; a naive ``datetime`` is read as
+    UTC, whatever the time zone of the Python process."""
+    aware = value if value.tzinfo is not None else value.replace(tzinfo=dt.timezone.utc)
+    micros = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_midnight_micros(day: Column | str) -> Column:
+    """Microseconds since the epoch at UTC midnight opening ``day``."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.unix_date(c).cast("long") * F.lit(_MICROS_PER_DAY)

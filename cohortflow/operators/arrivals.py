@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_date
 from cohortflow.params import NO_FIXED_ADDRESS_STREETS
 
 
 def missed_arrivals(arrivals: DataFrame, max_days: int = 30) -> DataFrame:
     """Arrivals recorded more than ``max_days`` whole days after the move, too
     late for any daily run's window."""
-    delay = F.datediff(F.to_date("recorded_at"), F.col("move_in_date"))
+    delay = F.datediff(utc_date("recorded_at"), F.col("move_in_date"))
     return (
         arrivals.withColumn("delay_days", delay.cast("int"))
         .where(F.col("delay_days") > max_days)

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.functions.scalars import element_id_for, format_arrival, hash_reference, message_uuid_for
+from cohortflow.functions.scalars import element_id_for, format_arrival, hash_reference, message_uuid_for, utc_timestamp
 from cohortflow.operators.ledger import LEDGER_COLUMNS, oldest_elements, sent_references
 from cohortflow.operators.messages import compose_messages, render_documents, Renderer
 from cohortflow.operators.registrations import answers_on
@@ -388,7 +388,7 @@ def _attempt(spark, receivers, registrations, templates, stores, p, run_id, rend
         expand_outcomes(weighted).select("person_id", "given_name", "arrival_date", "reference", "outcome"),
         f"{run_dir}/outcomes",
     )
-    sends = outcomes.where(F.col("outcome") == "send").withColumn("run_ts", F.lit(p.run_ts).cast("timestamp"))
+    sends = outcomes.where(F.col("outcome") == "send").withColumn("run_ts", utc_timestamp(p.run_ts))
     send_set = _materialise(spark, claim_elements(sends, ledger, p), f"{run_dir}/send_set")
     deliver(spark, send_set, templates, stores, run_id, p, renderer, stop_before, transport)
     return RunResult(run_id, outcomes, send_set)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_midnight_micros
 from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
 from cohortflow.params import OPEN_END
 
@@ -213,5 +214,5 @@ def recording_delay_days(history: DataFrame) -> DataFrame:
     """``delay_days``: fractional days from midnight of the move to its recording."""
     return history.withColumn(
         "delay_days",
-        (F.unix_micros(F.col("recorded_at")) - F.unix_micros(F.col("move_in_date").cast("timestamp"))) / F.lit(86_400_000_000.0),
+        (F.unix_micros(F.col("recorded_at")) - utc_midnight_micros("move_in_date")) / F.lit(86_400_000_000.0),
     )

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_date, utc_timestamp
 from cohortflow.operators.ordered import ordered_scan
 from cohortflow.params import DONE, IN_PROGRESS, STATUS_RANK
 from cohortflow.schemas import LEDGER
@@ -85,7 +86,7 @@ def stuck_elements(ledger: DataFrame, as_ts: dt.datetime, stuck_hours: float) ->
     """Elements whose current status is IN_PROGRESS since more than
     ``stuck_hours`` before ``as_ts``."""
     current = current_rows(ledger, ["queue_name", "element_id"])
-    hours = (F.unix_micros(F.lit(as_ts).cast("timestamp")) - F.unix_micros(F.col("updated_at"))) / F.lit(3_600_000_000.0)
+    hours = (F.unix_micros(utc_timestamp(as_ts)) - F.unix_micros(F.col("updated_at"))) / F.lit(3_600_000_000.0)
     return (
         current.where(F.col("status") == IN_PROGRESS)
         .withColumn("hours_stuck", hours)
@@ -118,7 +119,7 @@ def status_transitions(ledger: DataFrame) -> DataFrame:
 def retain_recent(ledger: DataFrame, as_of: dt.date, max_days: int) -> DataFrame:
     """Rows of elements aged at most ``max_days`` on ``as_of`` (age from the
     element's earliest created_at); an element is kept or dropped whole."""
-    ages = ledger.groupBy("element_id").agg(F.datediff(F.lit(as_of), F.to_date(F.min("created_at"))).alias("_age"))
+    ages = ledger.groupBy("element_id").agg(F.datediff(F.lit(as_of), utc_date(F.min("created_at"))).alias("_age"))
     keep = ages.where(F.col("_age") <= max_days).select("element_id")
     return ledger.join(keep, "element_id", "left_semi").select(*LEDGER_COLUMNS)
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_date, utc_timestamp
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
 from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
 from cohortflow.operators.quality import tag_rejects
@@ -137,7 +138,7 @@ def merge_history(spark: SparkSession, changes: DataFrame, table: str, staging:
 
 def element_ages(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Per element: whole days from its earliest created_at to ``as_of``."""
-    return ledger.groupBy("element_id").agg(F.datediff(F.lit(as_of), F.to_date(F.min("created_at"))).alias("age_days"))
+    return ledger.groupBy("element_id").agg(F.datediff(F.lit(as_of), utc_date(F.min("created_at"))).alias("age_days"))
 
 
 # --------------------------------------------------------------------------
@@ -176,14 +177,14 @@ def status_rows(df: DataFrame, status: Column | str, seq: Column, updated_at: Co
 def drain_results(taken: DataFrame, handler: Handler, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Ledger rows for a drained batch: IN_PROGRESS claims, then DONE or
     FAILED (with the error text) by ``handler``'s (element_id, ok, error)."""
-    claims = status_rows(taken, IN_PROGRESS, F.col("claim_seq"), F.lit(run_ts))
+    claims = status_rows(taken, IN_PROGRESS, F.col("claim_seq"), utc_timestamp(run_ts))
     results = taken.join(handler(taken.select("element_id", "reference")), "element_id", "left")
     ok = F.coalesce(F.col("ok"), F.lit(False))
     finals = status_rows(
         results,
         F.when(ok, F.lit(DONE)).otherwise(F.lit(FAILED)),
         F.col("claim_seq") + 1,
-        F.lit(run_ts),
+        utc_timestamp(run_ts),
         F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"), F.lit("no result from handler"))),
     )
     return claims, finals
@@ -243,10 +244,10 @@ def receipt_ledger_rows(receipts: DataFrame, ledger: DataFrame, decisions: DataF
     failed = failed.withColumn("_k", F.row_number().over(w))
     new_failed = failed.join(known, "element_id").where(F.col("_k") > F.col("_failed_rows"))
     failed_rows = status_rows(
-        new_failed, FAILED, F.col("max_seq") + F.col("_k") - F.col("_failed_rows"), F.lit(run_ts), F.col("error_text")
+        new_failed, FAILED, F.col("max_seq") + F.col("_k") - F.col("_failed_rows"), utc_timestamp(run_ts), F.col("error_text")
     )
     added = new_failed.groupBy("element_id").agg(F.count(F.lit(1)).alias("_added"))
     accepted = decisions.where(F.col("decision") == "done").select("element_id")
     to_done = accepted.join(known, "element_id").where(~F.col("_done")).join(added, "element_id", "left")
-    done_rows = status_rows(to_done, DONE, F.col("max_seq") + F.coalesce(F.col("_added"), F.lit(0)) + 1, F.lit(run_ts))
+    done_rows = status_rows(to_done, DONE, F.col("max_seq") + F.coalesce(F.col("_added"), F.lit(0)) + 1, utc_timestamp(run_ts))
     return failed_rows.unionByName(done_rows)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_date
 from cohortflow.params import DONE
 from cohortflow.schemas import SEND_RECEIPTS
 
@@ -25,7 +26,7 @@ def delivery_failure_summary(receipts: DataFrame) -> DataFrame:
     """Per day of arrival, outcome and error kind: receipts and elements."""
     return (
         unique_receipts(receipts)
-        .groupBy(F.to_date("received_at").alias("day"), "outcome", "error_kind")
+        .groupBy(utc_date("received_at").alias("day"), "outcome", "error_kind")
         .agg(F.count(F.lit(1)).alias("receipts"), F.countDistinct("element_id").alias("elements"))
     )
 

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from cohortflow.functions.scalars import utc_date
 
 
 def _answers_per_check(registrations: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def answer_timeline(registrations: DataFrame, service: str) -> DataFrame:
     Each person has at most one row per calendar day, which bounds every
     window group here."""
     per_check = _answers_per_check(registrations.where(F.col("service") == service), ["person_id"])
-    per_day = per_check.groupBy("person_id", F.to_date("checked_at").alias("from_day")).agg(
+    per_day = per_check.groupBy("person_id", utc_date("checked_at").alias("from_day")).agg(
         F.max_by("is_registered", "checked_at").alias("is_registered")
     )
     w = Window.partitionBy("person_id").orderBy("from_day")
@@ -140,7 +141,7 @@ def lookup_registrations(
                     "person_id": pdf["person_id"],
                     "service": service,
                     "is_registered": pd.Series(answers, dtype="object"),
-                    "checked_at": pd.Timestamp(checked_at),
+                    "checked_at": pd.Timestamp(checked_at if checked_at.tzinfo else checked_at.replace(tzinfo=dt.timezone.utc)),
                 }
             )
 

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_timestamp
 from cohortflow import schemas
 from cohortflow.operators import maintenance as mt
 from cohortflow.operators.delivery import open_stores, read_ledger
@@ -56,8 +57,8 @@ def move_history_merge(
     the later ones into it bucket by bucket, and return the merged table."""
     root = new_run_dir(spark, "move_history_merge")
     history = scan_move_history(spark, tables_dir)
-    base = history.where(F.col("recorded_at") < F.lit(split))
-    changes = history.where(F.col("recorded_at") >= F.lit(split))
+    base = history.where(F.col("recorded_at") < utc_timestamp(split))
+    changes = history.where(F.col("recorded_at") >= utc_timestamp(split))
     table = f"{root}/history"
     mt.write_history(base, table, n_buckets)
     mt.merge_history(spark, changes, table, f"{root}/staging", n_buckets)

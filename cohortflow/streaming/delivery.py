@@ -29,7 +29,7 @@ from cohortflow.operators.delivery import (
     deliver,
     read_ledger,
 )
-from cohortflow.functions.scalars import hash_reference
+from cohortflow.functions.scalars import hash_reference, utc_midnight_micros
 from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
 from cohortflow.streaming.jobs import _run, start
@@ -49,7 +49,7 @@ def receiver_stream(spark: SparkSession, receivers_dir: str, max_files_per_trigg
 def _run_ts(p: CampaignParams):
     """Per row: the run time of its day (the day at the run's time of day)."""
     seconds = p.run_ts.hour * 3600 + p.run_ts.minute * 60 + p.run_ts.second
-    return F.timestamp_seconds(F.unix_seconds(F.col("as_of").cast("timestamp")) + F.lit(seconds))
+    return F.timestamp_micros(utc_midnight_micros("as_of") + F.lit(seconds * 1_000_000))
 
 
 def deliver_batch(
