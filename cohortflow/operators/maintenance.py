@@ -1,8 +1,8 @@
 """Table maintenance: ingest with quarantine, type-2 history merge, ledger
 retention, queue draining and recording delivery results.
 
-Writers here never overwrite a path they read in the same job: merged data
-is staged first, and snapshots go to new folders.
+Writers here never overwrite or delete what is already there: merges add a
+generation, snapshots go to new folders.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def ingest(
     out = tagged.withColumn("verdict", verdict)
     for name, expr in partition_by:
         out = out.withColumn(name, expr)
-    out.write.mode("overwrite").partitionBy("verdict", *[n for n, _ in partition_by]).parquet(out_dir)
+    out.write.mode("errorifexists").partitionBy("verdict", *[n for n, _ in partition_by]).parquet(out_dir)
     return f"{out_dir}/verdict=accepted", f"{out_dir}/verdict=quarantined"
 
 
@@ -103,33 +103,86 @@ def _by_bucket(moves: DataFrame, n_buckets: int) -> DataFrame:
     return moves.withColumn("bucket", person_bucket(n_buckets)).repartition("bucket", spread)
 
 
+# A history table is a folder of generations, ``gen=<n>/bucket=<k>/``. The
+# first generation holds every bucket; a merge writes only the buckets it
+# touches into a new generation, and a bucket is read from the latest
+# generation that has it. Nothing is ever overwritten or deleted, so a
+# reader never sees a half-written bucket and a failed merge leaves the
+# table as it was (its generation has no _SUCCESS marker).
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def history_generations(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the complete generations of a history table."""
+    jvm, root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    gens = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("gen=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            gens.append(int(name[4:]))
+    return sorted(gens)
+
+
+def _gen_path(table: str, gen: int) -> str:
+    return f"{table}/gen={gen:06d}"
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a history table (with ``bucket``): each bucket
+    from the latest generation that holds it. Listing the bucket folders is
+    metadata work bounded by buckets times generations."""
+    jvm, _, fs = _fs(spark, table)
+    latest: dict[str, int] = {}
+    for gen in history_generations(spark, table):
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_gen_path(table, gen))):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                latest[name] = gen
+    parts = []
+    for gen in sorted(set(latest.values())):
+        base = _gen_path(table, gen)
+        paths = [f"{base}/{b}" for b, g in sorted(latest.items()) if g == gen]
+        parts.append(spark.read.option("basePath", base).parquet(*paths))
+    if not parts:
+        raise ValueError(f"no complete generation in {table}")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def write_history(moves: DataFrame, table: str, n_buckets: int) -> None:
-    """Write a merged history table partitioned by person bucket."""
+    """Write the first generation of a history table: one row per move
+    identity (latest recording) with intervals derived from the next move."""
     derived = derive_intervals(latest_per_move(moves))
-    _by_bucket(derived, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(table)
+    _by_bucket(derived, n_buckets).write.mode("errorifexists").partitionBy("bucket").parquet(_gen_path(table, 0))
 
 
-def merge_history(spark: SparkSession, changes: DataFrame, table: str, staging: str, n_buckets: int) -> None:
+def merge_history(spark: SparkSession, changes: DataFrame, table: str, n_buckets: int) -> int:
     """Upsert ``changes`` into the history ``table`` in place of a rewrite.
 
-    Only the buckets holding changed persons are recomputed: their stored
+    Only the buckets holding changed persons are recomputed: their current
     rows and the changes are reduced to the latest row per move, intervals
-    are re-derived, the result is staged, and then exactly those bucket
-    partitions are overwritten from the stage (dynamic partition overwrite).
-    """
+    are re-derived, and the result becomes a new generation holding just
+    those buckets. Returns the new generation's number."""
+    gens = history_generations(spark, table)
+    new_gen = (gens[-1] + 1) if gens else 0
     keyed = changes.withColumn("bucket", person_bucket(n_buckets))
     touched = keyed.select("bucket").distinct()
-    stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-    both = stored.select(*MOVE_KEY, "recorded_at").unionByName(keyed.select(*MOVE_KEY, "recorded_at"))
-    _by_bucket(derive_intervals(latest_per_move(both)), n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition("bucket", F.pmod(F.xxhash64(*MOVE_KEY), F.lit(FILES_PER_BUCKET)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+    stored = read_history(spark, table).join(touched, "bucket", "left_semi") if gens else None
+    both = keyed.select(*MOVE_KEY, "recorded_at")
+    if stored is not None:
+        both = stored.select(*MOVE_KEY, "recorded_at").unionByName(both)
+    derived = derive_intervals(latest_per_move(both))
+    _by_bucket(derived, n_buckets).write.mode("errorifexists").partitionBy("bucket").parquet(_gen_path(table, new_gen))
+    return new_gen
 
 
 # --------------------------------------------------------------------------

@@ -34,7 +34,7 @@ def residents_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def residents_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one current row per person as a table and return it."""
     out = f"{new_run_dir(spark, 'residents_current')}/residents_current"
-    current_residents(scan_residents(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    current_residents(scan_residents(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.schema(schemas.RESIDENTS).parquet(out).select(*RESIDENT_COLUMNS)
 
 
@@ -61,8 +61,8 @@ def move_history_merge(
     changes = history.where(F.col("recorded_at") >= utc_timestamp(split))
     table = f"{root}/history"
     mt.write_history(base, table, n_buckets)
-    mt.merge_history(spark, changes, table, f"{root}/staging", n_buckets)
-    return spark.read.parquet(table).select(*mt.MERGED_COLUMNS)
+    mt.merge_history(spark, changes, table, n_buckets)
+    return mt.read_history(spark, table).select(*mt.MERGED_COLUMNS)
 
 
 def ledger_retention(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 31), max_days: int = 30) -> DataFrame:
@@ -71,7 +71,7 @@ def ledger_retention(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.d
     ledger = scan_ledger(spark, tables_dir)
     keep = mt.element_ages(ledger, as_of).where(F.col("age_days") <= max_days).select("element_id")
     out = f"{new_run_dir(spark, 'ledger_retention')}/ledger"
-    ledger.join(keep, "element_id", "left_semi").select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(out)
+    ledger.join(keep, "element_id", "left_semi").select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(out)
     return spark.read.schema(schemas.LEDGER).parquet(out).select(*LEDGER_COLUMNS)
 
 
@@ -86,11 +86,11 @@ def queue_drain_run(
     DONE or FAILED by their delivery receipts. Returns the taken elements."""
     stores = open_stores(spark, new_run_dir(spark, "queue_drain_run"), table_path(tables_dir, "ledger"))
     taken_path = f"{stores.root}/runs/drain/taken"
-    mt.waiting_elements(read_ledger(spark, stores), queue_name, max_tasks).write.mode("overwrite").parquet(taken_path)
+    mt.waiting_elements(read_ledger(spark, stores), queue_name, max_tasks).write.mode("errorifexists").parquet(taken_path)
     taken = spark.read.parquet(taken_path)
     claims, finals = mt.drain_results(taken, mt.receipt_handler(scan_receipts(spark, tables_dir)), run_ts)
-    claims.write.mode("overwrite").parquet(f"{stores.ledger_dir}/run_id=drain/step=claim")
-    finals.write.mode("overwrite").parquet(f"{stores.ledger_dir}/run_id=drain/step=result")
+    claims.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=drain/step=claim")
+    finals.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=drain/step=result")
     return taken.select("element_id", "reference", "created_at", F.col("claim_seq").cast("long").alias("claim_seq"))
 
 
@@ -103,9 +103,9 @@ def failed_delivery_retry(
     stores = open_stores(spark, new_run_dir(spark, "failed_delivery_retry"), table_path(tables_dir, "ledger"))
     receipts = scan_receipts(spark, tables_dir)
     decisions_path = f"{stores.root}/runs/retry/decisions"
-    retry_decisions(receipts, max_attempts).write.mode("overwrite").parquet(decisions_path)
+    retry_decisions(receipts, max_attempts).write.mode("errorifexists").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
     rows = mt.receipt_ledger_rows(receipts, read_ledger(spark, stores), decisions, run_ts)
-    rows.write.mode("overwrite").parquet(f"{stores.ledger_dir}/run_id=retry/step=receipts")
-    decisions.where(F.col("decision") == "retry").select("element_id").write.mode("overwrite").parquet(f"{stores.root}/runs/retry/next_send")
+    rows.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=retry/step=receipts")
+    decisions.where(F.col("decision") == "retry").select("element_id").write.mode("errorifexists").parquet(f"{stores.root}/runs/retry/next_send")
     return decisions.select("element_id", F.col("attempts").cast("int").alias("attempts"), "decision", "last_error")

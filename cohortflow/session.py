@@ -61,5 +61,5 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     back: later steps that use it several times read the stored rows instead
     of re-running its plan, and a lost executor cannot force a recompute."""
     path = f"{new_run_dir(spark, name)}/data"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,7 +2,8 @@
 
 Every job uses ``foreachBatch`` with writes that are idempotent per batch
 id: a batch's output goes to a folder named after the batch, so a batch
-replayed after a stop rewrites the same rows instead of adding copies, and
+replayed after a stop rewrites its own folder with the same rows instead
+of adding copies (the only files these jobs ever replace), and
 the checkpoint (with the state store, where there is one) makes a restart
 continue where the last committed batch ended.
 
@@ -125,9 +126,11 @@ def compact_state(spark: SparkSession, work_dir: str) -> None:
     combine one snapshot with only the change sets that come after it.
     Earlier snapshots and change sets are left in place."""
     batches = _numbered(spark, f"{work_dir}/state_changes", "batch=")
-    best = _state_best(spark, work_dir)
-    if not batches or best is None:
+    if not batches or batches[-1] in _numbered(spark, f"{work_dir}/state_snapshots", "upto="):
         return
+    best = _state_best(spark, work_dir)
+    # A folder without _SUCCESS here is this function's own unfinished
+    # attempt, which the rewrite replaces.
     best.write.mode("overwrite").parquet(f"{work_dir}/state_snapshots/upto={batches[-1]:012d}")
 
 

@@ -170,3 +170,21 @@ def test_reference_collisions_find_ids_running_into_names(spark):
     out = reference_collisions(spark.createDataFrame(rows, schemas.RESIDENTS)).collect()
     assert [(r["pairs"], r["persons"]) for r in out] == [(2, 2)]
     assert out[0]["reference"] == spark.createDataFrame([("0000000001Ann",)], "s string").select(F.sha2("s", 256)).first()[0]
+
+
+def test_history_merge_generations_equal_one_pass(spark, data_root):
+    import tempfile
+
+    from cohortflow.operators import maintenance as mt
+    from cohortflow.sources.tables import scan_move_history
+
+    history = scan_move_history(spark, f"{data_root}/sf0.01")
+    table = tempfile.mkdtemp(prefix="cohortflow-history-") + "/history"
+    cuts = [dt.datetime(2010, 1, 1), dt.datetime(2020, 1, 1), dt.datetime(2024, 3, 1)]
+    mt.write_history(history.where(F.col("recorded_at") < F.lit(cuts[0])), table, 8)
+    for lo, hi in zip(cuts, cuts[1:] + [dt.datetime(2100, 1, 1)]):
+        mt.merge_history(spark, history.where((F.col("recorded_at") >= F.lit(lo)) & (F.col("recorded_at") < F.lit(hi))), table, 8)
+    assert mt.history_generations(spark, table) == [0, 1, 2, 3]
+    merged = mt.read_history(spark, table).select(*mt.MERGED_COLUMNS)
+    one_pass = mt.derive_intervals(mt.latest_per_move(history), hot_rows=100)
+    assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in one_pass.select(*mt.MERGED_COLUMNS).collect())
