@@ -42,6 +42,7 @@ from cohortflow.operators.registrations import answers_on
 from cohortflow.operators.sizing import expand_copies, only_keys
 from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
 from cohortflow.schemas import AUDIT_EVENTS, LEDGER, OUTBOX
+from cohortflow.session import empty_table
 
 #: Audit event text written for every letter sent.
 SENT_EVENT = "Sent letter"
@@ -191,7 +192,7 @@ def _read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """A store table, or an empty one with the same schema before its first write."""
     if _exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return empty_table(spark, schema)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.operators import cohort, delivery, messages
 from cohortflow.operators.delivery import Stores, classify, open_stores, read_outbox, run_campaign
-from cohortflow.params import CampaignParams, days
-from cohortflow.session import new_run_dir, stored
+from cohortflow.params import CampaignParams
+from cohortflow.session import calendar, new_run_dir, stored
 from cohortflow.sources.tables import (
     scan_ledger,
     scan_move_history,
@@ -155,8 +155,8 @@ def campaign_funnel(spark: SparkSession, tables_dir: str, p: CampaignParams = DE
     weighted = _period_weighted(spark, tables_dir, p, period)
     outcomes = delivery.pivot_outcomes(delivery.outcome_counts(weighted, ["as_of"]), ["as_of"])
     candidates = exclusion_rows(spark, tables_dir, p, *period).groupBy("as_of").agg(F.sum("n").alias("candidates"))
-    calendar = spark.createDataFrame([(d,) for d in days(*period)], "as_of date")
-    out = calendar.join(candidates, "as_of", "left").join(outcomes, "as_of", "left")
+    days_table = calendar(spark, *period, name="as_of")
+    out = days_table.join(candidates, "as_of", "left").join(outcomes, "as_of", "left")
     cols = ["candidates", *delivery.OUTCOMES]
     for c in cols:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))

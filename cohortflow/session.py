@@ -14,6 +14,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def local_session(app_name: str = "cohortflow", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -63,3 +65,15 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(spark, name)}/data"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty DataFrame with ``schema``, built in the JVM (no Python
+    worker is started, unlike a DataFrame made from a Python list)."""
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
+def calendar(spark: SparkSession, start, end, name: str = "day") -> DataFrame:
+    """One row per date from ``start`` to ``end`` inclusive, built in the JVM."""
+    return spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))

@@ -32,6 +32,7 @@ from cohortflow.operators.delivery import (
 from cohortflow.functions.scalars import hash_reference, utc_midnight_micros
 from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
+from cohortflow.session import empty_table
 from cohortflow.streaming.jobs import _run, start
 
 SENT_COLUMNS = ["reference", "person_id", "given_name", "arrival_date", "sent_on"]
@@ -78,7 +79,7 @@ def read_sent(spark: SparkSession, stores: Stores) -> DataFrame:
     """Every letter sent by the stream so far, with the day that sent it."""
     root = f"{stores.root}/runs"
     if not _exists(spark, root):
-        return spark.createDataFrame([], "reference string, person_id string, given_name string, arrival_date date, sent_on date")
+        return empty_table(spark, "reference string, person_id string, given_name string, arrival_date date, sent_on date")
     sets = spark.read.parquet(f"{root}/batch-*/send_set")
     return sets.select("reference", "person_id", "given_name", "arrival_date", F.col("as_of").alias("sent_on"))
 

@@ -24,6 +24,7 @@ from cohortflow import schemas
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_pick, unpick
 from cohortflow.operators.receipts import RECEIPT_COLUMNS
 from cohortflow.operators.sizing import only_keys
+from cohortflow.session import empty_table
 
 STATE_KEYS = ["queue_name", "element_id"]
 _RECEIPTS_BY_BATCH = T.StructType(schemas.SEND_RECEIPTS.fields + [T.StructField("batch", T.LongType())])
@@ -117,7 +118,7 @@ def read_state(spark: SparkSession, work_dir: str) -> DataFrame:
     cols = [*STATE_KEYS, *[c for c in LEDGER_COLUMNS if c not in STATE_KEYS]]
     best = _state_best(spark, work_dir)
     if best is None:
-        return spark.createDataFrame([], schemas.LEDGER).select(*cols)
+        return empty_table(spark, schemas.LEDGER).select(*cols)
     return best.select(*unpick("_best")).select(*cols)
 
 
@@ -156,7 +157,7 @@ def receipt_stream_dedup(spark: SparkSession, receipt_stream: DataFrame, work_di
 
     _run(start(receipt_stream, batch_fn, f"{work_dir}/checkpoint"), timeout_s)
     if not _exists(spark, table):
-        return spark.createDataFrame([], schemas.SEND_RECEIPTS)
+        return empty_table(spark, schemas.SEND_RECEIPTS)
     return spark.read.schema(_RECEIPTS_BY_BATCH).parquet(table).select(*RECEIPT_COLUMNS)
 
 
@@ -189,7 +190,7 @@ def streaming_arrival_counts(
 
     parts = _partials(spark, move_stream, work_dir, to_partial, timeout_s)
     if parts is None:
-        return spark.createDataFrame([], "window_start timestamp, moves bigint, persons bigint")
+        return empty_table(spark, "window_start timestamp, moves bigint, persons bigint")
     return parts.groupBy("window_start").agg(F.sum("moves").cast("long").alias("moves"), F.countDistinct("person_id").alias("persons"))
 
 
@@ -203,5 +204,5 @@ def streaming_done_per_hour(spark: SparkSession, ledger_stream: DataFrame, work_
 
     parts = _partials(spark, ledger_stream, work_dir, to_partial, timeout_s)
     if parts is None:
-        return spark.createDataFrame([], "queue_name string, window_start timestamp, done bigint")
+        return empty_table(spark, "queue_name string, window_start timestamp, done bigint")
     return parts.groupBy("queue_name", "window_start").agg(F.countDistinct("element_id").alias("done"))
