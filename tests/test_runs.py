@@ -164,3 +164,25 @@ def test_failed_attempt_is_retried_within_the_run(spark, data_root):
     per_message = Counter(r["message_uuid"] for r in read_outbox(spark, stores).collect())
     assert len(per_message) == sends and set(per_message.values()) == {1}
     assert read_ledger(spark, stores).where(F.col("status") == "DONE").join(run.send_set.select("element_id"), "element_id").count() == sends
+
+
+def test_outbox_round_trip(spark, data_root):
+    import base64
+
+    tables = f"{data_root}/sf0.01"
+    out = campaign.outbox_messages(spark, tables).collect()
+    docs = {r["person_id"]: bytes(r["document"]) for r in campaign.personalised_documents(spark, tables).collect()}
+    template = [r for r in scan_templates(spark, tables).collect() if r["queue_name"] == "welcome" and r["language"] == "en"]
+    chosen = max((t for t in template if t["valid_from"] <= campaign.DEFAULT.as_of), key=lambda t: (t["valid_from"], t["template_id"]))
+    assert len(out) == len(docs) > 0
+    assert len({r["message_uuid"] for r in out}) == len(out)
+    for r in out:
+        assert base64.b64decode(r["content"], validate=True) == docs[r["recipient_id"]]
+        assert "\n" not in r["content"]
+        assert r["filename"] == chosen["filename"].rsplit("/", 1)[-1]
+        assert (r["label"], r["sender_id"], r["sender_id_type"], r["sender_label"]) == (chosen["label"], *chosen["sender"])
+        assert r["action_labels"] == [a["label"] for a in chosen["actions"]]
+        assert r["action_codes"] == [a["action_code"] for a in chosen["actions"]]
+        assert r["action_urls"] == [a["url"] for a in chosen["actions"]]
+        assert (r["message_type"], r["recipient_id_type"], r["language"]) == ("DIGITALPOST", "CPR", "en")
+        assert r["created_at"].isoformat() == "2024-03-31T08:00:00"
