@@ -188,3 +188,21 @@ def test_history_merge_generations_equal_one_pass(spark, data_root):
     merged = mt.read_history(spark, table).select(*mt.MERGED_COLUMNS)
     one_pass = mt.derive_intervals(mt.latest_per_move(history), hot_rows=100)
     assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in one_pass.select(*mt.MERGED_COLUMNS).collect())
+
+
+def test_classification_same_for_counted_and_listed_rows(spark, data_root):
+    from cohortflow.operators.delivery import expand_outcomes
+    from cohortflow.plans import campaign
+    from cohortflow.sources.tables import scan_ledger, scan_registrations
+
+    tables = f"{data_root}/odd"
+    p = CampaignParams()
+    ledger, regs = scan_ledger(spark, tables), scan_registrations(spark, tables)
+    start, end = D(2024, 3, 1), D(2024, 4, 30)
+    weighted = campaign.weighted_backfill_rows(spark, tables, p)
+    listed = campaign.backfill_rows(spark, tables, p).repartition(3)
+    cols = ["as_of", "person_id", "given_name", "arrival_date", "reference", "outcome"]
+    a = expand_outcomes(classify(weighted, ledger, regs, p, start, end)).select(*cols)
+    b = expand_outcomes(classify(listed, ledger, regs, p, start, end)).select(*cols)
+    assert _rows(a, cols) == _rows(b, cols)
+    assert a.count() == listed.count() == weighted.agg(F.sum("n")).first()[0]
