@@ -293,10 +293,11 @@ def deliver(
     step (``outbox``, ``done``, ``audit``) at which to return early, as a
     scheduler's cancellation would.
 
-    With ``transport``, the run's outbox messages are also handed to it in
-    ``mapInPandas`` (one call per Arrow batch); its answers (message_uuid,
-    accepted, error) are stored, and only accepted letters get DONE, the
-    rest FAILED with the error text, to be tried again by a later run."""
+    With ``transport``, the send set's messages are also handed to it in
+    ``mapInPandas`` (one call per Arrow batch), except those it accepted in
+    an earlier run; its answers (message_uuid, accepted, error) are stored,
+    and only accepted letters get DONE, the rest FAILED with the error text,
+    to be tried again by a later run."""
     ledger_dir = stores.ledger_dir
     claimed = _status_rows(send_set.where(F.col("is_new")), NEW, F.col("claim_seq") - 1, p).unionByName(
         _status_rows(send_set, IN_PROGRESS, F.col("claim_seq"), p)
@@ -316,11 +317,20 @@ def deliver(
     if transport is None:
         _write_step(_status_rows(send_set, DONE, F.col("claim_seq") + 1, p), f"{ledger_dir}/run_id={run_id}/step=done")
     else:
+        # Messages accepted in an earlier run (one stopped before its DONE
+        # rows) are not handed over again; every other message of the send
+        # set is, including those already in the outbox from such a run.
+        answered = _read_store(spark, f"{stores.root}/transport", T.StructType.fromDDL(f"{TRANSPORT_ANSWER}, run_id string"))
+        accepted_before = only_keys(
+            answered.where((F.col("run_id") != run_id) & F.col("accepted")).select("message_uuid"), messages, ["message_uuid"]
+        ).distinct()
         answers_dir = f"{stores.root}/transport/run_id={run_id}"
         if not _complete(spark, answers_dir):
-            outbox = read_outbox(spark, stores, run_id)
-            outbox.mapInPandas(lambda batches: (transport(b) for b in batches), TRANSPORT_ANSWER).write.mode("overwrite").parquet(answers_dir)
-        answers = spark.read.schema(TRANSPORT_ANSWER).parquet(answers_dir)
+            pending = messages.join(accepted_before, "message_uuid", "left_anti").select(*[f.name for f in OUTBOX.fields])
+            pending.mapInPandas(lambda batches: (transport(b) for b in batches), TRANSPORT_ANSWER).write.mode("overwrite").parquet(answers_dir)
+        answers = spark.read.schema(TRANSPORT_ANSWER).parquet(answers_dir).unionByName(
+            accepted_before.select("message_uuid", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("error"))
+        )
         judged = send_set.join(answers, "message_uuid", "left")
         ok = F.coalesce(F.col("accepted"), F.lit(False))
         status = F.when(ok, F.lit(DONE)).otherwise(F.lit(FAILED))

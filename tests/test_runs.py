@@ -186,3 +186,30 @@ def test_outbox_round_trip(spark, data_root):
         assert r["action_urls"] == [a["url"] for a in chosen["actions"]]
         assert (r["message_type"], r["recipient_id_type"], r["language"]) == ("DIGITALPOST", "CPR", "en")
         assert r["created_at"].isoformat() == "2024-03-31T08:00:00"
+
+
+def test_transport_after_a_stop_before_done_hands_each_message_over_once(spark, data_root):
+    import pandas as pd
+
+    tables = f"{data_root}/sf0.01"
+    p, receivers, regs, templates = _inputs(spark, tables)
+    stores = campaign.campaign_stores(spark, tables, "test_transport_stop")
+    calls = tempfile.mkdtemp(prefix="cohortflow-calls-")
+
+    def record(batch: pd.DataFrame) -> pd.DataFrame:
+        # A made-up channel that accepts everything and notes each hand-over.
+        for m in batch["message_uuid"]:
+            with open(os.path.join(calls, m), "a") as f:
+                f.write("x")
+        return pd.DataFrame({"message_uuid": batch["message_uuid"], "accepted": True, "error": None})
+
+    stopped = run_campaign(spark, receivers, regs, templates, stores, p, stop_before="done", transport=record)
+    ids = {r["message_uuid"] for r in stopped.send_set.collect()}
+    assert os.listdir(calls) == []
+    rerun = run_campaign(spark, receivers, regs, templates, stores, p, transport=record)
+    assert {r["message_uuid"] for r in rerun.send_set.collect()} == ids
+    assert {m: open(os.path.join(calls, m)).read() for m in os.listdir(calls)} == {m: "x" for m in ids}
+    done = read_ledger(spark, stores).where(F.col("status") == "DONE").join(rerun.send_set.select("element_id"), "element_id")
+    assert done.count() == len(ids)
+    third = run_campaign(spark, receivers, regs, templates, stores, p, transport=record)
+    assert third.send_set.count() == 0
