@@ -57,13 +57,20 @@ def scan_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an input table as a file stream with its declared schema.
 
-    The stream watches ``tables_dir`` for files named ``<name>.parquet``; new
-    files that land there later are picked up by the next trigger.
-    """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    When ``<name>.parquet`` is a folder of part files, the stream watches
+    that folder; when it is a single file, the stream watches ``tables_dir``
+    for files named ``<name>.parquet``. Files that land later are picked up
+    by the next trigger."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def read_database(

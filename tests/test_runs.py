@@ -213,3 +213,10 @@ def test_transport_after_a_stop_before_done_hands_each_message_over_once(spark,
     assert done.count() == len(ids)
     third = run_campaign(spark, receivers, regs, templates, stores, p, transport=record)
     assert third.send_set.count() == 0
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="cohortflow-parts-")
+    spark.read.parquet(f"{data_root}/sf0.01/send_receipts.parquet").repartition(3).write.parquet(f"{folder}/send_receipts.parquet")
+    got = jobs.receipt_stream_dedup(spark, stream_table(spark, folder, "send_receipts"), tempfile.mkdtemp(prefix="cohortflow-stream-"))
+    assert got.count() == spark.read.parquet(f"{data_root}/sf0.01/send_receipts.parquet").select("receipt_id").distinct().count()
