@@ -42,7 +42,7 @@ from cohortflow.operators.registrations import answers_on
 from cohortflow.operators.sizing import expand_copies, only_keys
 from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
 from cohortflow.schemas import AUDIT_EVENTS, LEDGER, OUTBOX
-from cohortflow.session import empty_table
+from cohortflow.session import empty_table, is_complete, path_exists
 
 #: Audit event text written for every letter sent.
 SENT_EVENT = "Sent letter"
@@ -190,22 +190,11 @@ def open_stores(spark: SparkSession, root: str, base_ledger: str | None = None)
 
 def _read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A store table, or an empty one with the same schema before its first write."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return empty_table(spark, schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path}/_SUCCESS")
-
-
 def read_ledger(spark: SparkSession, stores: Stores) -> DataFrame:
     """The current ledger: the base table plus every appended row."""
     appended = _read_store(spark, stores.ledger_dir, _with_run(LEDGER, "run_id", "step")).select(*LEDGER_COLUMNS)
@@ -227,7 +216,7 @@ def read_audit(spark: SparkSession, stores: Stores) -> DataFrame:
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a complete copy is there; read it back."""
-    if not _complete(spark, path):
+    if not is_complete(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -325,7 +314,7 @@ def deliver(
             answered.where((F.col("run_id") != run_id) & F.col("accepted")).select("message_uuid"), messages, ["message_uuid"]
         ).distinct()
         answers_dir = f"{stores.root}/transport/run_id={run_id}"
-        if not _complete(spark, answers_dir):
+        if not is_complete(spark, answers_dir):
             pending = messages.join(accepted_before, "message_uuid", "left_anti").select(*[f.name for f in OUTBOX.fields])
             pending.mapInPandas(lambda batches: (transport(b) for b in batches), TRANSPORT_ANSWER).write.mode("overwrite").parquet(answers_dir)
         answers = spark.read.schema(TRANSPORT_ANSWER).parquet(answers_dir).unionByName(

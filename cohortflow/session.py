@@ -77,3 +77,15 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 def calendar(spark: SparkSession, start, end, name: str = "day") -> DataFrame:
     """One row per date from ``start`` to ``end`` inclusive, built in the JVM."""
     return spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")

@@ -19,20 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
+from cohortflow.functions.scalars import hash_reference, utc_midnight_micros
 from cohortflow.operators.delivery import (
     Stores,
-    _complete,
-    _exists,
     carry_sends,
     claim_elements,
     classify,
     deliver,
     read_ledger,
 )
-from cohortflow.functions.scalars import hash_reference, utc_midnight_micros
 from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
-from cohortflow.session import empty_table
+from cohortflow.session import empty_table, is_complete, path_exists
 from cohortflow.streaming.jobs import _run, start
 
 SENT_COLUMNS = ["reference", "person_id", "given_name", "arrival_date", "sent_on"]
@@ -59,7 +57,7 @@ def deliver_batch(
     """Classify, claim and deliver one micro-batch of daily receiver rows."""
     run_id = f"batch-{batch_id:012d}"
     send_path = f"{stores.run_dir(run_id)}/send_set"
-    if not _complete(spark, send_path):
+    if not is_complete(spark, send_path):
         rows = batch.where(
             F.col("arrival_date").between(F.date_sub("as_of", p.max_days), F.date_sub("as_of", p.min_days))
         ).select("as_of", "person_id", "given_name", "arrival_date")
@@ -78,7 +76,7 @@ def deliver_batch(
 def read_sent(spark: SparkSession, stores: Stores) -> DataFrame:
     """Every letter sent by the stream so far, with the day that sent it."""
     root = f"{stores.root}/runs"
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return empty_table(spark, "reference string, person_id string, given_name string, arrival_date date, sent_on date")
     sets = spark.read.parquet(f"{root}/batch-*/send_set")
     return sets.select("reference", "person_id", "given_name", "arrival_date", F.col("as_of").alias("sent_on"))

@@ -14,7 +14,6 @@ arrives in.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from cohortflow import schemas
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_pick, unpick
 from cohortflow.operators.receipts import RECEIPT_COLUMNS
 from cohortflow.operators.sizing import only_keys
-from cohortflow.session import empty_table
+from cohortflow.session import empty_table, path_exists
 
 STATE_KEYS = ["queue_name", "element_id"]
 _RECEIPTS_BY_BATCH = T.StructType(schemas.SEND_RECEIPTS.fields + [T.StructField("batch", T.LongType())])
@@ -45,12 +44,6 @@ def start(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool = Tr
     return writer.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # --------------------------------------------------------------------------
 # Current ledger state
 
@@ -146,17 +139,17 @@ def receipt_stream_dedup(spark: SparkSession, receipt_stream: DataFrame, work_di
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         target = f"{table}/batch={batch_id:012d}"
-        if _exists(spark, f"{target}/_SUCCESS"):
+        if path_exists(spark, f"{target}/_SUCCESS"):
             return
         fresh = batch.dropDuplicates(["receipt_id"])
-        if _exists(spark, table):
+        if path_exists(spark, table):
             earlier = spark.read.schema(_RECEIPTS_BY_BATCH).parquet(table).where(F.col("batch") < batch_id).select("receipt_id")
             earlier = only_keys(earlier, fresh, ["receipt_id"])
             fresh = fresh.join(earlier, "receipt_id", "left_anti")
         fresh.select(*RECEIPT_COLUMNS).write.mode("overwrite").parquet(target)
 
     _run(start(receipt_stream, batch_fn, f"{work_dir}/checkpoint"), timeout_s)
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return empty_table(spark, schemas.SEND_RECEIPTS)
     return spark.read.schema(_RECEIPTS_BY_BATCH).parquet(table).select(*RECEIPT_COLUMNS)
 
@@ -172,7 +165,7 @@ def _partials(spark: SparkSession, stream: DataFrame, work_dir: str, to_partial,
         to_partial(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
     _run(start(stream, batch_fn, f"{work_dir}/checkpoint"), timeout_s)
-    return spark.read.parquet(table) if _exists(spark, table) else None
+    return spark.read.parquet(table) if path_exists(spark, table) else None
 
 
 def streaming_arrival_counts(
