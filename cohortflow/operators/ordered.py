@@ -35,6 +35,9 @@ from cohortflow.operators.sizing import expand_copies
 #: Rows of one key above which the key is split over several tasks.
 HOT_ROWS = 1_000_000
 
+#: Upper bound on range parts for hot keys, per task slot of the cluster.
+PARTS_PER_SLOT = 8
+
 ChangeFn = Callable[[dict[str, Column], dict[str, Column]], Column]
 
 
@@ -83,7 +86,11 @@ def ordered_scan(
 
     hot_keys = F.broadcast(counts.select(*keys))
     cold = _cold(df.join(hot_keys, keys, "left_anti"), keys, sort_cols, lag_cols, prefix, change, run_col)
-    parts = max(2, math.ceil(stats["rows"] / hot_rows))
+    # About hot_rows rows per range part, but never more parts than a few
+    # waves of the cluster's task slots: past that, larger parts (sorted and
+    # spilled per task) beat scheduling hundreds of thousands of tasks.
+    max_parts = PARTS_PER_SLOT * df.sparkSession.sparkContext.defaultParallelism
+    parts = max(2, min(math.ceil(stats["rows"] / hot_rows), max_parts))
     hot = _hot(df.join(hot_keys, keys, "left_semi"), keys, sort_cols, lag_cols, prefix, change, run_col, parts)
     return cold.unionByName(hot)
 

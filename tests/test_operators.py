@@ -206,3 +206,13 @@ def test_classification_same_for_counted_and_listed_rows(spark, data_root):
     b = expand_outcomes(classify(listed, ledger, regs, p, start, end)).select(*cols)
     assert _rows(a, cols) == _rows(b, cols)
     assert a.count() == listed.count() == weighted.agg(F.sum("n")).first()[0]
+
+
+def test_capped_range_parts_keep_lag_and_runs(spark):
+    df = spark.createDataFrame([("k", i, "a" if (i // 7) % 2 == 0 else "b") for i in range(300)], "k string, o int, v string")
+
+    def scan(hot_rows):
+        out = ordered_scan(df, "k", ["o"], ["v"], change=lambda c, p: c["v"] != p["v"], run_col="run", hot_rows=hot_rows)
+        return sorted((r["o"], r["prev_v"], r["run"]) for r in out.collect())
+
+    assert scan(1) == scan(10**9)
