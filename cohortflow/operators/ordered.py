@@ -16,7 +16,8 @@ every row of a person into one task, which breaks down when one key (the
   row of each part takes its predecessor from the previous part's last row,
   and running counts take the previous parts' totals as an offset. The
   stitching table has one row per (hot key, part), which is bounded by
-  ``rows / hot_rows``, so it is broadcast safely.
+  ``rows / hot_rows`` and by a few parts per task slot of the cluster, so
+  it is broadcast safely.
 
 Finding the hot keys costs one aggregate over the key column.
 """
