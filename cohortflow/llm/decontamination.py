@@ -130,7 +130,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, a
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(2 * total / automaton_bytes)) if total > automaton_bytes else 1
-    docs = docs.drop(*RESULTS)
+    docs = short_batches(docs).drop(*RESULTS)
     at, width = docs.columns.index("text"), len(docs.columns)
     added = [T.StructField("n_words", T.LongType()), T.StructField("hits", T.ArrayType(_HIT)), T.StructField("items", T.ArrayType(T.StringType()))]
     schema = T.StructType([*docs.schema.fields, *added])

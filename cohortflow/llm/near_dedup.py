@@ -229,7 +229,7 @@ def near_duplicates(
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest document reachable over links of at least ``threshold``
     percent similarity."""
-    spark = docs.sparkSession
+    spark = short_batches(docs).sparkSession
     signed = stored(spark, signatures(docs, size), "signatures")
     full = signed.where("n_shingles > 0")
     # one document per set, then one per row of minwise hashes

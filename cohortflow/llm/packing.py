@@ -118,7 +118,7 @@ def _pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, with_i
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, _block int, _rank bigint"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema + ", ids array<int>" * with_ids)
+    return short_batches(docs).select("doc_id", "text").mapInArrow(cut, schema + ", ids array<int>" * with_ids)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:

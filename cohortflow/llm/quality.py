@@ -131,7 +131,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, to_pooled: float = 0.1, to_d
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel())], ["place", "value"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(statistics, f"doc_id {ids}, x array<double>")
+    found = short_batches(docs).select("doc_id", "text").mapInArrow(statistics, f"doc_id {ids}, x array<double>")
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     sums = found.join(marked, "doc_id").select("quality", "x").mapInArrow(moments, "place int, value double")
     rows = sums.groupBy("place").agg(F.sum("value").alias("value")).collect()  # one row per moment, whatever the input
@@ -145,7 +145,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, to_pooled: float = 0.1, to_d
 def score_quality(docs: DataFrame, model: QuadraticDiscriminant, threshold: float = 0.3) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from
     ``threshold`` on)."""
-    docs = docs.drop("score", "predicted")
+    docs = short_batches(docs).drop("score", "predicted")
     at = docs.columns.index("text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

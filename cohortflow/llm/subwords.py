@@ -119,9 +119,11 @@ class SubwordEncoder:
             self.keys[table][slot] = hashes[chosen]
             self.places[table][slot] = place[chosen]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row (unsigned 32 bit), and where each text begins."""
+    def encode(self, texts: pa.Array, fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row (unsigned 32 bit), and where each text begins.
+        ``fold`` says which byte stands for each byte."""
         data, offsets = text_buffer(texts)
+        data = data if fold is None else fold[data]
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cut = np.zeros(len(data), bool)

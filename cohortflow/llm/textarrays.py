@@ -15,9 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Texts are worked on in pieces of about this many bytes (one text is never cut).
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
+#: Documents that Spark hands to Python at a time.
+BATCH_ROWS = 500
 
 _RANDOM = np.random.default_rng(20240501)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -74,6 +77,15 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def short_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` again. Arrow batches are bounded by rows only, and a row may
+    be a very long text, so the session's limit is lowered where it is higher."""
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(limit)) <= BATCH_ROWS:
+        docs.sparkSession.conf.set(limit, str(BATCH_ROWS))
+    return docs
+
+
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins (n + 1 offsets,
     from 0). A null text is empty."""
@@ -133,15 +145,21 @@ def hash_words(data: np.ndarray, words: Words, kind: ByteClass = SPACED) -> np.n
     return mix(sums * inverse[words.start])
 
 
-def windows(hashes: np.ndarray, first: np.ndarray, size: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def stretch_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches ``values[start:end]``; equal rows of values
+    have equal hashes wherever they stand."""
+    power, inverse = _tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:-1], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start], 5)
+
+
+def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words that stay inside one text, and
     the index of each one's first word."""
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    factor = _powers(_BASE ^ (seed << 8), len(hashes))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * factor, dtype=np.uint64)])
-    back = _powers(pow(_BASE ^ (seed << 8), -1, 1 << 64), n)
     ends = np.repeat(first[1:], np.diff(first))
-    whole = np.flatnonzero(np.arange(n) + size <= ends[:n])
-    return mix((total[size:] - total[:n])[whole] * back[whole], seed), whole
+    start = np.flatnonzero(np.arange(n) + size <= ends[:n])
+    return stretch_hashes(hashes, start, start + size), start
