@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.links import components, smallest_reachable, whole_groups
-from cohortflow.llm.textarrays import SPACED_LOWER, chunks, find_words, hash_words, mix, text_buffer, windows
+from cohortflow.llm.textarrays import SPACED_LOWER, chunks, find_words, hash_words, mix, short_batches, text_buffer, windows
 from cohortflow.session import new_run_dir, stored
 
 HASHES = 64

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.subwords import SubwordEncoder, vocabulary_file
-from cohortflow.llm.textarrays import chunks
+from cohortflow.llm.textarrays import chunks, short_batches
 from cohortflow.session import new_run_dir
 
 

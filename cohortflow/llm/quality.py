@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.llm.textarrays import SPACED, chunks, find_words, text_buffer
+from cohortflow.llm.textarrays import SPACED, chunks, find_words, short_batches, text_buffer
 
 STATISTICS = (
     "words", "lines", "word_length", "words_a_line", "upper", "digits",

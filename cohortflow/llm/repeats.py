@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.exchange import PACKED, ask, bucket_count, chunk_numbers, pack
-from cohortflow.llm.textarrays import chunks, mix, stretch_hashes
+from cohortflow.llm.textarrays import chunks, mix, short_batches, stretch_hashes
 from cohortflow.session import stored
 
 _NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
