@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from cohortflow.llm.repeats import Units, Windows, covered, repeated_windows
 from cohortflow.llm.textarrays import byte_class, chunks, stretch_hashes, text_buffer
 
-SEED = 20
+SEED = 40
 _VALUES = byte_class(b"", lower=False).value
 
 

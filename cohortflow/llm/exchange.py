@@ -37,6 +37,16 @@ def chunk_numbers() -> Iterator[int]:
     return iter(range(first, first + (1 << 32)))
 
 
+def planes(records: np.ndarray) -> bytes:
+    """Records as all their first bytes, then all their second ones, and so
+    on: small numbers then compress to little."""
+    return np.ascontiguousarray(np.ascontiguousarray(records).view(np.uint8).reshape(len(records), -1).T).tobytes()
+
+
+def from_planes(raw: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(kind.itemsize, -1).T).reshape(-1).view(kind)
+
+
 def pack(chunk: int, buckets: int, spread: np.ndarray, entries: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     """Rows of ``PACKED``. ``spread`` deals the entries to buckets; ``places``
     has a field ``entry`` with the index of the entry that occurs there."""
@@ -51,8 +61,8 @@ def pack(chunk: int, buckets: int, spread: np.ndarray, entries: np.ndarray, plac
     places, place_rank = places[by_entry], place_rank[by_entry]
     cuts = np.searchsorted(place_rank, first)
     places["entry"] = place_rank - np.repeat(first, np.diff(np.append(cuts, len(places))))
-    parts = [entries[a:b].tobytes() for a, b in zip(first, [*first[1:], len(entries)], strict=True)] if len(first) else []
-    found = [places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(places)], strict=True)] if len(first) else []
+    parts = [planes(entries[a:b]) for a, b in zip(first, [*first[1:], len(entries)], strict=True)] if len(first) else []
+    found = [planes(places[a:b]) for a, b in zip(cuts, [*cuts[1:], len(places)], strict=True)] if len(first) else []
     columns = [pa.array(np.full(len(used), chunk, np.int64)), pa.array(used), pa.array(parts, pa.binary()), pa.array(found, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["chunk", "bucket", "entries", "places"])
 
@@ -70,9 +80,9 @@ def ask(packed: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], np.nda
             for low, high in zip(edges, edges[1:], strict=False):
                 part = table.slice(low, high - low)
                 raw = part.column("entries").to_pylist()
-                answers = answer(np.frombuffer(b"".join(raw), kind))
+                answers = answer(np.concatenate([from_planes(r, kind) for r in raw]))
                 ends = np.cumsum([len(r) // kind.itemsize for r in raw])
-                out = [answers[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+                out = [planes(answers[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("chunk").combine_chunks(), part.column("bucket").combine_chunks(), pa.array(out, pa.binary())], ["chunk", "bucket", "answers"])
 
     keys = packed.select("chunk", "bucket", "entries").repartition("bucket").sortWithinPartitions("bucket")

@@ -8,7 +8,8 @@ windows share an anchor.
 
 1. Each anchor asks the corpus two things: is the whole stretch of text its
    windows cover also found earlier (then all of them are repeats), and is
-   its name found anywhere with another stretch around it (if not, none is).
+   the part that they have in common found anywhere with another stretch
+   around it (if not, none is).
 2. Only where a copied passage begins, ends or was edited does neither
    settle it. The windows there are hashed one by one and ask for themselves.
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.exchange import PACKED, ask, bucket_count, chunk_numbers, pack
+from cohortflow.llm.exchange import PACKED, ask, bucket_count, chunk_numbers, from_planes, pack
 from cohortflow.llm.textarrays import chunks, mix, short_batches, stretch_hashes
 from cohortflow.session import stored
 
@@ -40,8 +41,8 @@ _ANSWER = np.dtype([("doc", "<i8"), ("start", "<i4"), ("open", "?")])
 
 class Units(NamedTuple):
     """``first[d]:first[d + 1]`` are the units of text ``d``; ``value`` is a
-    hash of each unit, and ``name`` of the anchor candidate that begins there
-    (the largest number where none does)."""
+    hash of each unit, and ``name`` of what begins there and could be an
+    anchor (the largest number where nothing does)."""
 
     first: np.ndarray
     value: np.ndarray
@@ -49,13 +50,19 @@ class Units(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """``size`` units each; anchors of a window begin in its units
+    """``size`` units each; the anchor of a window is one of its units
     ``margin`` to ``margin + width - 1``."""
 
     size: int
     margin: int
     width: int
 
+    @property
+    def tail(self) -> int:
+        """Units from an anchor on that all its windows hold, as they hold
+        the ``margin`` units before it."""
+        return self.size - self.margin - self.width + 1
+
 
 def _anchored(units: Units, windows: Windows) -> tuple[np.ndarray, ...]:
     """Runs of windows that share an anchor: text, first window, windows,
@@ -130,8 +137,8 @@ def _runs(answered: DataFrame, within: bool) -> DataFrame:
         for batch in batches:
             parts = []
             for places, answers in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                places = np.frombuffer(places, _PLACE)
-                first = np.frombuffer(answers, _ANSWER)[places["entry"]]
+                places = from_planes(places, _PLACE)
+                first = from_planes(answers, _ANSWER)[places["entry"]]
                 seen = first["doc"] < places["doc"]
                 if within:
                     seen |= (first["doc"] == places["doc"]) & (first["start"] < places["start"])
@@ -166,7 +173,7 @@ def repeated_windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], win
             if not len(row):
                 continue
             entries = np.empty(len(row), _ANCHOR)
-            entries["name"] = units.name[place]
+            entries["name"] = stretch_hashes(units.value, place - windows.margin, place + windows.tail)
             stretch = stretch_hashes(units.value, start, start + count - 1 + windows.size)
             entries["stretch"] = mix(stretch ^ (place - start).astype(np.uint64), 7) + count.astype(np.uint64)
             entries["doc"] = doc = batch.column(0).to_numpy()[row]
