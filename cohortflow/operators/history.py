@@ -126,7 +126,7 @@ def interval_overlaps(history: DataFrame) -> DataFrame:
     )
     return (
         n.join(disjoint, "person_id")
-        .select("person_id", (F.col("n") * (F.col("n") - 1) / 2 - F.col("disjoint")).cast("long").alias("overlap_pairs"))
+        .select("person_id", F.expr("n * (n - 1) div 2 - disjoint").alias("overlap_pairs"))
         .where(F.col("overlap_pairs") > 0)
     )
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortflow.functions.scalars import utc_date, utc_timestamp
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
@@ -19,6 +21,7 @@ from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
 from cohortflow.operators.quality import tag_rejects
 from cohortflow.operators.receipts import unique_receipts
 from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OPEN_END
+from cohortflow.schemas import MOVE_HISTORY
 
 # --------------------------------------------------------------------------
 # Ingest
@@ -40,6 +43,8 @@ def ingest(
     out = tagged.withColumn("verdict", verdict)
     for name, expr in partition_by:
         out = out.withColumn(name, expr)
+    # rows of one partition go to few tasks, large partitions to several
+    out = out.hint("rebalance", "verdict", *[n for n, _ in partition_by])
     out.write.mode("errorifexists").partitionBy("verdict", *[n for n, _ in partition_by]).parquet(out_dir)
     return f"{out_dir}/verdict=accepted", f"{out_dir}/verdict=quarantined"
 
@@ -61,128 +66,78 @@ def derive_intervals(moves: DataFrame, open_end: dt.date = OPEN_END, hot_rows: i
     in person order (move_in_date, muni_code, street_code, NULLs first), and
     ``open_end`` on a person's last move. Moves must be unique per identity.
 
-    The next move is found without a forward window: the skew-safe ``LAG``
-    gives every move its predecessor, and joining predecessors back on the
-    full move identity hands each move its successor's date. The join keys
-    include the date, so one person's rows spread over many tasks."""
+    The order is read from its end, where the row before a move is the next
+    one in time."""
     order = ["move_in_date", "muni_code", "street_code"]
-    prev = ordered_scan(moves.select(*MOVE_KEY), "person_id", order, order, prefix="p_", hot_rows=hot_rows)
-    successors = prev.where(F.col("has_prev")).select(
-        F.col("person_id").alias("s_person_id"),
-        F.col("p_move_in_date").alias("s_move_in_date"),
-        F.col("p_muni_code").alias("s_muni_code"),
-        F.col("p_street_code").alias("s_street_code"),
-        F.col("move_in_date").alias("next_move_in"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in MOVE_KEY]
-    joined = moves.join(successors, cond[0] & cond[1] & cond[2] & cond[3], "left")
-    return joined.select(
-        "person_id",
-        "move_in_date",
-        F.coalesce(F.col("next_move_in"), F.lit(open_end)).alias("move_out_date"),
-        "muni_code",
-        "street_code",
-        "recorded_at",
-    )
-
-
-def person_bucket(n_buckets: int) -> Column:
-    """Bucket of a person: a stable hash of the id modulo ``n_buckets``."""
-    return F.pmod(F.xxhash64("person_id"), F.lit(n_buckets)).cast("int")
-
-
-#: Files written per bucket; a bucket holding a hot person is still
-#: written by several tasks.
-FILES_PER_BUCKET = 4
-
-
-def _by_bucket(moves: DataFrame, n_buckets: int) -> DataFrame:
-    """Rows tagged with their bucket and shuffled so that each task writes
-    few buckets, each bucket spread over ``FILES_PER_BUCKET`` tasks."""
-    spread = F.pmod(F.xxhash64(*MOVE_KEY), F.lit(FILES_PER_BUCKET))
-    return moves.withColumn("bucket", person_bucket(n_buckets)).repartition("bucket", spread)
+    rows = moves.select(*MOVE_KEY, "recorded_at")
+    following = ordered_scan(rows, "person_id", order, ["move_in_date"], prefix="next_", hot_rows=hot_rows, descending=True)
+    return following.withColumn("move_out_date", F.coalesce("next_move_in_date", F.lit(open_end))).select(*MERGED_COLUMNS)
 
 
-# A history table is a folder of generations, ``gen=<n>/bucket=<k>/``. The
-# first generation holds every bucket; a merge writes only the buckets it
-# touches into a new generation, and a bucket is read from the latest
-# generation that has it. Nothing is ever overwritten or deleted, so a
-# reader never sees a half-written bucket and a failed merge leaves the
-# table as it was (its generation has no _SUCCESS marker).
+# A history table is a folder of generations, ``gen=<n>``. The first holds
+# everyone; a merge writes the people it changes, with all their moves, into a
+# new one, and a person is read from the latest generation that has them.
+# Nothing is ever overwritten or deleted, so a reader never sees half a merge,
+# and a failed one leaves the table as it was (no _SUCCESS marker).
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _generations(spark: SparkSession, table: str) -> dict[int, bool]:
+    """Number of each generation folder, and whether its write finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("gen=")]
+    return {int(f.getName()[4:]): fs.exists(path(f, "_SUCCESS")) for f in folders}
 
 
 def history_generations(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the complete generations of a history table."""
-    jvm, root, fs = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    gens = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("gen=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            gens.append(int(name[4:]))
-    return sorted(gens)
-
-
-def _gen_path(table: str, gen: int) -> str:
-    return f"{table}/gen={gen:06d}"
+    return sorted(n for n, complete in _generations(spark, table).items() if complete)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a history table (with ``bucket``): each bucket
-    from the latest generation that holds it. Listing the bucket folders is
-    metadata work bounded by buckets times generations."""
-    jvm, _, fs = _fs(spark, table)
-    latest: dict[str, int] = {}
-    for gen in history_generations(spark, table):
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_gen_path(table, gen))):
-            name = status.getPath().getName()
-            if name.startswith("bucket="):
-                latest[name] = gen
-    parts = []
-    for gen in sorted(set(latest.values())):
-        base = _gen_path(table, gen)
-        paths = [f"{base}/{b}" for b, g in sorted(latest.items()) if g == gen]
-        parts.append(spark.read.option("basePath", base).parquet(*paths))
-    if not parts:
+    """The current rows of a history table: each person from the latest
+    generation that holds them."""
+    generations = history_generations(spark, table)
+    if not generations:
         raise ValueError(f"no complete generation in {table}")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def write_history(moves: DataFrame, table: str, n_buckets: int) -> None:
+    schema = T.StructType([f for f in MOVE_HISTORY.fields if f.name in MERGED_COLUMNS])
+    read = lambda n: spark.read.schema(schema).parquet(f"{table}/gen={n:06d}").withColumn("gen", F.lit(n))
+    first, *later = [read(n) for n in generations]
+    if not later:
+        return first.select(*MERGED_COLUMNS)
+    changed = reduce(DataFrame.unionByName, later)
+    latest = changed.groupBy("person_id").agg(F.max("gen").alias("latest"))
+    kept = first.join(latest, "person_id", "left_anti").select(*MERGED_COLUMNS)
+    newest = changed.join(latest, "person_id").where(F.col("gen") == F.col("latest"))
+    return kept.unionByName(newest.select(*MERGED_COLUMNS))
+
+
+def _write_generation(spark: SparkSession, moves: DataFrame, table: str) -> int:
+    """Number the new generation past all others, finished or not."""
+    number = max(_generations(spark, table), default=-1) + 1
+    derived = derive_intervals(latest_per_move(moves)).hint("rebalance", "person_id")
+    derived.write.mode("errorifexists").parquet(f"{table}/gen={number:06d}")
+    return number
+
+
+def write_history(moves: DataFrame, table: str) -> int:
     """Write the first generation of a history table: one row per move
     identity (latest recording) with intervals derived from the next move."""
-    derived = derive_intervals(latest_per_move(moves))
-    _by_bucket(derived, n_buckets).write.mode("errorifexists").partitionBy("bucket").parquet(_gen_path(table, 0))
-
-
-def merge_history(spark: SparkSession, changes: DataFrame, table: str, n_buckets: int) -> int:
-    """Upsert ``changes`` into the history ``table`` in place of a rewrite.
-
-    Only the buckets holding changed persons are recomputed: their current
-    rows and the changes are reduced to the latest row per move, intervals
-    are re-derived, and the result becomes a new generation holding just
-    those buckets. Returns the new generation's number."""
-    gens = history_generations(spark, table)
-    new_gen = (gens[-1] + 1) if gens else 0
-    keyed = changes.withColumn("bucket", person_bucket(n_buckets))
-    touched = keyed.select("bucket").distinct()
-    stored = read_history(spark, table).join(touched, "bucket", "left_semi") if gens else None
-    both = keyed.select(*MOVE_KEY, "recorded_at")
-    if stored is not None:
-        both = stored.select(*MOVE_KEY, "recorded_at").unionByName(both)
-    derived = derive_intervals(latest_per_move(both))
-    _by_bucket(derived, n_buckets).write.mode("errorifexists").partitionBy("bucket").parquet(_gen_path(table, new_gen))
-    return new_gen
+    return _write_generation(moves.sparkSession, moves, table)
+
+
+def merge_history(spark: SparkSession, changes: DataFrame, table: str) -> int:
+    """Upsert ``changes`` into the history ``table`` in place of a rewrite:
+    only the people they name are derived again and written, as a new
+    generation whose number is returned."""
+    both = changes.select(*MOVE_KEY, "recorded_at")
+    if history_generations(spark, table):
+        people = changes.select("person_id").distinct()
+        both = read_history(spark, table).join(people, "person_id", "left_semi").select(*both.columns).unionByName(both)
+    return _write_generation(spark, both, table)
 
 
 # --------------------------------------------------------------------------
@@ -268,13 +223,14 @@ def receipt_ledger_rows(receipts: DataFrame, ledger: DataFrame, decisions: DataF
 
     * a FAILED row (with the error text) for each failed attempt beyond the
       FAILED rows the element already has, in attempt order;
-    * a DONE row for accepted elements that have no DONE row yet.
+    * a DONE row for accepted elements that have none yet, and for delivered
+      ones that got a FAILED row just now, since DONE is final.
 
     Elements the ledger does not know get no rows (there is no queue or
     reference to record them under)."""
     per_element = ledger.groupBy("element_id").agg(
         F.max(F.struct("seq", "updated_at", "queue_name", "reference", "data", "created_at")).alias("_cur"),
-        F.count_if(F.col("status") == FAILED).alias("_failed_rows"),
+        F.count_distinct(F.when(F.col("status") == FAILED, F.col("seq"))).alias("_failed_rows"),
         F.bool_or(F.col("status") == DONE).alias("_done"),
     )
     known = per_element.select(
@@ -301,6 +257,7 @@ def receipt_ledger_rows(receipts: DataFrame, ledger: DataFrame, decisions: DataF
     )
     added = new_failed.groupBy("element_id").agg(F.count(F.lit(1)).alias("_added"))
     accepted = decisions.where(F.col("decision") == "done").select("element_id")
-    to_done = accepted.join(known, "element_id").where(~F.col("_done")).join(added, "element_id", "left")
+    delivered = known.join(accepted.withColumn("_accepted", F.lit(True)), "element_id", "left").join(added, "element_id", "left")
+    to_done = delivered.where((F.col("_accepted") & ~F.col("_done")) | (F.col("_added").isNotNull() & (F.col("_done") | F.col("_accepted"))))
     done_rows = status_rows(to_done, DONE, F.col("max_seq") + F.coalesce(F.col("_added"), F.lit(0)) + 1, utc_timestamp(run_ts))
     return failed_rows.unionByName(done_rows)

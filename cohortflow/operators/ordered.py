@@ -11,20 +11,20 @@ every row of a person into one task, which breaks down when one key (the
 * cold keys (at most ``hot_rows`` rows) use one ``Window`` per key;
 * hot keys are first reduced to distinct rows with a copy count (a
   map-side combined aggregate, so a pile of exact repeats never reaches one
-  task), then range-partitioned on the full sort key so one key spans many
-  tasks, windowed per (key, range part), and stitched together: the first
-  row of each part takes its predecessor from the previous part's last row,
-  and running counts take the previous parts' totals as an offset. The
-  stitching table has one row per (hot key, part), which is bounded by
-  ``rows / hot_rows`` and by a few parts per task slot of the cluster, so
-  it is broadcast safely.
-
-Finding the hot keys costs one aggregate over the key column.
+  task), then windowed per key and value of the first order column (the day
+  of a move), so one key spans as many tasks as it has days. The parts are
+  stitched together: the first row of each takes its predecessor from the
+  previous part's last row, and running counts take the previous parts'
+  totals as an offset. A part is named by a value of the row itself, so every
+  branch of the plan agrees on it; the stitching table has one row per key
+  and day.
+
+Both ways give the same result; finding the hot keys costs one aggregate over
+the key column.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,9 +36,6 @@ from cohortflow.operators.sizing import expand_copies
 #: Rows of one key above which the key is split over several tasks.
 HOT_ROWS = 1_000_000
 
-#: Upper bound on range parts for hot keys, per task slot of the cluster.
-PARTS_PER_SLOT = 8
-
 ChangeFn = Callable[[dict[str, Column], dict[str, Column]], Column]
 
 
@@ -62,6 +59,7 @@ def ordered_scan(
     change: ChangeFn | None = None,
     run_col: str = "run_no",
     hot_rows: int = HOT_ROWS,
+    descending: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``lag_cols``: the value on the row
     just before, in ``key`` then ``order`` (ascending, NULLs first) order,
@@ -74,6 +72,9 @@ def ordered_scan(
     returning a boolean Column that is false for two equal rows), ``run_col``
     numbers the runs of rows: a key's first row starts run 1 and every row for
     which ``change`` is true starts the next run.
+
+    With ``descending`` the order is read from its end, so "just before" means
+    the next row.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
@@ -81,23 +82,17 @@ def ordered_scan(
     sort_cols = list(order) + rest
 
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-    stats = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
-    if not stats or not stats["keys"]:
-        return _cold(df, keys, sort_cols, lag_cols, prefix, change, run_col)
-
-    hot_keys = F.broadcast(counts.select(*keys))
-    cold = _cold(df.join(hot_keys, keys, "left_anti"), keys, sort_cols, lag_cols, prefix, change, run_col)
-    # About hot_rows rows per range part, but never more parts than a few
-    # waves of the cluster's task slots: past that, larger parts (sorted and
-    # spilled per task) beat scheduling hundreds of thousands of tasks.
-    max_parts = PARTS_PER_SLOT * df.sparkSession.sparkContext.defaultParallelism
-    parts = max(2, min(math.ceil(stats["rows"] / hot_rows), max_parts))
-    hot = _hot(df.join(hot_keys, keys, "left_semi"), keys, sort_cols, lag_cols, prefix, change, run_col, parts)
+    if counts.isEmpty():
+        return _cold(df, keys, sort_cols, lag_cols, prefix, change, run_col, descending)
+
+    hot_keys = F.broadcast(counts.select(*keys))  # at most rows / hot_rows keys
+    cold = _cold(df.join(hot_keys, keys, "left_anti"), keys, sort_cols, lag_cols, prefix, change, run_col, descending)
+    hot = _hot(df.join(hot_keys, keys, "left_semi"), keys, sort_cols, lag_cols, prefix, change, run_col, descending)
     return cold.unionByName(hot)
 
 
-def _sort(sort_cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in sort_cols]
+def _sort(sort_cols: Sequence[str], descending: bool) -> list[Column]:
+    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in sort_cols]
 
 
 def _flag(change: ChangeFn, lag_cols: Sequence[str], cur: dict[str, Column], prev: Column) -> Column:
@@ -113,8 +108,8 @@ def _finish(df: DataFrame, prev: Column, lag_cols: Sequence[str], prefix: str) -
     return out
 
 
-def _cold(df, keys, sort_cols, lag_cols, prefix, change, run_col) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*_sort(sort_cols))
+def _cold(df, keys, sort_cols, lag_cols, prefix, change, run_col, descending) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*_sort(sort_cols, descending))
     out = df.withColumn("_prev", F.lag(F.struct(*lag_cols)).over(w))
     if change is not None:
         cur = {c: F.col(c) for c in lag_cols}
@@ -125,11 +120,11 @@ def _cold(df, keys, sort_cols, lag_cols, prefix, change, run_col) -> DataFrame:
     return _finish(out, F.col("_prev"), lag_cols, prefix).drop("_prev")
 
 
-def _hot(df, keys, sort_cols, lag_cols, prefix, change, run_col, parts) -> DataFrame:
+def _hot(df, keys, sort_cols, lag_cols, prefix, change, run_col, descending) -> DataFrame:
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    ranged = distinct.repartitionByRange(parts, *_sort(keys + list(sort_cols))).withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy(*keys, "_part").orderBy(*_sort(sort_cols))
+    ranged = distinct.withColumn("_part", F.struct(sort_cols[0]))  # as a struct, a NULL equals a NULL
+    w = Window.partitionBy(*keys, "_part").orderBy(*_sort(sort_cols, descending))
     values = F.struct(*lag_cols)
     ranged = ranged.withColumn("_lprev", F.lag(values).over(w))
     cur = {c: F.col(c) for c in lag_cols}
@@ -138,11 +133,12 @@ def _hot(df, keys, sort_cols, lag_cols, prefix, change, run_col, parts) -> DataF
         ranged = ranged.withColumn("_lcum", F.sum("_lflag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     ordered_row = F.struct(*[F.col(c) for c in sort_cols], values.alias("_lagged"))
-    aggs = [F.max(ordered_row).alias("_last"), F.min(ordered_row).alias("_first")]
+    low, high = F.min(ordered_row), F.max(ordered_row)
+    aggs = [(low if descending else high).alias("_last"), (high if descending else low).alias("_first")]
     if change is not None:
         aggs.append(F.sum("_lflag").alias("_flags"))
     edges = ranged.groupBy(*keys, "_part").agg(*aggs)
-    wp = Window.partitionBy(*keys).orderBy("_part")
+    wp = Window.partitionBy(*keys).orderBy(F.desc("_part") if descending else F.asc("_part"))
     edges = edges.withColumn("_carry", F.lag(F.col("_last")["_lagged"]).over(wp))
     keep = [*keys, "_part", "_carry"]
     if change is not None:
@@ -153,7 +149,7 @@ def _hot(df, keys, sort_cols, lag_cols, prefix, change, run_col, parts) -> DataF
             F.coalesce(F.sum(F.col("_flags") + F.col("_corr")).over(wp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
         keep += ["_corr", "_offset"]
-    stitched = ranged.join(F.broadcast(edges.select(*keep)), [*keys, "_part"], "left")
+    stitched = ranged.join(edges.select(*keep), [*keys, "_part"], "left")
     stitched = stitched.withColumn("_prev1", F.coalesce(F.col("_lprev"), F.col("_carry")))
     if change is not None:
         stitched = stitched.withColumn(run_col, F.col("_lcum") + F.col("_corr") + F.col("_offset"))

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Ten ASCII digits, nothing else.
-PERSON_ID_PATTERN = r"^[0-9]{10}$"
+PERSON_ID_PATTERN = r"^[0-9]{10}\z"
 #: Four ASCII digits, nothing else.
-CODE_PATTERN = r"^[0-9]{4}$"
+CODE_PATTERN = r"^[0-9]{4}\z"
 
 
 def _matches(c: str, pattern: str) -> Column:

@@ -64,7 +64,7 @@ def cohort_backfill(spark: SparkSession, tables_dir: str, p: CampaignParams = DE
     """Due receivers for every day of a period, written partitioned by as_of
     and read back."""
     out = out_dir or f"{new_run_dir(spark, 'cohort_backfill')}/receivers"
-    backfill_rows(spark, tables_dir, p, period).repartition("as_of").write.mode("errorifexists").partitionBy("as_of").parquet(out)
+    backfill_rows(spark, tables_dir, p, period).hint("rebalance", "as_of").write.mode("errorifexists").partitionBy("as_of").parquet(out)
     return spark.read.schema(schemas.DAILY_RECEIVERS).parquet(out).select("as_of", "person_id", "given_name", "arrival_date")
 
 

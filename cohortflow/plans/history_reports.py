@@ -140,23 +140,13 @@ def move_history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_move_history(spark, tables_dir).dropDuplicates()
 
 
-def approx_distinct_movers(spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct people moving into each municipality per year.
-
-    Every group gets a HyperLogLog++ estimate (relative standard deviation
-    ``rsd``, a few KB per group). Sketch error is absolute at tiny counts,
-    where one collision is already many percent, so groups estimated under
-    ``exact_below`` are counted exactly: their (year, code, person) triples
-    are de-duplicated and counted, which bounds that shuffle by the number
-    of small groups times ``exact_below``."""
+def approx_distinct_movers(spark: SparkSession, tables_dir: str, log_entries: int = 16) -> DataFrame:
+    """Approximate distinct people moving into each municipality per year: a
+    theta sketch per group, exact up to 2 ** ``log_entries`` people and within
+    about 0.4 percent beyond."""
     history = scan_move_history(spark, tables_dir).where(F.col("muni_code").isNotNull())
-    keyed = history.select(F.year("move_in_date").alias("year"), "muni_code", "person_id")
-    est = keyed.groupBy("year", "muni_code").agg(F.approx_count_distinct("person_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("year", "muni_code")
-    exact = keyed.join(small, ["year", "muni_code"], "left_semi").distinct().groupBy("year", "muni_code").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, ["year", "muni_code"], "left").select(
-        "year", "muni_code", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_persons")
-    )
+    sketch = F.theta_sketch_agg("person_id", F.lit(log_entries))
+    return history.groupBy(F.year("move_in_date").alias("year"), "muni_code").agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_persons"))
 
 
 def approx_recording_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

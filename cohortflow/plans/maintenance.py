@@ -51,17 +51,17 @@ def move_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def move_history_merge(
-    spark: SparkSession, tables_dir: str, split: dt.datetime = dt.datetime(2024, 3, 1), n_buckets: int = 32
+    spark: SparkSession, tables_dir: str, split: dt.datetime = dt.datetime(2024, 3, 1)
 ) -> DataFrame:
     """Write the moves recorded before ``split`` as a history table, merge
-    the later ones into it bucket by bucket, and return the merged table."""
+    the later ones into it person by person, and return the merged table."""
     root = new_run_dir(spark, "move_history_merge")
     history = scan_move_history(spark, tables_dir)
     base = history.where(F.col("recorded_at") < utc_timestamp(split))
     changes = history.where(F.col("recorded_at") >= utc_timestamp(split))
     table = f"{root}/history"
-    mt.write_history(base, table, n_buckets)
-    mt.merge_history(spark, changes, table, n_buckets)
+    mt.write_history(base, table)
+    mt.merge_history(spark, changes, table)
     return mt.read_history(spark, table).select(*mt.MERGED_COLUMNS)
 
 

@@ -9,7 +9,6 @@ folder is not visible to the executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,10 +51,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run of ``name``."""
-    path = f"{work_root(spark)}/cohortflow/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/cohortflow/{name}/{uuid.uuid4().hex}"
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -181,9 +181,9 @@ def test_history_merge_generations_equal_one_pass(spark, data_root):
     history = scan_move_history(spark, f"{data_root}/sf0.01")
     table = tempfile.mkdtemp(prefix="cohortflow-history-") + "/history"
     cuts = [dt.datetime(2010, 1, 1), dt.datetime(2020, 1, 1), dt.datetime(2024, 3, 1)]
-    mt.write_history(history.where(F.col("recorded_at") < F.lit(cuts[0])), table, 8)
+    mt.write_history(history.where(F.col("recorded_at") < F.lit(cuts[0])), table)
     for lo, hi in zip(cuts, cuts[1:] + [dt.datetime(2100, 1, 1)]):
-        mt.merge_history(spark, history.where((F.col("recorded_at") >= F.lit(lo)) & (F.col("recorded_at") < F.lit(hi))), table, 8)
+        mt.merge_history(spark, history.where((F.col("recorded_at") >= F.lit(lo)) & (F.col("recorded_at") < F.lit(hi))), table)
     assert mt.history_generations(spark, table) == [0, 1, 2, 3]
     merged = mt.read_history(spark, table).select(*mt.MERGED_COLUMNS)
     one_pass = mt.derive_intervals(mt.latest_per_move(history), hot_rows=100)
@@ -208,7 +208,7 @@ def test_classification_same_for_counted_and_listed_rows(spark, data_root):
     assert a.count() == listed.count() == weighted.agg(F.sum("n")).first()[0]
 
 
-def test_capped_range_parts_keep_lag_and_runs(spark):
+def test_split_keys_keep_lag_and_runs(spark):
     df = spark.createDataFrame([("k", i, "a" if (i // 7) % 2 == 0 else "b") for i in range(300)], "k string, o int, v string")
 
     def scan(hot_rows):
@@ -216,3 +216,61 @@ def test_capped_range_parts_keep_lag_and_runs(spark):
         return sorted((r["o"], r["prev_v"], r["run"]) for r in out.collect())
 
     assert scan(1) == scan(10**9)
+
+
+def test_large_key_split_equals_plain_window(spark):
+    """One key with 400,000 rows: predecessor and run number of every row."""
+    rows = spark.range(400_000).selectExpr("'k' k", "cast(id * 7919 % 400000 div 50 as int) o", "cast(id * 7919 % 400000 % 50 as int) t", "cast(id * 31 % 5 as int) v")
+
+    def scan(hot_rows, descending):
+        return ordered_scan(rows, "k", ["o", "t"], ["v"], change=lambda c, p: c["v"] != p["v"], run_col="run", hot_rows=hot_rows, descending=descending)
+
+    for descending in (False, True):
+        split, plain = scan(100_000, descending), scan(10**9, descending).withColumn("run", F.col("run").cast("long"))
+        assert split.count() == 400_000
+        assert split.select(*plain.columns).exceptAll(plain).isEmpty()
+
+
+def test_merge_writes_only_changed_people_and_survives_a_failed_one(spark, tmp_path):
+    from cohortflow.operators import maintenance as mt
+
+    columns = "person_id string, move_in_date date, muni_code string, street_code string, recorded_at timestamp"
+    at = dt.datetime(2024, 1, 1)
+    base = spark.createDataFrame([(p, D(2020, 1, d), "0751", "0001", at) for p in ("1", "2", "3") for d in (1, 5)], columns)
+    table = str(tmp_path / "history")
+    mt.write_history(base, table)
+    (tmp_path / "history" / "gen=000001").mkdir()  # a merge that stopped halfway
+    changes = spark.createDataFrame([("2", D(2020, 1, 3), "0101", None, at)], columns)
+    assert mt.merge_history(spark, changes, table) == 2
+    written = spark.read.parquet(f"{table}/gen=000002")
+    assert {r.person_id for r in written.collect()} == {"2"}
+    merged = sorted((r.person_id, r.move_in_date.day, r.move_out_date) for r in mt.read_history(spark, table).collect())
+    end = D(9999, 12, 31)
+    assert merged == [("1", 1, D(2020, 1, 5)), ("1", 5, end), ("2", 1, D(2020, 1, 3)), ("2", 3, D(2020, 1, 5)), ("2", 5, end), ("3", 1, D(2020, 1, 5)), ("3", 5, end)]
+
+
+def test_delivered_element_ends_on_a_done_row(spark):
+    """Receipts and ledger rows made up for the test: element a was DONE
+    before its failed attempts were recorded, b timed out and was accepted."""
+    from cohortflow.operators import maintenance as mt
+    from cohortflow.operators.receipts import retry_decisions
+    from cohortflow.schemas import LEDGER, SEND_RECEIPTS
+
+    at = dt.datetime(2024, 3, 1)
+    ledger = spark.createDataFrame(
+        [("a", "welcome", "r", "IN_PROGRESS", None, None, at, at, 1), ("a", "welcome", "r", "DONE", None, None, at, at, 2), ("a", "welcome", "r", "DONE", None, None, at, at, 2), ("b", "welcome", "s", "IN_PROGRESS", None, None, at, at, 1)], LEDGER
+    )
+    receipts = spark.createDataFrame(
+        [(1, "a", "m", 1, "TIMEOUT", "technical", "late", at), (2, "b", "n", 1, "TIMEOUT", "technical", "late", at), (3, "b", "n", 2, "ACCEPTED", None, None, at)], SEND_RECEIPTS
+    )
+    rows = mt.receipt_ledger_rows(receipts, ledger, retry_decisions(receipts, 3), at).collect()
+    assert sorted((r.element_id, r.seq, r.status) for r in rows) == [("a", 3, "FAILED"), ("a", 4, "DONE"), ("b", 2, "FAILED"), ("b", 3, "DONE")]
+
+
+def test_ids_with_a_line_break_are_quarantined(spark):
+    from cohortflow.operators.quality import move_history_rules, residents_rules, tag_rejects
+
+    people = spark.createDataFrame([("0123456789\n", 0, 30), ("0123456789", 0, 30)], "person_id string, is_missing int, age int")
+    assert {r.person_id: r.reason for r in tag_rejects(people, residents_rules()).collect()} == {"0123456789\n": "bad_person_id", "0123456789": None}
+    moves = spark.createDataFrame([("0123456789", D(2020, 1, 1), D(2020, 1, 2), "0751\n", None)], "person_id string, move_in_date date, move_out_date date, muni_code string, street_code string")
+    assert tag_rejects(moves, move_history_rules()).first().reason == "bad_muni_code"
