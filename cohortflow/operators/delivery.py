@@ -42,7 +42,7 @@ from cohortflow.operators.registrations import answers_on
 from cohortflow.operators.sizing import expand_copies, only_keys
 from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
 from cohortflow.schemas import AUDIT_EVENTS, LEDGER, OUTBOX
-from cohortflow.session import empty_table, is_complete, path_exists
+from cohortflow.session import child_folders, empty_table, is_complete, path_exists
 
 #: Audit event text written for every letter sent.
 SENT_EVENT = "Sent letter"
@@ -333,6 +333,16 @@ def deliver(
     _write_step(events, f"{stores.audit_dir}/run_id={run_id}")
 
 
+def complete_audits(spark: SparkSession, stores: Stores, p: CampaignParams) -> None:
+    """Write the audit events of earlier runs that were stopped after their
+    DONE rows, which later runs would take for finished."""
+    for run in child_folders(spark, stores.ledger_dir, "run_id="):
+        done, audit = f"{stores.ledger_dir}/{run}/step=done", f"{stores.audit_dir}/{run}"
+        if is_complete(spark, done) and not is_complete(spark, audit):
+            sent = spark.read.schema(LEDGER).parquet(done).where(F.col("status") == DONE)
+            _write_step(sent.select(F.lit(p.process_name).alias("process_name"), F.lit(SENT_EVENT).alias("event"), F.col("updated_at").alias("run_ts")), audit)
+
+
 # --------------------------------------------------------------------------
 # One run
 
@@ -374,6 +384,7 @@ def run_campaign(
 
 
 def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport) -> RunResult:
+    complete_audits(spark, stores, p)
     run_dir = stores.run_dir(run_id)
     cols = ["person_id", "given_name", "arrival_date"] + (["n"] if "n" in receivers.columns else [])
     stored = _materialise(spark, receivers.select(*cols), f"{run_dir}/receivers")

@@ -8,7 +8,7 @@ generation, snapshots go to new folders.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -152,9 +152,6 @@ def element_ages(ledger: DataFrame, as_of: dt.date) -> DataFrame:
 # --------------------------------------------------------------------------
 # Queue draining
 
-Handler = Callable[[DataFrame], DataFrame]
-
-
 def waiting_elements(ledger: DataFrame, queue_name: str, max_tasks: int) -> DataFrame:
     """Up to ``max_tasks`` elements of the queue whose current status is
     NEW, oldest first (created_at, then element_id). The top-k is a
@@ -182,36 +179,11 @@ def status_rows(df: DataFrame, status: Column | str, seq: Column, updated_at: Co
     ).select(*LEDGER_COLUMNS)
 
 
-def drain_results(taken: DataFrame, handler: Handler, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Ledger rows for a drained batch: IN_PROGRESS claims, then DONE or
-    FAILED (with the error text) by ``handler``'s (element_id, ok, error)."""
-    claims = status_rows(taken, IN_PROGRESS, F.col("claim_seq"), utc_timestamp(run_ts))
-    results = taken.join(handler(taken.select("element_id", "reference")), "element_id", "left")
-    ok = F.coalesce(F.col("ok"), F.lit(False))
-    finals = status_rows(
-        results,
-        F.when(ok, F.lit(DONE)).otherwise(F.lit(FAILED)),
-        F.col("claim_seq") + 1,
-        utc_timestamp(run_ts),
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"), F.lit("no result from handler"))),
-    )
-    return claims, finals
-
-
-def receipt_handler(receipts: DataFrame) -> Handler:
-    """A handler that judges each element by its delivery receipts: done
-    when one was accepted, else failed with the latest error text."""
-
-    def handle(elements: DataFrame) -> DataFrame:
-        per = unique_receipts(receipts).groupBy("element_id").agg(
-            F.bool_or(F.col("outcome") == "ACCEPTED").alias("ok"),
-            F.max_by("error_text", F.struct("attempt", "received_at", "receipt_id")).alias("error"),
-        )
-        return elements.join(per, "element_id", "left").select(
-            "element_id", F.coalesce("ok", F.lit(False)).alias("ok"), F.coalesce("error", F.lit("no delivery receipt")).alias("error")
-        )
-
-    return handle
+def refused_rows(refused: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Ledger rows for taken elements that cannot be sent: an IN_PROGRESS
+    claim, then FAILED with the ``outcome`` that says why."""
+    claims = status_rows(refused, IN_PROGRESS, F.col("claim_seq"), utc_timestamp(run_ts))
+    return claims.unionByName(status_rows(refused, FAILED, F.col("claim_seq") + 1, utc_timestamp(run_ts), F.col("outcome")))
 
 
 # --------------------------------------------------------------------------

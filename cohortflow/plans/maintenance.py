@@ -14,12 +14,22 @@ from cohortflow import schemas
 from cohortflow.functions.scalars import utc_timestamp
 from cohortflow.operators import maintenance as mt
 from cohortflow.operators.delivery import open_stores, read_ledger
-from cohortflow.operators.ledger import LEDGER_COLUMNS
+from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
 from cohortflow.operators.quality import move_history_rules, residents_rules
 from cohortflow.operators.receipts import retry_decisions
+from cohortflow.operators.resend import judge_elements, send_elements
 from cohortflow.operators.residents import RESIDENT_COLUMNS, current_residents
-from cohortflow.session import new_run_dir
-from cohortflow.sources.tables import scan_ledger, scan_move_history, scan_receipts, scan_residents, table_path
+from cohortflow.params import CampaignParams
+from cohortflow.session import new_run_dir, stored
+from cohortflow.sources.tables import (
+    scan_ledger,
+    scan_move_history,
+    scan_receipts,
+    scan_registrations,
+    scan_residents,
+    scan_templates,
+    table_path,
+)
 
 HISTORY_COLUMNS = [f.name for f in schemas.MOVE_HISTORY.fields]
 
@@ -82,24 +92,47 @@ def queue_drain_run(
     max_tasks: int = 500,
     run_ts: dt.datetime = dt.datetime(2024, 4, 1, 8, 0, 0),
 ) -> DataFrame:
-    """Take up to ``max_tasks`` waiting elements, claim them, and record
-    DONE or FAILED by their delivery receipts. Returns the taken elements."""
+    """Take up to ``max_tasks`` waiting elements and send their letters, with
+    the send-once and registration rules applied: each ends on DONE, or on
+    FAILED with the reason. Returns the taken elements."""
+    p = CampaignParams(queue_name=queue_name)
     stores = open_stores(spark, new_run_dir(spark, "queue_drain_run"), table_path(tables_dir, "ledger"))
-    taken_path = f"{stores.root}/runs/drain/taken"
-    mt.waiting_elements(read_ledger(spark, stores), queue_name, max_tasks).write.mode("errorifexists").parquet(taken_path)
-    taken = spark.read.parquet(taken_path)
-    claims, finals = mt.drain_results(taken, mt.receipt_handler(scan_receipts(spark, tables_dir)), run_ts)
-    claims.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=drain/step=claim")
-    finals.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=drain/step=result")
+    ledger = read_ledger(spark, stores)
+    taken = stored(spark, mt.waiting_elements(ledger, queue_name, max_tasks), "queue_drain_run")
+    judged = stored(spark, _judged(spark, tables_dir, taken, ledger, p), "queue_drain_run")
+    mt.refused_rows(judged.where("outcome <> 'send'"), run_ts).write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=drain/step=refused")
+    send_elements(spark, judged, scan_templates(spark, tables_dir), stores, "drain", p, run_ts)
     return taken.select("element_id", "reference", "created_at", F.col("claim_seq").cast("long").alias("claim_seq"))
 
 
+def _judged(spark: SparkSession, tables_dir: str, elements: DataFrame, ledger: DataFrame, p: CampaignParams) -> DataFrame:
+    return judge_elements(
+        elements, ledger, scan_receipts(spark, tables_dir), scan_residents(spark, tables_dir), scan_registrations(spark, tables_dir), p
+    )
+
+
+def delivery_retry_run(spark: SparkSession, tables_dir: str, p: CampaignParams = CampaignParams(), max_attempts: int = 3) -> DataFrame:
+    """Send again the letters whose delivery failed for a passing reason.
+    Returns each such element with the number of its next attempt, the person
+    behind it and what became of it."""
+    stores = open_stores(spark, new_run_dir(spark, "delivery_retry_run"), table_path(tables_dir, "ledger"))
+    ledger = read_ledger(spark, stores)
+    again = retry_decisions(scan_receipts(spark, tables_dir), max_attempts).where("decision = 'retry'")
+    current = current_rows(ledger.where(F.col("queue_name") == p.queue_name), ["element_id"])
+    elements = current.join(again, "element_id").select(
+        "element_id", "reference", "created_at", "data", "queue_name", (F.col("seq") + 1).alias("claim_seq"), (F.col("attempts") + 1).cast("int").alias("attempt")
+    )
+    judged = stored(spark, _judged(spark, tables_dir, elements, ledger, p), "delivery_retry_run")
+    send_elements(spark, judged, scan_templates(spark, tables_dir), stores, "retry", p, p.run_ts)
+    return judged.select("element_id", "reference", "attempt", "person_id", "outcome")
+
+
 def failed_delivery_retry(
     spark: SparkSession, tables_dir: str, max_attempts: int = 3, run_ts: dt.datetime = dt.datetime(2024, 4, 1, 8, 0, 0)
 ) -> DataFrame:
     """Decide per element from its receipts, record missing FAILED and DONE
-    rows in the ledger, and store the elements to retry. Returns the
-    decisions."""
+    rows in the ledger, and store the elements to retry, which
+    ``delivery_retry_run`` sends again. Returns the decisions."""
     stores = open_stores(spark, new_run_dir(spark, "failed_delivery_retry"), table_path(tables_dir, "ledger"))
     receipts = scan_receipts(spark, tables_dir)
     decisions_path = f"{stores.root}/runs/retry/decisions"

@@ -220,3 +220,65 @@ def test_stream_reads_a_table_stored_as_part_files(spark, data_root):
     spark.read.parquet(f"{data_root}/sf0.01/send_receipts.parquet").repartition(3).write.parquet(f"{folder}/send_receipts.parquet")
     got = jobs.receipt_stream_dedup(spark, stream_table(spark, folder, "send_receipts"), tempfile.mkdtemp(prefix="cohortflow-stream-"))
     assert got.count() == spark.read.parquet(f"{data_root}/sf0.01/send_receipts.parquet").select("receipt_id").distinct().count()
+
+
+def test_rerun_writes_the_audit_events_of_a_run_stopped_before_them(spark, data_root):
+    from cohortflow.operators.delivery import read_audit, run_campaign
+    from cohortflow.plans import campaign
+    from cohortflow.sources.tables import scan_registrations, scan_templates
+
+    tables, p = f"{data_root}/sf0.01", campaign.DEFAULT
+    stores = campaign.campaign_stores(spark, tables, "audit_test")
+    given = campaign.receivers_for(spark, tables, p), scan_registrations(spark, tables), scan_templates(spark, tables), stores, p
+    sent = run_campaign(spark, *given, stop_before="audit").send_set.count()
+    assert sent and read_audit(spark, stores).count() == 0
+    run_campaign(spark, *given)
+    run_campaign(spark, *given)
+    assert read_audit(spark, stores).count() == sent
+
+
+def test_resend_rules(spark):
+    """People, answers and ledger rows made up for the test."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cohortflow.functions.scalars import hash_reference
+    from cohortflow.operators.resend import judge_elements
+    from cohortflow.params import CampaignParams
+    from cohortflow.schemas import LEDGER, REGISTRATIONS, SEND_RECEIPTS
+
+    at = dt.datetime(2024, 3, 1)
+    names = ["sent", "unknown", "off", "open", "twice", "accepted"]
+    people = spark.createDataFrame([(n, n, 0, None) for n in names if n != "unknown"], "person_id string, given_name string, is_missing int, death_date date")
+    keys = {r.n: r.r for r in spark.createDataFrame([(n,) for n in names], "n string").select("n", hash_reference("n", "n").alias("r")).collect()}
+    elements = spark.createDataFrame([(f"{n}-{k}", keys[n], at + dt.timedelta(days=k)) for n in names for k in ((0, 1) if n == "twice" else (0,))], "element_id string, reference string, created_at timestamp")
+    ledger = spark.createDataFrame([("old", "welcome", keys["sent"], "DONE", None, None, at, at, 1), ("got", "welcome", keys["accepted"], "FAILED", None, None, at, at, 1)], LEDGER)
+    receipts = spark.createDataFrame([(1, "got", "m", 1, "ACCEPTED", None, None, at)], SEND_RECEIPTS)
+    answers = spark.createDataFrame([("off", "digitalpost", False, at), ("twice", "digitalpost", True, at), ("sent", "digitalpost", True, at)], REGISTRATIONS)
+    judged = judge_elements(elements, ledger, receipts, people, answers, CampaignParams())
+    assert {r.element_id: r.outcome for r in judged.collect()} == {
+        "sent-0": "already_sent", "unknown-0": "no_recipient", "off-0": "not_registered", "open-0": "deferred",
+        "twice-0": "send", "twice-1": "already_sent", "accepted-0": "already_sent",
+    }
+
+
+def test_drained_and_retried_elements_end_on_done_or_a_reason(spark, data_root):
+    from cohortflow.operators.ledger import current_rows
+    from cohortflow.plans import maintenance
+    from cohortflow.schemas import LEDGER
+    from cohortflow.session import child_folders, work_root
+
+    tables = f"{data_root}/sf0.01"
+    for query, column in ((maintenance.queue_drain_run, "claim_seq"), (maintenance.delivery_retry_run, "attempt")):
+        name = query.__name__
+        root = f"{work_root(spark)}/cohortflow/{name}"
+        before = set(child_folders(spark, root, ""))
+        taken = {r.element_id: r for r in query(spark, tables).collect()}
+        assert taken and all(r[column] > 1 for r in taken.values())
+        new = [f for f in child_folders(spark, root, "") if f not in before and child_folders(spark, f"{root}/{f}", "ledger")]
+        written = spark.read.schema(LEDGER).parquet(f"{root}/{new[0]}/ledger")
+        last = {r.element_id: (r.status, r.message) for r in current_rows(written, ["element_id"]).collect()}
+        assert all(status == "DONE" or (status == "FAILED" and message) for status, message in last.values())
+        sends = {e for e, r in taken.items() if "outcome" not in r or r.outcome == "send"}
+        assert set(last) == sends
