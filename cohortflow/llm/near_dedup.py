@@ -6,8 +6,10 @@
 2. Chosen paths: in each of ``trees`` independent trees, documents are dealt
    to nodes by the value of one or two chosen minwise hashes; which ones is
    decided by the node's path, so similar documents tend to stay together.
-   A node of more than ``node_limit`` documents is branched again, the others
-   are compared exhaustively on their minwise hashes. Pairs that look alike
+   Nodes of up to ``node_limit`` documents are compared exhaustively on their
+   minwise hashes. In larger ones all are compared with one of them first:
+   whatever resembles a close copy of it also resembles it, so close copies
+   are settled by their link to it, and only the others are branched again. Pairs that look alike
    at all (well below the threshold) put documents into one candidate group.
 3. Each document in a candidate group sends its full set there once, and the
    exact similarity decides about every pair not yet connected. A group with
@@ -42,6 +44,9 @@ HASHES = 64
 #: Documents whose minwise hashes agree less than this are no candidates;
 #: for a similarity of 0.75 that is over four standard deviations away.
 LOOKS_ALIKE = 0.5
+#: Close copies: by the triangle inequality of the Jaccard distance, what is
+#: 0.75 similar to one of two documents this close is 0.65 similar to the other.
+CLOSE_COPY = 0.9
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +153,15 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(doc[linked]), pa.array(doc[label[linked]])], ["a", "b"])
 
 
+def _against_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with the share of minwise hashes it has in common with
+    its node's pivot."""
+    for batch in batches:
+        own, pivot = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("least", "pivot_least"))
+        columns = [batch.column(c) for c in ("node", "doc", "least", "pivot")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array((own == pivot).mean(1))], ["node", "doc", "least", "pivot", "alike"])
+
+
 def candidate_links(distinct: DataFrame, trees: int, node_limit: int) -> DataFrame:
     """Links (a, b) between documents of ``distinct`` (doc, least) that look
     alike and met in a node of a tree."""
@@ -163,7 +177,12 @@ def candidate_links(distinct: DataFrame, trees: int, node_limit: int) -> DataFra
         large = nodes.where(F.col("n") > node_limit)
         if large.isEmpty():
             return found.distinct()
-        level = _branch(large.select("node", "doc", "least"), None)
+        pivots = large.groupBy("node").agg(F.min(F.struct("doc", "least")).alias("p"))
+        pivots = pivots.select("node", F.col("p.doc").alias("pivot"), F.col("p.least").alias("pivot_least"))
+        compared = large.join(pivots, "node").mapInArrow(_against_pivot, "node bigint, doc bigint, least binary, pivot bigint, alike double")
+        compared = stored(spark, compared, "tree_pivots")
+        found = found.union(compared.where((F.col("alike") >= LOOKS_ALIKE) & (F.col("doc") != F.col("pivot"))).select("doc", "pivot"))
+        level = _branch(compared.where(F.col("alike") < CLOSE_COPY).select("node", "doc", "least"), None)
 
 
 def _confirmed(threshold: int):

@@ -13,8 +13,8 @@ windows share an anchor.
 2. Only where a copied passage begins, ends or was edited does neither
    settle it. The windows there are hashed one by one and ask for themselves.
 
-What is returned are runs of repeated windows per document, exact up to
-64-bit hashes of stretches that already share an anchor.
+What is returned are runs of repeated windows per document. Stretches are the
+same if 80 bits of hashes agree, windows if 64 do.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from cohortflow.session import stored
 
 _NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PLACE_BITS = np.uint64(31)
-_ANCHOR = np.dtype([("name", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("start", "<i4")])
+_ANCHOR = np.dtype([("name", "<u4"), ("stretch", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 _WINDOW = np.dtype([("stretch", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 _PLACE = np.dtype([("entry", "<u4"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 _ANSWER = np.dtype([("doc", "<i8"), ("start", "<i4"), ("open", "?")])
@@ -92,30 +92,36 @@ def _anchored(units: Units, windows: Windows) -> tuple[np.ndarray, ...]:
     return row[begin], start[begin], np.diff(np.append(begin, len(start))), anchor[begin]
 
 
+def _groups(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal stretches together, earliest first, and
+    where a new one begins. Stretches of other names are never equal."""
+    fields = [entries[f] for f in ("start", "doc", "stretch", "name") if f in entries.dtype.names]
+    order = np.lexsort(fields)
+    new = np.ones(len(order), bool)
+    new[1:] = False
+    for values in fields[2:]:
+        new[1:] |= values[order][1:] != values[order][:-1]
+    return order, new
+
+
 def _earliest(entries: np.ndarray) -> np.ndarray:
     """Per entry, the first document and start that has its stretch, and
     whether its name also comes with another stretch."""
-    order = np.lexsort((entries["start"], entries["doc"], entries["stretch"]))
-    stretch = entries["stretch"][order]
-    new = np.concatenate([[True], stretch[1:] != stretch[:-1]])
+    order, new = _groups(entries)
     group = np.cumsum(new) - 1
     answers = np.zeros(len(entries), _ANSWER)
     for field in ("doc", "start"):
         answers[field][order] = entries[field][order][new][group]
     if "name" in entries.dtype.names:
-        _, at, back = np.unique(entries["name"], return_index=True, return_inverse=True)
-        answers["open"] = (entries["stretch"] != entries["stretch"][at][back])
-        several = np.zeros(len(at), bool)
-        several[back[answers["open"]]] = True
-        answers["open"] = several[back]
+        name = entries["name"][order]
+        named = np.cumsum(np.concatenate([[True], name[1:] != name[:-1]])) - 1
+        answers["open"][order] = (np.bincount(named, new) > 1)[named]
     return answers
 
 
 def _distinct(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One entry per stretch, the earliest, and for each entry its index."""
-    order = np.lexsort((entries["start"], entries["doc"], entries["stretch"]))
-    stretch = entries["stretch"][order]
-    new = np.concatenate([[True], stretch[1:] != stretch[:-1]]) if len(order) else np.zeros(0, bool)
+    order, new = _groups(entries)
     index = np.empty(len(order), np.int64)
     index[order] = np.cumsum(new) - 1
     return entries[order][new], index
@@ -126,7 +132,7 @@ def _packed(chunk: int, buckets: int, entries: np.ndarray, doc: np.ndarray, star
     places = np.empty(len(entries), _PLACE)
     for field, value in (("entry", index), ("doc", doc), ("start", start), ("count", count)):
         places[field] = value
-    return pack(chunk, buckets, distinct["name" if "name" in distinct.dtype.names else "stretch"], distinct, places)
+    return pack(chunk, buckets, distinct["name" if "name" in distinct.dtype.names else "stretch"].astype(np.uint64), distinct, places)
 
 
 def _runs(answered: DataFrame, within: bool) -> DataFrame:
@@ -173,9 +179,9 @@ def repeated_windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], win
             if not len(row):
                 continue
             entries = np.empty(len(row), _ANCHOR)
-            entries["name"] = stretch_hashes(units.value, place - windows.margin, place + windows.tail)
+            entries["name"] = stretch_hashes(units.value, place - windows.margin, place + windows.tail) >> np.uint64(32)
             stretch = stretch_hashes(units.value, start, start + count - 1 + windows.size)
-            entries["stretch"] = mix(stretch ^ (place - start).astype(np.uint64), 7) + count.astype(np.uint64)
+            entries["stretch"] = mix(mix(stretch ^ (place - start).astype(np.uint64), 7) + count.astype(np.uint64)) >> np.uint64(16)
             entries["doc"] = doc = batch.column(0).to_numpy()[row]
             entries["start"] = local = start - units.first[row]
             yield _packed(chunk, buckets, entries, doc, local, count)
