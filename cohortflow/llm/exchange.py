@@ -67,10 +67,23 @@ def pack(chunk: int, buckets: int, spread: np.ndarray, entries: np.ndarray, plac
     return pa.RecordBatch.from_arrays(columns, ["chunk", "bucket", "entries", "places"])
 
 
-def ask(packed: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(places, answers) for each packed row. ``answer`` gets all entries of a
-    bucket and returns one fixed-size answer for each."""
-    packed = stored(packed.sparkSession, packed, "packed")
+def squeezed(records: np.ndarray) -> bytes:
+    """Planes behind their length, compressed: for records that are stored
+    several times."""
+    raw = planes(records) if len(records) else b""
+    return len(raw).to_bytes(8, "little") + (pa.compress(raw, "zstd", asbytes=True) if raw else b"")
+
+
+def from_squeezed(raw: bytes, kind: np.dtype) -> np.ndarray:
+    length = int.from_bytes(raw[:8], "little")
+    return from_planes(pa.decompress(raw[8:], length, "zstd", asbytes=True), kind) if length else np.zeros(0, kind)
+
+
+def answers_to(keys: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], np.ndarray], squeeze: bool = False) -> DataFrame:
+    """(chunk, bucket, answers) for each row of (chunk, bucket, entries).
+    ``answer`` gets all entries of a bucket and returns one fixed-size answer
+    for each. With ``squeeze``, entries and answers are ``squeezed``."""
+    read, write = (from_squeezed, squeezed) if squeeze else (from_planes, planes)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
@@ -80,11 +93,17 @@ def ask(packed: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], np.nda
             for low, high in zip(edges, edges[1:], strict=False):
                 part = table.slice(low, high - low)
                 raw = part.column("entries").to_pylist()
-                answers = answer(np.concatenate([from_planes(r, kind) for r in raw]))
-                ends = np.cumsum([len(r) // kind.itemsize for r in raw])
-                out = [planes(answers[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+                entries = [read(r, kind) for r in raw]
+                answers = answer(np.concatenate(entries))
+                ends = np.cumsum([len(e) for e in entries])
+                out = [write(answers[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("chunk").combine_chunks(), part.column("bucket").combine_chunks(), pa.array(out, pa.binary())], ["chunk", "bucket", "answers"])
 
-    keys = packed.select("chunk", "bucket", "entries").repartition("bucket").sortWithinPartitions("bucket")
-    answers = keys.mapInArrow(answered, "chunk bigint, bucket int, answers binary")
+    return keys.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answered, "chunk bigint, bucket int, answers binary")
+
+
+def ask(packed: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(places, answers) for each packed row, with answers as in ``answers_to``."""
+    packed = stored(packed.sparkSession, packed, "packed")
+    answers = answers_to(packed.select("chunk", "bucket", "entries"), kind, answer)
     return packed.select("chunk", "bucket", "places").join(answers, ["chunk", "bucket"]).select("places", "answers")

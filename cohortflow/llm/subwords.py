@@ -45,6 +45,12 @@ def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None)
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def vocabulary_size(path: str) -> int:
+    """One more than the largest id in a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        return max(json.load(file)["model"]["vocab"].values()) + 1
+
+
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -254,16 +254,69 @@ def test_text_scores(docs, none):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (not learn(r.doc_id), len(own), sum(counts[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score) and r.score < 0
     assert score_texts(none, F.lit(True)).count() == 0
+    assert all(r.score < 0 for r in score_texts(_frame(docs.sparkSession, {0: None, 1: ""}), F.lit(False)).collect())
+
+
+def test_text_scores_learn_from_every_document(spark):
+    """A text that one training document holds scores above the same words in
+    reverse, whichever document it is. The word lists are made up for the test."""
+    from cohortflow.llm.text_scores import score_texts
+
+    pick = random.Random(8)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    words = [a + b for a in syllables for b in syllables]
+    texts = list({" ".join(pick.sample(words, 8)): None for _ in range(6000)})
+    rows = [(3 * i + k, t) for i, text in enumerate(texts) for k, t in enumerate((text, text, " ".join(reversed(text.split()))))]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") % 3 == 0).collect()}
+    better = [scores[3 * i + 1] > scores[3 * i + 2] for i in range(len(texts))]
+    assert np.mean(better) > 0.99
+
+
+def _answers(contexts, entries, size):
+    """The corpus counts of the keys, in plain Python."""
+    from cohortflow.llm.attention_model import ANSWER
+
+    counts, after = Counter(), defaultdict(dict)
+    for key, count in entries.tolist():
+        counts[key] += count
+    for key, count in counts.items():
+        if key % (size + 1) and count:
+            after[key - key % (size + 1)][key] = count
+    return np.array([(counts[k], sum(after[k].values()) if k in after else 0, len(after[k]) if k in after else 0, False) for k in contexts.keys.tolist()], ANSWER)
 
 
 def test_attention_model_adds_up_to_one():
     """The probabilities of all continuations of a text sum to one."""
-    from cohortflow.llm.attention_model import log10_probability, train
+    from cohortflow.llm.attention_model import AttentionModel, Contexts, Learner, Texts, count_followers, followers, log10_probability
+
+    size = 13
+    trained = Texts.of(np.random.default_rng(1).integers(0, 12, 4000), np.arange(0, 4001, 40), size)
+    contexts = Contexts.of(trained, size)
+    entries = contexts.entries(np.ones(len(trained.seen)))
+    answers = count_followers(entries, size)
+    plain = _answers(contexts, entries, size)
+    assert all((answers[f] == plain[f]).all() for f in ("count", "total", "kinds"))
+    kinds = np.bincount(contexts.keys[answers["first"]] // (size + 1) // size, minlength=size)
+    model = AttentionModel.new(np.bincount(trained.seen, minlength=size), kinds, np.bincount(trained.ahead, minlength=size))
+    learner = Learner(model)
+    for _ in range(30):
+        learner.learn(trained, followers(model, trained, contexts, answers, held_back=True), np.ones(100, bool))
+    rows, changes = learner.changes()
+    sums = np.zeros((len(model.weights), changes.shape[1]))
+    sums[rows] = changes
+    model = model.changed(sums)
+
+    def probability(ids, first):
+        texts = Texts.of(ids, first, size)
+        own = Contexts.of(texts, size)
+        return 10 ** log10_probability(model, texts, followers(model, texts, own, _answers(own, entries, size)))
 
-    ids = np.random.default_rng(1).integers(0, 12, 4000)
-    model = train(ids, np.arange(0, 4001, 40), 12, steps=30)
     two = np.array([[a, b] for a in range(12) for b in range(12)]).ravel()
-    ended = 10 ** log10_probability(model, two, np.arange(0, len(two) + 1, 2))
-    one = 10 ** log10_probability(model, np.arange(12), np.arange(13))
-    nothing = 10 ** log10_probability(model, np.zeros(0, np.int64), np.zeros(2, np.int64))
+    ended = probability(two, np.arange(0, len(two) + 1, 2))
+    one = probability(np.arange(12), np.arange(13))
+    nothing = probability(np.zeros(0, np.int64), np.zeros(2, np.int64))
     assert 0 < ended.sum() + one.sum() + nothing.sum() <= 1.0001
+    long = np.tile(np.arange(12), 9)
+    texts = np.concatenate([np.append(long, i) for i in range(12)])
+    continued = probability(texts, np.arange(0, len(texts) + 1, len(long) + 1))  # each also ends
+    assert np.isfinite(np.log(continued)).all()
