@@ -320,3 +320,16 @@ def test_attention_model_adds_up_to_one():
     texts = np.concatenate([np.append(long, i) for i in range(12)])
     continued = probability(texts, np.arange(0, len(texts) + 1, len(long) + 1))  # each also ends
     assert np.isfinite(np.log(continued)).all()
+
+
+def test_every_follower_is_counted():
+    """However many different contexts there are, none displaces another."""
+    from cohortflow.llm.attention_model import Contexts, Texts, count_followers
+
+    size = 50_001
+    texts = Texts.of(np.random.default_rng(2).integers(0, size - 1, 1_500_000), np.array([0, 1_500_000]), size)
+    contexts = Contexts.of(texts, size)
+    entries = contexts.entries(np.ones(len(texts.seen)))
+    answers = count_followers(np.concatenate([entries, entries]), size)[: len(entries)]
+    for places in (contexts.three, contexts.two):
+        assert (answers["count"][places] == 2 * np.bincount(places)[places]).all()
