@@ -333,3 +333,19 @@ def test_every_follower_is_counted():
     answers = count_followers(np.concatenate([entries, entries]), size)[: len(entries)]
     for places in (contexts.three, contexts.two):
         assert (answers["count"][places] == 2 * np.bincount(places)[places]).all()
+
+
+def test_attention_reaches_far_back():
+    """An id 60 places back changes how likely the next id is."""
+    from cohortflow.llm.attention_model import AttentionModel, Texts, log10_probability
+
+    size = 40
+    random_ids = np.random.default_rng(4).integers(0, size - 1, 160)
+    model = AttentionModel.new(*np.ones((3, size)))
+    model = model._replace(weights=model.weights * 20)
+    scores = {}
+    for early in (3, 4):
+        for last in (5, 6):
+            texts = Texts.of(np.concatenate([random_ids, [early], random_ids[:60], [last]]), np.array([0, 222]), size)
+            scores[early, last] = log10_probability(model, texts, np.full(len(texts.seen), 0.02, np.float32))[0]
+    assert abs(scores[3, 5] - scores[3, 6] - scores[4, 5] + scores[4, 6]) > 1e-5
