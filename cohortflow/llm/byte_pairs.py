@@ -36,7 +36,7 @@ from cohortflow.llm.subwords import SPLIT, vocabulary_file
 from cohortflow.llm.textarrays import chunks, short_batches
 
 #: Matches, and pairs of tokens, that a worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Longest part of a text that is split at once, in characters, up to the next space between words.
 PART = 1 << 18
 

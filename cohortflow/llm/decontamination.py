@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.llm.textarrays import byte_class, chunks, find_words, short_batches, text_buffer, Words
+from cohortflow.llm.textarrays import Words, byte_class, chunks, find_words, short_batches, text_buffer, tidy
 
 _SEPARATORS = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122 or 65 <= b <= 90))
 PLAIN_WORDS = byte_class(_SEPARATORS, lower=True)
@@ -154,7 +154,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, a
                 columns = [pa.array(v, t) for v, t in zip((n_words, hits, found), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:width], *columns], schema.names)
 
-        docs = docs.mapInArrow(scanned, schema)
+        docs = docs.mapInArrow(tidy(scanned), schema)
     return docs
 
 

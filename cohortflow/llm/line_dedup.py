@@ -14,7 +14,8 @@ Defined results: a null or empty text is one empty line; a line whose key is
 shorter than ``min_chars`` is never dropped; repeats inside the owning
 document stay; rows that share a document id are one document, so they keep
 each other's lines; a row without an id keeps all lines; an empty table gives
-an empty table. All columns of the input are returned.
+an empty table. All columns of the input are returned, but for those called
+``n_lines`` or ``n_dropped``.
 """
 
 from __future__ import annotations
@@ -119,15 +120,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 6,
         .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("line_no").alias("_dropped"))
     )
-    names = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    split = docs.select(*[F.col(f"`{c}`") for c in names], F.xxhash64("text").alias("_text_hash"), F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("_lines"))
-    found = split.join(dropped, (split["doc_id"].cast("bigint") == dropped["_doc"]) & (F.col("_text_hash") == F.col("_hash")), "left")
+    # Spark tells names apart without regard to case, so the columns of the input wait under numbers
+    given = [f"column_{i}" for i in range(len(docs.columns))]
+    doc_id, text = (given[docs.columns.index(name)] for name in ("doc_id", "text"))
+    renamed = docs.toDF(*given)
+    split = renamed.select(*[c for c in given if c != text], F.xxhash64(text).alias("_text_hash"), F.split(F.coalesce(text, F.lit("")), "\n", -1).alias("_lines"))
+    found = split.join(dropped, (F.col(doc_id).cast("bigint") == F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.coalesce("_dropped", F.array().cast("array<int>")))
-    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    rest = {"n_lines": F.array_size("_lines").cast("bigint"), "n_dropped": F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("bigint")}
-    text = F.when(F.col("_dropped").isNull(), F.array_join("_lines", "\n")).otherwise(text).alias("text")
-    given = [text if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in rest]
-    return found.select(*given, *[column.alias(name) for name, column in rest.items()])
+    shorter = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    shorter = F.when(F.col("_dropped").isNull(), F.array_join("_lines", "\n")).otherwise(shorter)
+    counts = {"n_lines": F.array_size("_lines").cast("bigint"), "n_dropped": F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("bigint")}
+    rest = [(shorter if c == text else F.col(c)).alias(name) for c, name in zip(given, docs.columns, strict=True) if name.lower() not in counts]
+    return found.select(*rest, *[column.alias(name) for name, column in counts.items()])
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ more, but hold groups that many other links connect.
 
 Defined results: A-Z count as a-z; a text of fewer words than a shingle has
 its whole sequence as the only member; null and wordless texts have an empty
-set and are linked with nothing; rows that share a document id and text count
+set and are linked with nothing, and so are rows without an id; rows that share a document id and text count
 as one document, and with different texts as linked ones.
 """
 
@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.links import components, smallest_reachable, whole_groups
-from cohortflow.llm.textarrays import SPACED_LOWER, chunks, find_words, hash_words, mix, short_batches, text_buffer, windows
+from cohortflow.llm.textarrays import SPACED_LOWER, chunks, find_words, hash_words, mix, short_batches, text_buffer, tidy, windows
 from cohortflow.session import new_run_dir, stored
 
 HASHES = 64
@@ -101,7 +101,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 ["doc_id", "n_shingles", "set_key", "least"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(signed, "doc_id bigint, n_shingles bigint, set_key binary, least binary")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tidy(signed), "doc_id bigint, n_shingles bigint, set_key binary, least binary")
 
 
 def _branch(rows: DataFrame, trees: int | None) -> DataFrame:
@@ -124,7 +124,7 @@ def _branch(rows: DataFrame, trees: int | None) -> DataFrame:
                     path = mix(chosen[own] ^ mix(value.astype(np.uint64), 70))
                     yield pa.RecordBatch.from_arrays([pa.array(path.view(np.int64)), pa.array(doc[own])], ["node", "doc"])
 
-    return rows.mapInArrow(dealt, "node bigint, doc bigint")
+    return rows.mapInArrow(tidy(dealt), "node bigint, doc bigint")
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +172,14 @@ def candidate_links(distinct: DataFrame, trees: int, node_limit: int) -> DataFra
         sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         nodes = stored(spark, level.join(sizes, "node").join(distinct, "doc").select("node", "n", "doc", "least"), "tree_nodes")
         small = nodes.where(F.col("n") <= node_limit).repartition("node").sortWithinPartitions("node")
-        links = small.select("node", "doc", "least").mapInArrow(_alike, "a bigint, b bigint")
+        links = small.select("node", "doc", "least").mapInArrow(tidy(_alike), "a bigint, b bigint")
         found = links if found is None else found.union(links)
         large = nodes.where(F.col("n") > node_limit)
         if large.isEmpty():
             return found.distinct()
         pivots = large.groupBy("node").agg(F.min(F.struct("doc", "least")).alias("p"))
         pivots = pivots.select("node", F.col("p.doc").alias("pivot"), F.col("p.least").alias("pivot_least"))
-        compared = large.join(pivots, "node").mapInArrow(_against_pivot, "node bigint, doc bigint, least binary, pivot bigint, alike double")
+        compared = large.join(pivots, "node").mapInArrow(tidy(_against_pivot), "node bigint, doc bigint, least binary, pivot bigint, alike double")
         compared = stored(spark, compared, "tree_pivots")
         found = found.union(compared.where((F.col("alike") >= LOOKS_ALIKE) & (F.col("doc") != F.col("pivot"))).select("doc", "pivot"))
         level = _branch(compared.where(F.col("alike") < CLOSE_COPY).select("node", "doc", "least"), None)
@@ -250,7 +250,7 @@ def near_duplicates(
     percent similarity."""
     spark = short_batches(docs).sparkSession
     signed = stored(spark, signatures(docs, size), "signatures")
-    full = signed.where("n_shingles > 0")
+    full = signed.where("n_shingles > 0 and doc_id is not null")
     # one document per set, then one per row of minwise hashes
     sets = stored(spark, full.groupBy("set_key").agg(F.min("doc_id").alias("doc"), F.first("least").alias("least"), F.first("n_shingles").alias("n_shingles")), "sets")
     leaders = sets.groupBy("least").agg(F.min("doc").alias("leader"))
@@ -273,15 +273,15 @@ def near_duplicates(
 
     # rows that share a document id are compared by their own sets
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(groups.select("doc").distinct(), "doc", "left_semi")
-    whole = texts.mapInArrow(sets_of, "doc bigint, shingles binary")
+    whole = texts.mapInArrow(tidy(sets_of), "doc bigint, shingles binary")
     compared = whole.join(dealt, "doc").select("block", "doc", "shingles").repartition("block").sortWithinPartitions("block")
-    links = compared.mapInArrow(_confirmed(threshold), "a bigint, b bigint")
+    links = compared.mapInArrow(tidy(_confirmed(threshold)), "a bigint, b bigint")
     joined = components(links)
 
     sets = sets.select("set_key", "doc").join(joined, F.col("doc") == F.col("node"), "left")
     named = sets.select("set_key", F.coalesce("component", "doc").alias("component_id"))
     out = signed.join(named, "set_key", "left")
-    return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return out.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.subwords import SubwordEncoder, vocabulary_file
-from cohortflow.llm.textarrays import chunks, short_batches
+from cohortflow.llm.textarrays import chunks, short_batches, tidy
 from cohortflow.session import new_run_dir
 
 
@@ -116,9 +116,10 @@ def _pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, with_i
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(np.append(begin, len(with_end)).astype(np.int32), with_end.astype(np.int32))
             yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()
 
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, _block int, _rank bigint"
-    return short_batches(docs).select("doc_id", "text").mapInArrow(cut, schema + ", ids array<int>" * with_ids)
+    return short_batches(docs).select("doc_id", "text").mapInArrow(tidy(cut), schema + ", ids array<int>" * with_ids)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
@@ -155,7 +156,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     joined = joined.select(*names, "_rank", "_before")
     fields = ", ".join(f"{n} {joined.schema[n].dataType.simpleString()}" for n in names)
-    return joined.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
+    return joined.mapInArrow(tidy(place), f"{fields}, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

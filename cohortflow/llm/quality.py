@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.llm.textarrays import SPACED, chunks, find_words, short_batches, text_buffer
+from cohortflow.llm.textarrays import SPACED, chunks, find_words, short_batches, text_buffer, tidy
 
 STATISTICS = (
     "words", "lines", "word_length", "words_a_line", "upper", "digits",
@@ -131,9 +131,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, to_pooled: float = 0.1, to_d
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel())], ["place", "value"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    found = short_batches(docs).select("doc_id", "text").mapInArrow(statistics, f"doc_id {ids}, x array<double>")
+    found = short_batches(docs).select("doc_id", "text").mapInArrow(tidy(statistics), f"doc_id {ids}, x array<double>")
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    sums = found.join(marked, "doc_id").select("quality", "x").mapInArrow(moments, "place int, value double")
+    sums = found.join(marked, "doc_id").select("quality", "x").mapInArrow(tidy(moments), "place int, value double")
     rows = sums.groupBy("place").agg(F.sum("value").alias("value")).collect()  # one row per moment, whatever the input
     total = np.zeros(2 * (1 + size + size * size))
     for place, value in rows:
@@ -155,7 +155,7 @@ def score_quality(docs: DataFrame, model: QuadraticDiscriminant, threshold: floa
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score), pa.array(predicted)], [*batch.schema.names, "score", "predicted"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-    return docs.mapInArrow(scored, schema)
+    return docs.mapInArrow(tidy(scored), schema)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

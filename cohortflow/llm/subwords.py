@@ -82,7 +82,7 @@ class SubwordEncoder:
         tokens = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
         self.size = max(vocabulary.values()) + 1
-        self._forget()
+        self.forget()
 
     @classmethod
     def of(cls, path: str) -> SubwordEncoder:
@@ -91,7 +91,8 @@ class SubwordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Forget all encoded parts."""
         #: Two tables by hash: a part is in its slot of the one or the other.
         self.keys = np.zeros((2, _SLOTS), np.uint64)
         self.places = np.zeros((2, _SLOTS), np.int32)
@@ -142,7 +143,7 @@ class SubwordEncoder:
         end = np.append(start[1:], len(data))
         hashes = hash_words(data, Words(start, start, end), _ANY_BYTE)
         if len(self.first) > KEPT_PARTS:
-            self._forget()
+            self.forget()
         place = self._find(hashes)
         new = np.flatnonzero(place < 0)
         if len(new):

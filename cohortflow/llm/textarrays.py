@@ -9,7 +9,9 @@ a pattern on the text would.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import hashlib
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,6 +88,20 @@ def short_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work``, after which a task gives its memory back. Spark keeps Python
+    workers for later tasks, and what an idle one holds is missing elsewhere."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _TABLES.update(power=_powers(_BASE, 1), inverse=_powers(_INVERSE, 1))
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+            trim(0)
+
+    return run
+
+
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each begins (n + 1 offsets,
     from 0). A null text is empty."""
@@ -136,13 +152,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray, kind: ByteClass = SPACED)
     return Words(np.searchsorted(start, offsets), start, np.flatnonzero(ends) + 1)
 
 
+#: Different words of about 1,000 bytes and more can share any polynomial modulo 2**64.
+POLYNOMIAL_BYTES = 256
+
+
 def hash_words(data: np.ndarray, words: Words, kind: ByteClass = SPACED) -> np.ndarray:
-    """A 64-bit hash of every word: a polynomial in its bytes, then mixed."""
+    """A 64-bit hash of every word: a polynomial in its bytes, then mixed, or
+    for very long words a part of a cryptographic one."""
     if not len(words.start):
         return np.zeros(0, np.uint64)
     power, inverse = _tables(len(data))
     sums = np.add.reduceat(kind.value[data] * power, words.start)
-    return mix(sums * inverse[words.start])
+    hashes = mix(sums * inverse[words.start])
+    for long in np.flatnonzero(words.end - words.start > POLYNOMIAL_BYTES).tolist():
+        word = kind.lower[data[words.start[long] : words.end[long]]].tobytes()
+        hashes[long] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return hashes
 
 
 def stretch_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

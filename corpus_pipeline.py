@@ -3,11 +3,17 @@
 ``STAGES`` names the steps in order. Each takes (spark, docs, tables_dir) and
 returns a DataFrame, which is stored and read again as the next one's
 ``docs``, so a lost executor repeats at most one stage. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, whatever else these are called.
+
+Null and empty texts are judged like others: the classifier scores them, they
+repeat no line, are near copies of nothing and hold no benchmark text. Equal
+rows of one document stay or go together. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +25,25 @@ from cohortflow.llm.quality import fit_quality, score_quality
 from cohortflow.session import stored
 
 
+def _judged(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and columns of ``docs`` that ``work`` leaves. Meanwhile the
+    other columns wait under numbers, so none has a name that ``work`` adds."""
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    left = work(docs.toDF(*names))
+    return left.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return score_quality(docs, fit_quality(docs, labels)).where("predicted = 1").select(docs.columns)
+    model = fit_quality(docs, labels)
+    return _judged(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that an earlier document holds; ``n_chars`` follows."""
-    cut = drop_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    cut = _judged(docs, drop_repeated_lines)
+    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +55,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return find_benchmark_text(docs, benchmark).where(F.size("hits") == 0).select(docs.columns)
+    return _judged(docs, lambda rows: find_benchmark_text(rows, benchmark).where(F.size("hits") == 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -349,3 +349,15 @@ def test_attention_reaches_far_back():
             texts = Texts.of(np.concatenate([random_ids, [early], random_ids[:60], [last]]), np.array([0, 222]), size)
             scores[early, last] = log10_probability(model, texts, np.full(len(texts.seen), 0.02, np.float32))[0]
     assert abs(scores[3, 5] - scores[3, 6] - scores[4, 5] + scores[4, 6]) > 1e-5
+
+
+def test_long_words_with_equal_polynomials():
+    """Two words that differ, but whose sums of powers are equal modulo 2**64
+    for every odd base."""
+    import pyarrow as pa
+
+    from cohortflow.llm.textarrays import find_words, hash_words, text_buffer
+
+    words = ["".join("ab"[(i.bit_count() + side) % 2] for i in range(1 << 12)) for side in (0, 1)]
+    data, offsets = text_buffer(pa.array(words))
+    assert len(set(hash_words(data, find_words(data, offsets)).tolist())) == 2
