@@ -17,11 +17,17 @@ The order of a run's writes is what makes it safe to stop at any point:
 4. DONE rows are appended;
 5. audit events are appended.
 
+With a channel to ask, a run first asks it about everyone whose answer stands
+between them and a letter, stores the answers, timeouts included, and judges
+these people by them. Later runs know the stored answers too.
+
 Every write goes to a folder of its own (run, step), so repeating a step
 rewrites the same rows instead of adding copies, and the message id depends
 only on the element, so a rerun after a stop before DONE finds its message
-already in the outbox. An external transport is at-least-once unless it
-also deduplicates on the message id.
+already in the outbox. A letter that was handed over and failed keeps its
+message id and gets a new attempt number, under which it is written and handed
+over again. An external transport is at-least-once unless it also deduplicates
+on the message id and attempt.
 """
 
 from __future__ import annotations
@@ -41,17 +47,19 @@ from cohortflow.operators.messages import compose_messages, render_documents, Re
 from cohortflow.operators.registrations import answers_on
 from cohortflow.operators.sizing import expand_copies, only_keys
 from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OUTCOMES, CampaignParams
-from cohortflow.schemas import AUDIT_EVENTS, LEDGER, OUTBOX
+from cohortflow.schemas import AUDIT_EVENTS, HANDOVERS, LEDGER, OUTBOX, REGISTRATIONS, SEND_RECEIPTS
 from cohortflow.session import child_folders, empty_table, is_complete, path_exists
 
 #: Audit event text written for every letter sent.
 SENT_EVENT = "Sent letter"
 
-#: What a transport answers per message it was handed.
-TRANSPORT_ANSWER = "message_uuid string, accepted boolean, error string"
-
+#: Takes messages and answers each with message_uuid, accepted, error and,
+#: if it likes, error_kind: ``business`` errors are final, others may pass.
 Transport = Callable[["pd.DataFrame"], "pd.DataFrame"]
 
+#: Takes people (person_id) and returns one registrations row for each.
+Channel = Callable[[DataFrame], DataFrame]
+
 
 # --------------------------------------------------------------------------
 # Classification
@@ -174,6 +182,14 @@ class Stores:
     def audit_dir(self) -> str:
         return f"{self.root}/audit"
 
+    @property
+    def handovers_dir(self) -> str:
+        return f"{self.root}/handovers"
+
+    @property
+    def answers_dir(self) -> str:
+        return f"{self.root}/answers"
+
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
@@ -182,6 +198,9 @@ def _with_run(schema: T.StructType, *extra: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in extra])
 
 
+_STORED_OUTBOX = _with_run(T.StructType([*OUTBOX.fields, T.StructField("attempt", T.IntegerType())]), "run_id")
+
+
 def open_stores(spark: SparkSession, root: str, base_ledger: str | None = None) -> Stores:
     """Stores under ``root``; their tables appear with the first write, and
     until then read as empty tables."""
@@ -204,12 +223,33 @@ def read_ledger(spark: SparkSession, stores: Stores) -> DataFrame:
 
 
 def read_outbox(spark: SparkSession, stores: Stores, run_id: str | None = None) -> DataFrame:
-    df = _read_store(spark, stores.outbox_dir, _with_run(OUTBOX, "run_id"))
+    df = _read_store(spark, stores.outbox_dir, _STORED_OUTBOX)
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df.select(*[f.name for f in OUTBOX.fields])
 
 
+def read_handovers(spark: SparkSession, stores: Stores) -> DataFrame:
+    """Every hand-over of a message to a transport, with its answer."""
+    return _read_store(spark, stores.handovers_dir, _with_run(HANDOVERS, "run_id"))
+
+
+def own_receipts(spark: SparkSession, stores: Stores) -> DataFrame:
+    """The refused hand-overs in the form of delivery receipts, under negative
+    receipt numbers, so that they count as attempts beside the channel's."""
+    refused = read_handovers(spark, stores).where(~F.col("accepted"))
+    number = F.lit(-1) - F.pmod(F.xxhash64("message_uuid", "attempt"), F.lit(1 << 62))
+    return refused.select(
+        number.alias("receipt_id"), "element_id", "message_uuid", "attempt", F.lit("REJECTED").alias("outcome"),
+        F.coalesce("error_kind", F.lit("technical")).alias("error_kind"), F.col("error").alias("error_text"), F.col("run_ts").alias("received_at"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in SEND_RECEIPTS.fields])
+
+
+def read_answers(spark: SparkSession, stores: Stores) -> DataFrame:
+    """The channel's answers that runs have stored, as registrations rows with their run."""
+    return _read_store(spark, stores.answers_dir, _with_run(REGISTRATIONS, "run_id"))
+
+
 def read_audit(spark: SparkSession, stores: Stores) -> DataFrame:
     return _read_store(spark, stores.audit_dir, _with_run(AUDIT_EVENTS, "run_id"))
 
@@ -266,6 +306,28 @@ def _write_step(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def number_attempts(spark: SparkSession, send_set: DataFrame, stores: Stores, run_id: str) -> DataFrame:
+    """``send_set`` with ``attempt``: one more than the letter's failed
+    attempts, of which earlier runs logged some and ``attempts``, where the
+    send set has that column, counts those known from receipts. A run that
+    was stopped before its answers has not failed, so its number is used again."""
+    known = F.col("attempts") if "attempts" in send_set.columns else F.lit(0)
+    if not path_exists(spark, stores.handovers_dir):
+        return send_set.withColumn("attempt", (known + 1).cast("int"))
+    refused = read_handovers(spark, stores).where((F.col("run_id") != run_id) & ~F.col("accepted"))
+    refused = only_keys(refused, send_set, ["message_uuid"]).groupBy("message_uuid").agg(F.max("attempt").alias("_failed"))
+    number = F.greatest(F.coalesce("_failed", F.lit(0)), known) + 1
+    return send_set.join(refused, "message_uuid", "left").withColumn("attempt", number.cast("int")).drop("_failed")
+
+
+def _hand_over(transport: Transport, batches):
+    """The transport's answers, each with the element and attempt it is for."""
+    for batch in batches:
+        own = ["element_id", "attempt", "run_ts"]
+        answers = transport(batch.drop(columns=own)).merge(batch[["message_uuid", *own]], on="message_uuid")
+        yield answers.assign(error_kind=answers.get("error_kind"))[HANDOVERS.names]
+
+
 def deliver(
     spark: SparkSession,
     send_set: DataFrame,
@@ -283,10 +345,10 @@ def deliver(
     scheduler's cancellation would.
 
     With ``transport``, the send set's messages are also handed to it in
-    ``mapInPandas`` (one call per Arrow batch), except those it accepted in
-    an earlier run; its answers (message_uuid, accepted, error) are stored,
-    and only accepted letters get DONE, the rest FAILED with the error text,
-    to be tried again by a later run."""
+    ``mapInPandas`` (one call per Arrow batch), except those whose attempt it
+    accepted in an earlier run. Each hand-over is logged with its answer, and
+    only accepted letters get DONE, the rest FAILED with the error text, to be
+    tried again by a later run under the next attempt number."""
     ledger_dir = stores.ledger_dir
     claimed = _status_rows(send_set.where(F.col("is_new")), NEW, F.col("claim_seq") - 1, p).unionByName(
         _status_rows(send_set, IN_PROGRESS, F.col("claim_seq"), p)
@@ -294,32 +356,30 @@ def deliver(
     _write_step(claimed, f"{ledger_dir}/run_id={run_id}/step=claim")
     if stop_before == "outbox":
         return
-    recipients = send_set.select("element_id", "person_id", "given_name", "reference", "run_ts")
+    attempt = ["message_uuid", "attempt"]
+    recipients = number_attempts(spark, send_set, stores, run_id).select("element_id", "person_id", "given_name", "reference", "run_ts", "attempt")
     docs = render_documents(recipients, templates, p, renderer)
-    messages = compose_messages(docs, p)
-    earlier = _read_store(spark, stores.outbox_dir, _with_run(OUTBOX, "run_id")).where(F.col("run_id") != run_id).select("message_uuid")
-    earlier = only_keys(earlier, messages, ["message_uuid"])
-    new_messages = messages.join(earlier, "message_uuid", "left_anti")
-    _write_step(new_messages.select(*[f.name for f in OUTBOX.fields]), f"{stores.outbox_dir}/run_id={run_id}")
+    messages = compose_messages(docs, p, "element_id", "attempt", "run_ts")
+    earlier = _read_store(spark, stores.outbox_dir, _STORED_OUTBOX).where(F.col("run_id") != run_id).select(*attempt)
+    earlier = only_keys(earlier, messages, attempt)
+    new_messages = messages.join(earlier, attempt, "left_anti")
+    _write_step(new_messages.select(*OUTBOX.names, "attempt"), f"{stores.outbox_dir}/run_id={run_id}")
     if stop_before == "done":
         return
     if transport is None:
         _write_step(_status_rows(send_set, DONE, F.col("claim_seq") + 1, p), f"{ledger_dir}/run_id={run_id}/step=done")
     else:
-        # Messages accepted in an earlier run (one stopped before its DONE
+        # Attempts accepted in an earlier run (one stopped before its DONE
         # rows) are not handed over again; every other message of the send
         # set is, including those already in the outbox from such a run.
-        answered = _read_store(spark, f"{stores.root}/transport", T.StructType.fromDDL(f"{TRANSPORT_ANSWER}, run_id string"))
-        accepted_before = only_keys(
-            answered.where((F.col("run_id") != run_id) & F.col("accepted")).select("message_uuid"), messages, ["message_uuid"]
-        ).distinct()
-        answers_dir = f"{stores.root}/transport/run_id={run_id}"
+        accepted = read_handovers(spark, stores).where((F.col("run_id") != run_id) & F.col("accepted")).select(*attempt)
+        accepted = only_keys(accepted, messages, attempt).distinct()
+        answers_dir = f"{stores.handovers_dir}/run_id={run_id}"
         if not is_complete(spark, answers_dir):
-            pending = messages.join(accepted_before, "message_uuid", "left_anti").select(*[f.name for f in OUTBOX.fields])
-            pending.mapInPandas(lambda batches: (transport(b) for b in batches), TRANSPORT_ANSWER).write.mode("overwrite").parquet(answers_dir)
-        answers = spark.read.schema(TRANSPORT_ANSWER).parquet(answers_dir).unionByName(
-            accepted_before.select("message_uuid", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("error"))
-        )
+            pending = messages.join(accepted, attempt, "left_anti").select(*OUTBOX.names, "element_id", "attempt", "run_ts")
+            _write_step(pending.mapInPandas(lambda batches: _hand_over(transport, batches), HANDOVERS), answers_dir)
+        answers = spark.read.schema(HANDOVERS).parquet(answers_dir).select("message_uuid", "accepted", "error")
+        answers = answers.unionByName(accepted.select("message_uuid", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("error")))
         judged = send_set.join(answers, "message_uuid", "left")
         ok = F.coalesce(F.col("accepted"), F.lit(False))
         status = F.when(ok, F.lit(DONE)).otherwise(F.lit(FAILED))
@@ -343,6 +403,23 @@ def complete_audits(spark: SparkSession, stores: Stores, p: CampaignParams) -> N
             _write_step(sent.select(F.lit(p.process_name).alias("process_name"), F.lit(SENT_EVENT).alias("event"), F.col("updated_at").alias("run_ts")), audit)
 
 
+# --------------------------------------------------------------------------
+# Asking the mail channel
+
+#: Outcomes that another answer of the channel would change.
+OPEN_TO_ANSWERS = ("deferred", "not_registered")
+
+
+def judge_by_answers(weighted: DataFrame, answers: DataFrame) -> DataFrame:
+    """``classify`` outcomes with the channel's new ``answers`` (person_id,
+    is_registered) in place of what was known of these people."""
+    new = answers.select("person_id", F.col("is_registered").alias("_answer"), F.lit(True).alias("_asked"))
+    answered = F.when(F.col("_answer"), "send").when(~F.col("_answer"), "not_registered").otherwise("deferred")
+    changed = F.col("_asked") & F.col("outcome").isin(*OPEN_TO_ANSWERS)
+    rows = weighted.join(new, "person_id", "left")
+    return rows.select(*[F.when(changed, answered).otherwise(F.col("outcome")).alias(c) if c == "outcome" else F.col(c) for c in weighted.columns])
+
+
 # --------------------------------------------------------------------------
 # One run
 
@@ -352,6 +429,7 @@ class RunResult:
     run_id: str
     outcomes: DataFrame
     send_set: DataFrame
+    answers: DataFrame | None = None  # what the channel said, one row for each person asked
 
 
 def run_campaign(
@@ -367,23 +445,27 @@ def run_campaign(
     run_id: str | None = None,
     stop_before: str | None = None,
     transport: Transport | None = None,
+    channel: Channel | None = None,
 ) -> RunResult:
     """One campaign run for ``p.as_of`` over ``receivers`` (person_id,
     given_name, arrival_date, optionally a row count ``n``). Retries a failed attempt up to
     ``max_attempts`` times, then raises. A second run on the same inputs
-    sends nothing, because the first run's DONE rows are in the stores."""
+    sends nothing, because the first run's DONE rows are in the stores.
+
+    With ``channel``, people whom only their registration keeps from a letter
+    are asked about once, after the ledger was checked, and judged by the answer."""
     run_id = run_id or uuid.uuid4().hex
     attempts = max_attempts or p.max_attempts
     for attempt in range(1, attempts + 1):
         try:
-            return _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport)
+            return _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport, channel)
         except Exception:
             if attempt == attempts:
                 raise
     raise AssertionError("unreachable")
 
 
-def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport) -> RunResult:
+def _attempt(spark, receivers, registrations, templates, stores, p, run_id, renderer, stop_before, transport, channel) -> RunResult:
     complete_audits(spark, stores, p)
     run_dir = stores.run_dir(run_id)
     cols = ["person_id", "given_name", "arrival_date"] + (["n"] if "n" in receivers.columns else [])
@@ -393,7 +475,16 @@ def _attempt(spark, receivers, registrations, templates, stores, p, run_id, rend
     # The stored cohort is small and cheap to read again, so the ledger is
     # narrowed to its references before any shuffle of the ledger.
     refs = stored.select(hash_reference("person_id", "given_name").alias("reference"))
+    if path_exists(spark, stores.answers_dir):
+        earlier = read_answers(spark, stores).where(F.col("run_id") != run_id)
+        registrations = registrations.select(*REGISTRATIONS.names).unionByName(earlier.select(*REGISTRATIONS.names))
     weighted = classify(day, only_keys(ledger, refs, ["reference"]), registrations, p, p.as_of, p.as_of)
+    answers = None
+    if channel:
+        weighted = _materialise(spark, weighted, f"{run_dir}/known_outcomes")
+        people = weighted.where(F.col("outcome").isin(*OPEN_TO_ANSWERS)).select("person_id").distinct()
+        answers = _materialise(spark, channel(people).select(*REGISTRATIONS.names), f"{stores.answers_dir}/run_id={run_id}")
+        weighted = judge_by_answers(weighted, answers)
     outcomes = _materialise(
         spark,
         expand_outcomes(weighted).select("person_id", "given_name", "arrival_date", "reference", "outcome"),
@@ -402,4 +493,4 @@ def _attempt(spark, receivers, registrations, templates, stores, p, run_id, rend
     sends = outcomes.where(F.col("outcome") == "send").withColumn("run_ts", utc_timestamp(p.run_ts))
     send_set = _materialise(spark, claim_elements(sends, ledger, p), f"{run_dir}/send_set")
     deliver(spark, send_set, templates, stores, run_id, p, renderer, stop_before, transport)
-    return RunResult(run_id, outcomes, send_set)
+    return RunResult(run_id, outcomes, send_set, answers)

@@ -9,6 +9,7 @@ combines repeats map-side before any shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def lookup_registrations(
     service: str,
     client_factory,
     checked_at: dt.datetime,
-    partitions: int | None = None,
+    people_per_task: int = 500,
 ) -> DataFrame:
     """Ask the mail-channel service once per distinct person whether they are
     registered; returns rows shaped like the registrations table.
@@ -120,10 +121,11 @@ def lookup_registrations(
     ``client_factory()`` builds one client per task; the client's
     ``is_registered(person_id, service)`` returns a boolean or raises. An
     error or timeout is stored as NULL (unknown) so the next run asks
-    again. ``partitions`` spreads the calls over that many tasks."""
+    again. The calls are spread over as many tasks as ``people_per_task``
+    gives for the number of people, which is counted first, so ``people``
+    should be a stored table."""
     ids = people.select("person_id").distinct()
-    if partitions:
-        ids = ids.repartition(partitions, "person_id")
+    ids = ids.repartition(max(1, math.ceil(ids.count() / people_per_task)), "person_id")
 
     def ask(batches):
         import pandas as pd

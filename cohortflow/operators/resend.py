@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.scalars import hash_reference, message_uuid_for, utc_timestamp
-from cohortflow.operators.delivery import Stores, deliver
+from cohortflow.operators.delivery import Stores, Transport, deliver
 from cohortflow.operators.registrations import registration_status
 from cohortflow.operators.sizing import only_keys
 from cohortflow.params import DONE, CampaignParams
@@ -51,12 +51,21 @@ def judge_elements(
 
 
 def send_elements(
-    spark: SparkSession, judged: DataFrame, templates: DataFrame, stores: Stores, run_id: str, p: CampaignParams, run_ts: dt.datetime
+    spark: SparkSession,
+    judged: DataFrame,
+    templates: DataFrame,
+    stores: Stores,
+    run_id: str,
+    p: CampaignParams,
+    run_ts: dt.datetime,
+    transport: Transport | None = None,
 ) -> None:
     """Deliver the ``send`` rows of a stored ``judge_elements`` result, which
-    also carries data and claim_seq, each under its element's message id."""
+    also carries data, claim_seq and, where receipts tell it, the number of
+    ``attempts`` so far, each under its element's message id."""
+    attempts = [c for c in judged.columns if c == "attempts"]
     send_set = judged.where("outcome = 'send'").select(
-        "element_id", "reference", "person_id", "given_name", "data", "created_at", "claim_seq",
+        "element_id", "reference", "person_id", "given_name", "data", "created_at", "claim_seq", *attempts,
         F.lit(False).alias("is_new"), message_uuid_for(F.col("element_id")).alias("message_uuid"), utc_timestamp(run_ts).alias("run_ts"),
     )
-    deliver(spark, send_set, templates, stores, run_id, p)
+    deliver(spark, send_set, templates, stores, run_id, p, transport=transport)

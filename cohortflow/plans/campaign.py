@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
+from cohortflow.functions.scalars import base_name
 from cohortflow.operators import cohort, delivery, messages
 from cohortflow.operators.delivery import Stores, classify, open_stores, read_outbox, run_campaign
 from cohortflow.params import CampaignParams
@@ -23,6 +24,7 @@ from cohortflow.sources.tables import (
     scan_ledger,
     scan_move_history,
     scan_municipalities,
+    scan_pdf_templates,
     scan_registrations,
     scan_residents,
     scan_templates,
@@ -110,6 +112,14 @@ def personalised_documents(spark: SparkSession, tables_dir: str, p: CampaignPara
     return messages.personalised_documents(sends, scan_templates(spark, tables_dir), p)
 
 
+def pdf_documents(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT) -> DataFrame:
+    """Page one of the PDF template for every letter the run sends, with the
+    recipient's name on it."""
+    sends = _weighted(spark, tables_dir, p).where(F.col("outcome") == "send").select("person_id", "given_name", "reference")
+    rendered = messages.render_documents(sends, scan_pdf_templates(spark, tables_dir), p, messages.pdf_renderer)
+    return rendered.select("person_id", "reference", base_name("tpl_filename").alias("filename"), "document")
+
+
 def attachment_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each template's attachment as base file name and base64 text."""
     return messages.attachment_encoding(scan_templates(spark, tables_dir))

@@ -6,6 +6,7 @@ and returns the written table read back."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.functions.scalars import utc_timestamp
 from cohortflow.operators import maintenance as mt
-from cohortflow.operators.delivery import open_stores, read_ledger
+from cohortflow.operators.delivery import Stores, Transport, open_stores, own_receipts, read_ledger
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
 from cohortflow.operators.quality import move_history_rules, residents_rules
 from cohortflow.operators.receipts import retry_decisions
 from cohortflow.operators.resend import judge_elements, send_elements
 from cohortflow.operators.residents import RESIDENT_COLUMNS, current_residents
+from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
-from cohortflow.session import new_run_dir, stored
+from cohortflow.session import new_run_dir, path_exists, stored
 from cohortflow.sources.tables import (
     scan_ledger,
     scan_move_history,
@@ -85,23 +87,29 @@ def ledger_retention(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.d
     return spark.read.schema(schemas.LEDGER).parquet(out).select(*LEDGER_COLUMNS)
 
 
+def _stores(spark: SparkSession, tables_dir: str, name: str, stores: Stores | None) -> Stores:
+    """The given stores, or fresh ones over the ledger table."""
+    return stores or open_stores(spark, new_run_dir(spark, name), table_path(tables_dir, "ledger"))
+
+
 def queue_drain_run(
     spark: SparkSession,
     tables_dir: str,
     queue_name: str = "welcome",
     max_tasks: int = 500,
     run_ts: dt.datetime = dt.datetime(2024, 4, 1, 8, 0, 0),
+    stores: Stores | None = None,
 ) -> DataFrame:
     """Take up to ``max_tasks`` waiting elements and send their letters, with
     the send-once and registration rules applied: each ends on DONE, or on
     FAILED with the reason. Returns the taken elements."""
-    p = CampaignParams(queue_name=queue_name)
-    stores = open_stores(spark, new_run_dir(spark, "queue_drain_run"), table_path(tables_dir, "ledger"))
+    p, run_id = CampaignParams(queue_name=queue_name), f"drain-{uuid.uuid4().hex}"
+    stores = _stores(spark, tables_dir, "queue_drain_run", stores)
     ledger = read_ledger(spark, stores)
     taken = stored(spark, mt.waiting_elements(ledger, queue_name, max_tasks), "queue_drain_run")
     judged = stored(spark, _judged(spark, tables_dir, taken, ledger, p), "queue_drain_run")
-    mt.refused_rows(judged.where("outcome <> 'send'"), run_ts).write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=drain/step=refused")
-    send_elements(spark, judged, scan_templates(spark, tables_dir), stores, "drain", p, run_ts)
+    mt.refused_rows(judged.where("outcome <> 'send'"), run_ts).write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id={run_id}/step=refused")
+    send_elements(spark, judged, scan_templates(spark, tables_dir), stores, run_id, p, run_ts)
     return taken.select("element_id", "reference", "created_at", F.col("claim_seq").cast("long").alias("claim_seq"))
 
 
@@ -111,34 +119,54 @@ def _judged(spark: SparkSession, tables_dir: str, elements: DataFrame, ledger: D
     )
 
 
-def delivery_retry_run(spark: SparkSession, tables_dir: str, p: CampaignParams = CampaignParams(), max_attempts: int = 3) -> DataFrame:
-    """Send again the letters whose delivery failed for a passing reason.
-    Returns each such element with the number of its next attempt, the person
-    behind it and what became of it."""
-    stores = open_stores(spark, new_run_dir(spark, "delivery_retry_run"), table_path(tables_dir, "ledger"))
+def record_results(spark: SparkSession, tables_dir: str, stores: Stores, run_id: str, max_attempts: int, run_ts: dt.datetime) -> DataFrame:
+    """Judge every element by the channel's receipts and the refusals of
+    earlier runs on these stores, record missing FAILED and DONE rows in the
+    ledger, and return the stored decisions."""
+    receipts = scan_receipts(spark, tables_dir)
+    if path_exists(spark, stores.handovers_dir):
+        receipts = receipts.unionByName(own_receipts(spark, stores))
+    path = f"{stores.run_dir(run_id)}/decisions"
+    retry_decisions(receipts, max_attempts).write.mode("errorifexists").parquet(path)
+    decisions = spark.read.parquet(path)
+    rows = mt.receipt_ledger_rows(receipts, read_ledger(spark, stores), decisions, run_ts)
+    rows.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id={run_id}/step=receipts")
+    return decisions
+
+
+def delivery_retry_run(
+    spark: SparkSession,
+    tables_dir: str,
+    p: CampaignParams = CampaignParams(),
+    max_attempts: int = 3,
+    stores: Stores | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Record what became of earlier sends, and send again the letters whose
+    delivery failed for a passing reason, each as a new attempt under its
+    element's message id. Returns each such element with the number of its
+    next attempt, the person behind it and what became of it.
+
+    On the same ``stores``, another run sends only what failed since: an
+    accepted letter is DONE, a business error or ``max_attempts`` end the tries."""
+    run_id = f"retry-{uuid.uuid4().hex}"
+    stores = _stores(spark, tables_dir, "delivery_retry_run", stores)
+    decisions = record_results(spark, tables_dir, stores, run_id, max_attempts, p.run_ts)
+    again = decisions.where("decision = 'retry'").select("element_id", "attempts")
     ledger = read_ledger(spark, stores)
-    again = retry_decisions(scan_receipts(spark, tables_dir), max_attempts).where("decision = 'retry'")
-    current = current_rows(ledger.where(F.col("queue_name") == p.queue_name), ["element_id"])
-    elements = current.join(again, "element_id").select(
-        "element_id", "reference", "created_at", "data", "queue_name", (F.col("seq") + 1).alias("claim_seq"), (F.col("attempts") + 1).cast("int").alias("attempt")
-    )
+    current = current_rows(only_keys(ledger.where(F.col("queue_name") == p.queue_name), again, ["element_id"]), ["element_id"])
+    elements = current.join(again, "element_id").select("element_id", "reference", "created_at", "data", "queue_name", (F.col("seq") + 1).alias("claim_seq"), "attempts")
     judged = stored(spark, _judged(spark, tables_dir, elements, ledger, p), "delivery_retry_run")
-    send_elements(spark, judged, scan_templates(spark, tables_dir), stores, "retry", p, p.run_ts)
-    return judged.select("element_id", "reference", "attempt", "person_id", "outcome")
+    send_elements(spark, judged, scan_templates(spark, tables_dir), stores, run_id, p, p.run_ts, transport)
+    return judged.select("element_id", "reference", (F.col("attempts") + 1).cast("int").alias("attempt"), "person_id", "outcome")
 
 
 def failed_delivery_retry(
-    spark: SparkSession, tables_dir: str, max_attempts: int = 3, run_ts: dt.datetime = dt.datetime(2024, 4, 1, 8, 0, 0)
+    spark: SparkSession, tables_dir: str, max_attempts: int = 3, run_ts: dt.datetime = dt.datetime(2024, 4, 1, 8, 0, 0), stores: Stores | None = None
 ) -> DataFrame:
-    """Decide per element from its receipts, record missing FAILED and DONE
-    rows in the ledger, and store the elements to retry, which
-    ``delivery_retry_run`` sends again. Returns the decisions."""
-    stores = open_stores(spark, new_run_dir(spark, "failed_delivery_retry"), table_path(tables_dir, "ledger"))
-    receipts = scan_receipts(spark, tables_dir)
-    decisions_path = f"{stores.root}/runs/retry/decisions"
-    retry_decisions(receipts, max_attempts).write.mode("errorifexists").parquet(decisions_path)
-    decisions = spark.read.parquet(decisions_path)
-    rows = mt.receipt_ledger_rows(receipts, read_ledger(spark, stores), decisions, run_ts)
-    rows.write.mode("errorifexists").parquet(f"{stores.ledger_dir}/run_id=retry/step=receipts")
-    decisions.where(F.col("decision") == "retry").select("element_id").write.mode("errorifexists").parquet(f"{stores.root}/runs/retry/next_send")
+    """Decide per element from its receipts and record missing FAILED and
+    DONE rows in the ledger: the first half of ``delivery_retry_run``, which
+    also sends what is to be retried. Returns the decisions."""
+    stores = _stores(spark, tables_dir, "failed_delivery_retry", stores)
+    decisions = record_results(spark, tables_dir, stores, f"results-{uuid.uuid4().hex}", max_attempts, run_ts)
     return decisions.select("element_id", F.col("attempts").cast("int").alias("attempts"), "decision", "last_error")

@@ -155,6 +155,30 @@ OUTBOX = T.StructType(
     ]
 )
 
+#: One row per message handed to a transport, with its answer.
+HANDOVERS = T.StructType(
+    [
+        T.StructField("message_uuid", T.StringType()),
+        T.StructField("element_id", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("run_ts", T.TimestampType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("error_kind", T.StringType()),
+    ]
+)
+
+PDF_TEMPLATES = T.StructType(
+    [
+        T.StructField("template_id", T.LongType()),
+        T.StructField("queue_name", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("valid_from", T.DateType()),
+    ]
+)
+
 TABLES = {
     "residents": RESIDENTS,
     "move_history": MOVE_HISTORY,
@@ -163,4 +187,5 @@ TABLES = {
     "send_receipts": SEND_RECEIPTS,
     "municipalities": MUNICIPALITIES,
     "letter_templates": LETTER_TEMPLATES,
+    "pdf_templates": PDF_TEMPLATES,
 }

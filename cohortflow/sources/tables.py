@@ -54,6 +54,10 @@ def scan_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "letter_templates")
 
 
+def scan_pdf_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "pdf_templates")
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an input table as a file stream with its declared schema.
 

@@ -277,8 +277,93 @@ def test_drained_and_retried_elements_end_on_done_or_a_reason(spark, data_root):
         taken = {r.element_id: r for r in query(spark, tables).collect()}
         assert taken and all(r[column] > 1 for r in taken.values())
         new = [f for f in child_folders(spark, root, "") if f not in before and child_folders(spark, f"{root}/{f}", "ledger")]
-        written = spark.read.schema(LEDGER).parquet(f"{root}/{new[0]}/ledger")
+        written = spark.read.parquet(f"{root}/{new[0]}/ledger").where("step <> 'receipts'").select(*LEDGER.names)
         last = {r.element_id: (r.status, r.message) for r in current_rows(written, ["element_id"]).collect()}
         assert all(status == "DONE" or (status == "FAILED" and message) for status, message in last.values())
         sends = {e for e, r in taken.items() if "outcome" not in r or r.outcome == "send"}
         assert set(last) == sends
+
+
+def test_a_refused_letter_is_handed_over_again_until_it_arrives(spark, data_root):
+    """On the stores of a first run: one new hand-over for each attempt, three
+    at most, none after a business error, and nothing once all have ended."""
+    import pandas as pd
+
+    from cohortflow.operators.delivery import read_handovers
+    from cohortflow.plans import maintenance
+
+    tables = f"{data_root}/sf0.01"
+    p, receivers, regs, templates = _inputs(spark, tables)
+    stores = campaign.campaign_stores(spark, tables, "test_attempts")
+
+    def channel(kinds):
+        # A made-up channel that refuses some messages for a stated kind of reason.
+        def answer(batch: pd.DataFrame) -> pd.DataFrame:
+            kind = batch["message_uuid"].map(lambda m: kinds.get(m, "accepted"))
+            refused = kind != "accepted"
+            return pd.DataFrame({"message_uuid": batch["message_uuid"], "accepted": ~refused, "error": kind.where(refused, None), "error_kind": kind.where(refused, None)})
+
+        return answer
+
+    planned = run_campaign(spark, receivers, regs, templates, stores, p, stop_before="outbox").send_set
+    sent = {r.message_uuid: r.element_id for r in planned.collect()}
+    once, twice, final = (sorted(sent)[i::4] for i in range(3))
+    assert final
+    passing = dict.fromkeys([*once, *twice], "technical")
+    run_campaign(spark, receivers, regs, templates, stores, p, transport=channel(passing | dict.fromkeys(final, "business")))
+
+    def retry(kinds):
+        before = {r.run_id for r in read_handovers(spark, stores).select("run_id").distinct().collect()}
+        rows = maintenance.delivery_retry_run(spark, tables, p, stores=stores, transport=channel(kinds)).collect()
+        handed = Counter((r.message_uuid, r.attempt) for r in read_handovers(spark, stores).collect() if r.run_id not in before and r.message_uuid in sent)
+        return {r.element_id: (r.attempt, r.outcome) for r in rows if r.outcome == "send" and r.element_id in sent.values()}, handed
+
+    still = dict.fromkeys(twice, "technical")
+    assert retry(still) == ({sent[m]: (2, "send") for m in [*once, *twice]}, {(m, 2): 1 for m in [*once, *twice]})
+    assert retry(still) == ({sent[m]: (3, "send") for m in twice}, {(m, 3): 1 for m in twice})
+    assert retry({}) == ({}, {})
+    written = Counter((r.message_uuid, r.attempt) for r in spark.read.parquet(stores.outbox_dir).collect() if r.message_uuid in sent)
+    assert written == Counter([*[(m, 1) for m in sent], *[(m, 2) for m in [*once, *twice]], *[(m, 3) for m in twice]])
+    done = {r.element_id for r in read_ledger(spark, stores).where("status = 'DONE'").collect()}
+    assert {m for m, e in sent.items() if e in done} == set(sent) - {*twice, *final}
+
+
+def test_a_run_asks_the_channel_only_about_people_it_may_help(spark, data_root):
+    from cohortflow.operators.registrations import lookup_registrations
+
+    tables = f"{data_root}/sf0.01"
+    p, receivers, regs, templates = _inputs(spark, tables)
+    stores = campaign.campaign_stores(spark, tables, "test_channel")
+    calls = tempfile.mkdtemp(prefix="cohortflow-calls-")
+
+    def ask(reply):
+        class Service:
+            # A made-up service that notes who it is asked about.
+            def is_registered(self, person_id, service):
+                with open(os.path.join(calls, person_id), "a") as f:
+                    f.write("x")
+                return reply(person_id)
+
+        return lambda people: lookup_registrations(people, p.service, Service, p.run_ts, people_per_task=3)
+
+    def says(person_id):
+        if person_id[-1] in "01":
+            raise TimeoutError("made up for the test")
+        return person_id[-1] in "23456"
+
+    worklist = {r.person_id for r in campaign.lookup_worklist(spark, tables).collect()}
+    known = {(r.person_id, r.given_name, r.arrival_date): r.outcome for r in campaign.classified_receivers(spark, tables).collect()}
+    first = run_campaign(spark, receivers, regs, templates, stores, p, channel=ask(says))
+    assert {name: open(os.path.join(calls, name)).read() for name in os.listdir(calls)} == dict.fromkeys(worklist, "x")
+    assert {r.person_id: r.is_registered for r in first.answers.collect()} == {i: None if i[-1] in "01" else i[-1] in "23456" for i in worklist}
+    want = {"0": "deferred", "1": "deferred", "7": "not_registered", "8": "not_registered", "9": "not_registered"}
+    for r in first.outcomes.collect():
+        before = known[r.person_id, r.given_name, r.arrival_date]
+        if before in ("deferred", "not_registered"):
+            assert r.outcome in (want.get(r.person_id[-1], "send"), "already_sent")
+    assert {r.recipient_id for r in read_outbox(spark, stores).collect()} >= {i for i in worklist if i[-1] in "23456"}
+
+    second = run_campaign(spark, receivers, regs, templates, stores, p, channel=ask(lambda person_id: True))
+    assert {r.person_id for r in second.answers.collect()} == {i for i in worklist if i[-1] not in "23456"}
+    plain = run_campaign(spark, receivers, regs, templates, stores, p)
+    assert plain.send_set.count() == 0
