@@ -403,6 +403,17 @@ def complete_audits(spark: SparkSession, stores: Stores, p: CampaignParams) -> N
             _write_step(sent.select(F.lit(p.process_name).alias("process_name"), F.lit(SENT_EVENT).alias("event"), F.col("updated_at").alias("run_ts")), audit)
 
 
+def audit_sends(spark: SparkSession, stores: Stores, send_set: DataFrame) -> DataFrame:
+    """Per letter of a stored send set: how many messages and DONE rows the
+    stores hold for it, and whether both are exactly one."""
+    messages = read_outbox(spark, stores).groupBy("message_uuid").agg(F.count(F.lit(1)).alias("_messages"))
+    written = _read_store(spark, stores.ledger_dir, _with_run(LEDGER, "run_id", "step")).where(F.col("status") == DONE)
+    done = written.groupBy("element_id").agg(F.count(F.lit(1)).alias("_done"))
+    found = send_set.join(messages, "message_uuid", "left").join(done, "element_id", "left")
+    counts = found.select("reference", F.coalesce("_messages", F.lit(0)).alias("outbox_messages"), F.coalesce("_done", F.lit(0)).alias("done_rows"))
+    return counts.withColumn("complete", (F.col("outbox_messages") == 1) & (F.col("done_rows") == 1))
+
+
 # --------------------------------------------------------------------------
 # Asking the mail channel
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.scalars import utc_date
+from cohortflow.operators.sizing import only_keys
 from cohortflow.params import DONE
 from cohortflow.schemas import SEND_RECEIPTS
 
@@ -73,6 +74,27 @@ def receipt_reconciliation(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.select("element_id", F.explode(issue).alias("issue")).where(F.col("issue").isNotNull())
 
 
+def letter_outcomes(letters: DataFrame, ledger: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per ``arrival_date`` of ``letters`` (arrival_date, reference), how many
+    were due and what became of them, first match wins: ``delivered`` (an
+    element on the reference's ledger rows was accepted), ``unconfirmed``
+    (DONE), ``unfinished`` (has ledger rows), ``never_begun``; and the mean
+    number of days from the arrival to the first DONE row."""
+    own = only_keys(ledger, letters, ["reference"]).select("reference", "element_id", "status", "updated_at")
+    accepted = receipts.where(F.col("outcome") == "ACCEPTED").select("element_id").distinct().withColumn("_accepted", F.lit(True))
+    done = F.col("status") == DONE
+    known = own.join(accepted, "element_id", "left").groupBy("reference").agg(
+        F.when(F.bool_or("_accepted"), "delivered").when(F.bool_or(done), "unconfirmed").otherwise("unfinished").alias("_fate"),
+        utc_date(F.min(F.when(done, F.col("updated_at")))).alias("_done_on"),
+    )
+    fate = F.coalesce("_fate", F.lit("never_begun"))
+    return letters.join(known, "reference", "left").groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("due"),
+        *[F.count_if(fate == name).alias(name) for name in ("delivered", "unconfirmed", "unfinished", "never_begun")],
+        F.avg(F.datediff("_done_on", "arrival_date")).alias("avg_days_to_done"),
+    )
+
+
 def delivery_latency(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per ledger element with an accepted receipt: seconds from its earliest
     created_at to its earliest accepted receipt."""

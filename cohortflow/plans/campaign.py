@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
-from cohortflow.functions.scalars import base_name
+from cohortflow.functions.scalars import base_name, hash_reference
 from cohortflow.operators import cohort, delivery, messages
 from cohortflow.operators.delivery import Stores, classify, open_stores, read_outbox, run_campaign
+from cohortflow.operators.receipts import letter_outcomes
 from cohortflow.params import CampaignParams
 from cohortflow.session import calendar, new_run_dir, stored
 from cohortflow.sources.tables import (
@@ -25,6 +26,7 @@ from cohortflow.sources.tables import (
     scan_move_history,
     scan_municipalities,
     scan_pdf_templates,
+    scan_receipts,
     scan_registrations,
     scan_residents,
     scan_templates,
@@ -149,6 +151,29 @@ def outbox_messages(spark: SparkSession, tables_dir: str, p: CampaignParams = DE
     return read_outbox(spark, stores, result.run_id)
 
 
+def send_set_audit(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT) -> DataFrame:
+    """A drill on stores of its own: a run is stopped between its outbox
+    messages and DONE rows and finished by a rerun. Returns, for both moments
+    and each letter, what the stores held and whether that was one message
+    and one DONE row."""
+    stores = campaign_stores(spark, tables_dir, "send_set_audit")
+    receivers = stored(spark, weighted_receivers_for(spark, tables_dir, p), "send_set_audit")
+    given = receivers, scan_registrations(spark, tables_dir), scan_templates(spark, tables_dir), stores, p
+    stopped = run_campaign(spark, *given, stop_before="done")
+    before = stored(spark, delivery.audit_sends(spark, stores, stopped.send_set), "send_set_audit")
+    finished = run_campaign(spark, *given)
+    after = delivery.audit_sends(spark, stores, finished.send_set)
+    return before.select(F.lit("stopped").alias("moment"), "*").unionByName(after.select(F.lit("finished").alias("moment"), "*"))
+
+
+def letter_outcomes_by_arrival(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT, period=PERIOD) -> DataFrame:
+    """What became of the letters that fell due in a period, by arrival date."""
+    due = weighted_backfill_rows(spark, tables_dir, p, period).where("given_name is not null").select("person_id", "given_name", "arrival_date").distinct()
+    letters = stored(spark, due.select("arrival_date", hash_reference("person_id", "given_name").alias("reference")), "letters_due")
+    ledger = scan_ledger(spark, tables_dir).where(F.col("queue_name") == p.queue_name)
+    return letter_outcomes(letters, ledger, scan_receipts(spark, tables_dir))
+
+
 def _period_weighted(spark: SparkSession, tables_dir: str, p: CampaignParams, period) -> DataFrame:
     rows = stored(spark, weighted_backfill_rows(spark, tables_dir, p, period), "cohort_period")
     return classify(rows, scan_ledger(spark, tables_dir), scan_registrations(spark, tables_dir), p, *period)

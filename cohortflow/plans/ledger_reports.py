@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from cohortflow.operators import ledger as led
 from cohortflow.operators import receipts as rec
 from cohortflow.operators import registrations as reg
+from cohortflow.operators.casefile import case_files, write_case_files
 from cohortflow.operators.residents import current_residents, eligible_adults, hash_references, reference_collisions
-from cohortflow.sources.tables import scan_ledger, scan_receipts, scan_registrations, scan_residents
+from cohortflow.session import new_run_dir
+from cohortflow.sources.tables import scan_ledger, scan_move_history, scan_receipts, scan_registrations, scan_residents
 
 QUEUE = "welcome"
 SERVICE = "digitalpost"
@@ -134,3 +136,14 @@ def registration_propensity(spark: SparkSession, tables_dir: str, service: str =
 def reference_collisions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References shared by different (person, name) pairs."""
     return reference_collisions(scan_residents(spark, tables_dir))
+
+
+def person_case_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write everything held about each person as one timeline, sorted so
+    that one person can be read alone, and return it."""
+    out = f"{new_run_dir(spark, 'person_case_file')}/facts"
+    facts = case_files(
+        scan_residents(spark, tables_dir), scan_move_history(spark, tables_dir), scan_registrations(spark, tables_dir), scan_ledger(spark, tables_dir), scan_receipts(spark, tables_dir)
+    )
+    write_case_files(facts, out)
+    return spark.read.schema(facts.schema).parquet(out)
