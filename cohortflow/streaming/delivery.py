@@ -1,24 +1,24 @@
-"""Incremental letter delivery from a stream of daily receiver batches.
+"""Incremental letter delivery: the days of a period as a stream.
 
-Each micro-batch holds receiver rows tagged with the day (``as_of``) whose
-cohort query produced them. A batch is classified against the ledger as it
-stands after every earlier batch, so a reference is sent at most once over
-all batches. Inside a batch several days are handled at once: each day is
-classified on its own and only the first day a reference would be sent is a
-real send (later days see that send), which equals running the days one by
-one in date order.
+Each micro-batch is a day, in date order, and takes the receiver rows that the
+cohort query produced for it. They are classified against the ledger as it
+stands after every earlier day, so a reference is sent at most once over all
+days. A batch may also hold several days: each is then classified on its own
+and only the first one on which a reference would be sent is a real send,
+which equals running the days one by one.
 
-The batch's send set is stored under the batch id before anything else is
+A batch's send set is stored under the batch id before anything else is
 written, so a batch replayed after a stop reuses it; the delivery steps are
 the idempotent steps of a campaign run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow import schemas
 from cohortflow.functions.scalars import hash_reference, utc_midnight_micros
 from cohortflow.operators.delivery import (
     Stores,
@@ -30,21 +30,12 @@ from cohortflow.operators.delivery import (
 )
 from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
-from cohortflow.session import empty_table, is_complete, path_exists
-from cohortflow.streaming.jobs import _run, start
+from cohortflow.session import empty_table, is_complete, path_exists, stored
+from cohortflow.streaming.days import day_stream, run_to_the_end
 
 SENT_COLUMNS = ["reference", "person_id", "given_name", "arrival_date", "sent_on"]
 
 
-def receiver_stream(spark: SparkSession, receivers_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily receiver rows (as_of, person_id, given_name, arrival_date) read
-    as a file stream with a declared schema."""
-    reader = spark.readStream.schema(schemas.DAILY_RECEIVERS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(receivers_dir)
-
-
 def _run_ts(p: CampaignParams):
     """Per row: the run time of its day (the day at the run's time of day)."""
     seconds = p.run_ts.hour * 3600 + p.run_ts.minute * 60 + p.run_ts.second
@@ -61,12 +52,15 @@ def deliver_batch(
         rows = batch.where(
             F.col("arrival_date").between(F.date_sub("as_of", p.max_days), F.date_sub("as_of", p.min_days))
         ).select("as_of", "person_id", "given_name", "arrival_date")
+        rows = stored(spark, rows, "daily_receivers")
         bounds = rows.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        if bounds["lo"] is None:
             return
         refs = rows.select(hash_reference("person_id", "given_name").alias("reference"))
         ledger = only_keys(read_ledger(spark, stores), refs, ["reference"])
-        weighted = carry_sends(classify(rows, ledger, registrations, p, bounds["lo"], bounds["hi"]))
+        weighted = classify(rows, ledger, registrations, p, bounds["lo"], bounds["hi"])
+        if bounds["lo"] < bounds["hi"]:
+            weighted = carry_sends(weighted)
         sends = weighted.where(F.col("outcome") == "send").select("as_of", "person_id", "given_name", "arrival_date", "reference")
         claim_elements(sends.withColumn("run_ts", _run_ts(p)), ledger, p).write.mode("overwrite").parquet(send_path)
     send_set = spark.read.parquet(send_path)
@@ -84,16 +78,24 @@ def read_sent(spark: SparkSession, stores: Stores) -> DataFrame:
 
 def incremental_delivery(
     spark: SparkSession,
-    stream: DataFrame,
+    receivers: DataFrame,
+    period: tuple[dt.date, dt.date],
     registrations: DataFrame,
     templates: DataFrame,
     stores: Stores,
     p: CampaignParams,
     checkpoint: str,
-    timeout_s: float | None = None,
+    days: int = 1,
 ) -> DataFrame:
-    """Run the delivery stream until the available input is processed and
-    return every letter sent (one row per reference)."""
-    query = start(stream, lambda b, i: deliver_batch(spark, b, i, registrations, templates, stores, p), checkpoint)
-    _run(query, timeout_s)
+    """Deliver the letters of every day of ``period`` that the checkpoint has
+    not seen, ``days`` at a time, and return every letter sent so far (one row
+    per reference). ``receivers`` (as_of, person_id, given_name, arrival_date)
+    should be partitioned by as_of, so that a batch reads its own days only."""
+
+    def deliver_days(batch: DataFrame, batch_id: int) -> None:
+        own = [row.day for row in batch.collect()]  # at most ``days`` of them
+        deliver_batch(spark, receivers.where(F.col("as_of").isin(own)), batch_id, registrations, templates, stores, p)
+
+    stream = day_stream(spark, *period, days=days)
+    run_to_the_end(stream.writeStream.foreachBatch(deliver_days).option("checkpointLocation", checkpoint))
     return read_sent(spark, stores)

@@ -367,3 +367,29 @@ def test_a_run_asks_the_channel_only_about_people_it_may_help(spark, data_root):
     assert {r.person_id for r in second.answers.collect()} == {i for i in worklist if i[-1] not in "23456"}
     plain = run_campaign(spark, receivers, regs, templates, stores, p)
     assert plain.send_set.count() == 0
+
+
+def test_days_are_delivered_one_by_one_and_equal_the_replay(spark, data_root):
+    """Who is sent what on which day, with a stop after the second day."""
+    import datetime as dt
+
+    from cohortflow.operators.delivery import carry_sends
+    from cohortflow.session import new_run_dir
+    from cohortflow.streaming.delivery import incremental_delivery
+
+    tables, p = f"{data_root}/sf0.01", campaign.DEFAULT
+    period = dt.date(2024, 3, 10), dt.date(2024, 3, 13)
+    weighted = carry_sends(campaign._period_weighted(spark, tables, p, period)).where("outcome = 'send'")
+    want = Counter((r.reference, r.person_id, r.given_name, r.arrival_date, r.as_of) for r in weighted.collect())
+    assert len({day for *_, day in want}) > 1
+    work = new_run_dir(spark, "test_days")
+    receivers = campaign.cohort_backfill(spark, tables, p, period, f"{work}/receivers")
+    stores = campaign.campaign_stores(spark, tables, "test_days")
+    given = scan_registrations(spark, tables), scan_templates(spark, tables), stores, p, f"{work}/checkpoint"
+    first = incremental_delivery(spark, receivers, (period[0], dt.date(2024, 3, 11)), *given).collect()
+    assert Counter(map(tuple, first)) == Counter({k: n for k, n in want.items() if k[-1] < dt.date(2024, 3, 12)})
+    rows = incremental_delivery(spark, receivers, period, *given).collect()
+    assert Counter(map(tuple, rows)) == want
+    batches = [f for f in os.listdir(f"{stores.root}/runs".removeprefix("file:")) if f.startswith("batch-")]
+    assert len(batches) == len({r.as_of for r in receivers.select("as_of").distinct().collect()})
+    assert read_outbox(spark, stores).count() == len(rows)
