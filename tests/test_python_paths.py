@@ -44,6 +44,6 @@ def test_lookup_asks_each_person_once_and_stores_errors_as_unknown(spark):
                 raise TimeoutError("timed out")
             return int(person_id) % 2 == 1
 
-    rows = lookup_registrations(people, "digitalpost", Client, dt.datetime(2024, 3, 31, 8), partitions=2).collect()
+    rows = lookup_registrations(people, "digitalpost", Client, dt.datetime(2024, 3, 31, 8), people_per_task=2).collect()
     assert sorted((r["person_id"], r["is_registered"]) for r in rows) == [("1", True), ("2", False), ("3", None)]
     assert {r["service"] for r in rows} == {"digitalpost"}
