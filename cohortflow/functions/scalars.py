@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,24 @@ def hash_reference(person_id: Column | str, given_name: Column | str) -> Column:
     return F.sha2(F.concat(F.col(person_id) if isinstance(person_id, str) else person_id, F.col(given_name) if isinstance(given_name, str) else given_name), 256)
 
 
+def keyed_reference(person_id: Column | str, secret: str) -> Column:
+    """Lowercase hex HMAC-SHA-256 of the person id under ``secret``. Without
+    the secret nobody can tell whose it is, and a new name does not change it."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    text = F.encode(F.col(person_id) if isinstance(person_id, str) else person_id, "UTF-8")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text), 256))), 256)
+
+
+def letter_reference(secret: str | None) -> Column:
+    """The reference under which the ledger knows a receiver (person_id,
+    given_name): keyed if there is a ``secret``. NULL for a nameless one."""
+    if secret is None:
+        return hash_reference("person_id", "given_name")
+    return F.when(F.col("given_name").isNotNull(), keyed_reference("person_id", secret))
+
+
 def format_arrival(date: Column | str) -> Column:
     """A date as day-month-year text, e.g. ``05-03-2024``."""
     return F.date_format(F.col(date) if isinstance(date, str) else date, "dd-MM-yyyy")

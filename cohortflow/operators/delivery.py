@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.functions.scalars import element_id_for, format_arrival, hash_reference, message_uuid_for, utc_timestamp
+from cohortflow.functions.scalars import element_id_for, format_arrival, letter_reference, message_uuid_for, utc_timestamp
 from cohortflow.operators.ledger import LEDGER_COLUMNS, oldest_elements, sent_references
 from cohortflow.operators.messages import compose_messages, render_documents, Renderer
 from cohortflow.operators.registrations import answers_on
@@ -87,7 +87,7 @@ def classify(
     rows = (
         receivers.groupBy(*keys)
         .agg(copies.cast("long").alias("_copies"))
-        .withColumn("reference", hash_reference("person_id", "given_name"))
+        .withColumn("reference", letter_reference(p.reference_secret))
     )
     sent = sent_references(ledger, p.queue_name).withColumn("_sent", F.lit(True))
     rows = rows.join(sent, "reference", "left").withColumn("_sent", F.coalesce("_sent", F.lit(False)))
@@ -485,7 +485,7 @@ def _attempt(spark, receivers, registrations, templates, stores, p, run_id, rend
     ledger = read_ledger(spark, stores)
     # The stored cohort is small and cheap to read again, so the ledger is
     # narrowed to its references before any shuffle of the ledger.
-    refs = stored.select(hash_reference("person_id", "given_name").alias("reference"))
+    refs = stored.select(letter_reference(p.reference_secret).alias("reference"))
     if path_exists(spark, stores.answers_dir):
         earlier = read_answers(spark, stores).where(F.col("run_id") != run_id)
         registrations = registrations.select(*REGISTRATIONS.names).unionByName(earlier.select(*REGISTRATIONS.names))

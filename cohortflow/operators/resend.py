@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.scalars import hash_reference, message_uuid_for, utc_timestamp
+from cohortflow.functions.scalars import letter_reference, message_uuid_for, utc_timestamp
 from cohortflow.operators.delivery import Stores, Transport, deliver
 from cohortflow.operators.registrations import registration_status
 from cohortflow.operators.sizing import only_keys
@@ -31,7 +31,7 @@ def judge_elements(
     sent = own.join(accepted, "element_id", "left").where((F.col("status") == DONE) | F.col("_accepted"))
     sent = sent.select("reference").distinct().withColumn("_sent", F.lit(True))
     living = residents.where("is_missing = 0 and death_date is null")
-    people = living.select(hash_reference("person_id", "given_name").alias("reference"), "person_id", "given_name")
+    people = living.select(letter_reference(p.reference_secret).alias("reference"), "person_id", "given_name")
     people = only_keys(people, elements, ["reference"]).groupBy("reference").agg(F.min(F.struct("person_id", "given_name")).alias("_p"))
     people = people.select("reference", "_p.person_id", "_p.given_name")
     answers = registration_status(registrations).where(F.col("service") == p.service).select("person_id", "is_registered")

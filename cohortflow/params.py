@@ -32,6 +32,7 @@ class CampaignParams:
 
     ``as_of`` is the day the run judges; the arrival window is
     ``[as_of - max_days, as_of - min_days]``, both ends inclusive.
+    ``reference_secret`` is the key of a ledger whose references are keyed.
     """
 
     as_of: dt.date = dt.date(2024, 3, 31)
@@ -51,6 +52,7 @@ class CampaignParams:
     message_type: str = "DIGITALPOST"
     recipient_id_type: str = "CPR"
     encoding_format: str = "application/pdf"
+    reference_secret: str | None = dataclasses.field(default=None, repr=False)
 
     def replace(self, **changes) -> "CampaignParams":
         return dataclasses.replace(self, **changes)

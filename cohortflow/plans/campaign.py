@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.functions.scalars import base_name, hash_reference
-from cohortflow.operators import cohort, delivery, messages
+from cohortflow.operators import cohort, delivery, maintenance, messages
 from cohortflow.operators.delivery import Stores, classify, open_stores, read_outbox, run_campaign
+from cohortflow.operators.history import latest_arrival
+from cohortflow.operators.quality import move_history_rules, residents_rules
 from cohortflow.operators.receipts import letter_outcomes
+from cohortflow.operators.residents import current_residents
 from cohortflow.params import CampaignParams
 from cohortflow.session import calendar, new_run_dir, stored
 from cohortflow.sources.tables import (
@@ -142,6 +145,30 @@ def welcome_letter_run(spark: SparkSession, tables_dir: str, p: CampaignParams =
     return result.outcomes
 
 
+def prepare_tables(spark: SparkSession, tables_dir: str, root: str, p: CampaignParams = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Clean people and moves for a run, written under ``root`` beside the
+    rejected rows with their reasons: one row per person, and one history
+    whose interval ends and arrival dates are derived from its moves alone."""
+    clean, _ = maintenance.ingest(scan_residents(spark, tables_dir), residents_rules(), f"{root}/ingest/residents")
+    current_residents(spark.read.schema(schemas.RESIDENTS).parquet(clean)).write.mode("errorifexists").parquet(table_path(root, "residents"))
+    clean, _ = maintenance.ingest(scan_move_history(spark, tables_dir), move_history_rules(), f"{root}/ingest/move_history")
+    maintenance.write_history(spark.read.schema(schemas.MOVE_HISTORY).parquet(clean), f"{root}/intervals")
+    history = maintenance.read_history(spark, f"{root}/intervals")
+    arrivals = latest_arrival(history.withColumn("last_arrival_date", F.lit(None).cast("date")), p.target_muni)
+    history.join(arrivals, "person_id", "left").write.mode("errorifexists").parquet(table_path(root, "move_history"))
+    return scan_residents(spark, root), scan_move_history(spark, root)
+
+
+def nightly_letter_run(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT, stores: Stores | None = None) -> DataFrame:
+    """The whole nightly job from raw tables: clean them, derive who arrived
+    when, and send each letter that is due once. Returns everyone due with
+    what became of their letter."""
+    stores = stores or campaign_stores(spark, tables_dir, "nightly_letter_run")
+    people, history = prepare_tables(spark, tables_dir, new_run_dir(spark, "nightly_tables"), p)
+    due = cohort.weighted_letter_receivers(people, history, scan_municipalities(spark, tables_dir), p).drop("n")
+    return run_campaign(spark, due, scan_registrations(spark, tables_dir), scan_templates(spark, tables_dir), stores, p).outcomes
+
+
 def outbox_messages(spark: SparkSession, tables_dir: str, p: CampaignParams = DEFAULT) -> DataFrame:
     """The messages one run appends to the outbox."""
     stores = campaign_stores(spark, tables_dir, "outbox_messages")

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import arrivals as arr
 from cohortflow.operators import history as hist
+from cohortflow.operators import known
 from cohortflow.operators.receipts import approx_quantiles
-from cohortflow.sources.tables import scan_move_history, scan_municipalities
+from cohortflow.operators.residents import current_residents
+from cohortflow.params import CampaignParams
+from cohortflow.session import stored
+from cohortflow.sources.tables import scan_move_history, scan_municipalities, scan_residents
 
 TARGET_MUNI = "0751"
 
@@ -140,6 +144,20 @@ def move_history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_move_history(spark, tables_dir).dropDuplicates()
 
 
+def cohort_as_known(
+    spark: SparkSession, tables_dir: str, p: CampaignParams = CampaignParams(), start: dt.date = dt.date(2024, 3, 1), end: dt.date = dt.date(2024, 4, 30)
+) -> DataFrame:
+    """Everyone due a letter on each day of a period, by what was known on
+    that day or by what is known now, with the arrival that each found. An
+    arrival recorded too late was not found then; a departure recorded too
+    late is one that only hindsight knows."""
+    moves = stored(spark, known.moves_by_news(scan_move_history(spark, tables_dir), p, start, end), "moves_by_news")
+    arrivals = known.arrivals_judged(moves, scan_municipalities(spark, tables_dir), p)
+    due = known.due_days_judged(arrivals, current_residents(scan_residents(spark, tables_dir)), p)
+    found = [F.max(F.when(F.col("view") == view, F.col("arrival_date"))).alias(f"arrival_{view}") for view in ("then", "now")]
+    return due.groupBy("as_of", "person_id").agg(*found)
+
+
 def approx_distinct_movers(spark: SparkSession, tables_dir: str, log_entries: int = 16) -> DataFrame:
     """Approximate distinct people moving into each municipality per year: a
     theta sketch per group, exact up to 2 ** ``log_entries`` people and within

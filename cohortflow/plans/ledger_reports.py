@@ -8,13 +8,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.scalars import utc_date
+from cohortflow.operators import known
 from cohortflow.operators import ledger as led
 from cohortflow.operators import receipts as rec
 from cohortflow.operators import registrations as reg
 from cohortflow.operators.casefile import case_files, write_case_files
 from cohortflow.operators.residents import current_residents, eligible_adults, hash_references, reference_collisions
-from cohortflow.session import new_run_dir
-from cohortflow.sources.tables import scan_ledger, scan_move_history, scan_receipts, scan_registrations, scan_residents
+from cohortflow.params import CampaignParams
+from cohortflow.session import new_run_dir, stored
+from cohortflow.sources.tables import scan_ledger, scan_move_history, scan_municipalities, scan_receipts, scan_registrations, scan_residents
 
 QUEUE = "welcome"
 SERVICE = "digitalpost"
@@ -147,3 +150,17 @@ def person_case_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_case_files(facts, out)
     return spark.read.schema(facts.schema).parquet(out)
+
+
+def sent_letter_review(spark: SparkSession, tables_dir: str, p: CampaignParams = CampaignParams()) -> DataFrame:
+    """Check every letter ever sent: whose it was, whether it was their first,
+    and whether they were due it by what was known on the day they were found."""
+    done = scan_ledger(spark, tables_dir).where((F.col("queue_name") == p.queue_name) & (F.col("status") == "DONE"))
+    letters = done.groupBy("element_id", "reference").agg(F.min("created_at").alias("sent_at"))
+    residents = scan_residents(spark, tables_dir)
+    people = hash_references(residents).groupBy("reference").agg(F.min("person_id").alias("person_id"))
+    letters = stored(spark, letters.withColumn("found_on", utc_date("sent_at")).join(people, "reference", "left"), "letters_sent")
+    asked = letters.where("person_id is not null").select("person_id", F.col("found_on").alias("as_of"))
+    moves = stored(spark, known.moves_known_on(scan_move_history(spark, tables_dir), asked), "moves_known")
+    arrivals = known.arrivals_judged(moves, scan_municipalities(spark, tables_dir), p)
+    return known.review_letters(letters, known.due_days_judged(arrivals, current_residents(residents), p))

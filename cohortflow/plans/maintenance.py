@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,19 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.functions.scalars import utc_timestamp
 from cohortflow.operators import maintenance as mt
+from cohortflow.operators import erasure
 from cohortflow.operators.delivery import Stores, Transport, open_stores, own_receipts, read_ledger
 from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
 from cohortflow.operators.quality import move_history_rules, residents_rules
 from cohortflow.operators.receipts import retry_decisions
+from cohortflow.operators.rekey import rekey
 from cohortflow.operators.resend import judge_elements, send_elements
 from cohortflow.operators.residents import RESIDENT_COLUMNS, current_residents
 from cohortflow.operators.sizing import only_keys
 from cohortflow.params import CampaignParams
 from cohortflow.session import new_run_dir, path_exists, stored
 from cohortflow.sources.tables import (
+    read_table,
     scan_ledger,
     scan_move_history,
     scan_receipts,
@@ -170,3 +174,35 @@ def failed_delivery_retry(
     stores = _stores(spark, tables_dir, "failed_delivery_retry", stores)
     decisions = record_results(spark, tables_dir, stores, f"results-{uuid.uuid4().hex}", max_attempts, run_ts)
     return decisions.select("element_id", F.col("attempts").cast("int").alias("attempts"), "decision", "last_error")
+
+
+def ledger_rekey(spark: SparkSession, tables_dir: str, secret: str = "example-key") -> DataFrame:
+    """Write the ledger anew with references keyed by ``secret`` that do not
+    depend on names, and return it. Runs on it as their base ledger need the
+    same ``CampaignParams.reference_secret``."""
+    out = f"{new_run_dir(spark, 'ledger_rekey')}/ledger.parquet"
+    rows = rekey(scan_ledger(spark, tables_dir), scan_residents(spark, tables_dir), secret)
+    rows.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+def write_without_deceased(spark: SparkSession, tables_dir: str) -> str:
+    """Write every store of ``tables_dir`` without the dead to a new folder
+    of tables, whose path is returned."""
+    names = ("residents", "move_history", "registrations", "ledger", "send_receipts")
+    stores = {name: read_table(spark, tables_dir, name) for name in names}
+    out = new_run_dir(spark, "erase_deceased")
+    for name, rows in erasure.without_people(stores, erasure.deceased(stores["residents"])).items():
+        rows.write.mode("errorifexists").parquet(table_path(out, name))
+    return out
+
+
+def erase_deceased(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the dead from every store. Returns how many rows each lost and kept."""
+    out = write_without_deceased(spark, tables_dir)
+    counts = []
+    for name in ("residents", "move_history", "registrations", "ledger", "send_receipts"):
+        kept = read_table(spark, out, name).agg(F.count(F.lit(1)).alias("rows_kept"))
+        rows = read_table(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("_rows"))
+        counts.append(rows.crossJoin(kept).select(F.lit(name).alias("store"), (F.col("_rows") - F.col("rows_kept")).alias("rows_erased"), "rows_kept"))
+    return reduce(DataFrame.unionByName, counts)

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.scalars import hash_reference, utc_midnight_micros
+from cohortflow.functions.scalars import letter_reference, utc_midnight_micros
 from cohortflow.operators.delivery import (
     Stores,
     carry_sends,
@@ -56,7 +56,7 @@ def deliver_batch(
         bounds = rows.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
         if bounds["lo"] is None:
             return
-        refs = rows.select(hash_reference("person_id", "given_name").alias("reference"))
+        refs = rows.select(letter_reference(p.reference_secret).alias("reference"))
         ledger = only_keys(read_ledger(spark, stores), refs, ["reference"])
         weighted = classify(rows, ledger, registrations, p, bounds["lo"], bounds["hi"])
         if bounds["lo"] < bounds["hi"]:
