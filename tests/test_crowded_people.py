@@ -54,3 +54,11 @@ def test_join_spread_equals_a_plain_join(spark, how):
         plain, spread = moves.join(small, "person_id", how), join_spread(moves, small, "person_id", how, crowded)
         assert spread.columns == plain.columns
         assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_prepared_history_is_the_same_with_crowded_people(spark, data_root, tmp_path):
+    from cohortflow.plans.campaign import prepare_tables
+
+    split, plain = (prepare_tables(spark, f"{data_root}/sf0.001", f"{tmp_path}/{n}", hot_rows=n)[1] for n in (6, 10**9))
+    assert split.where("last_arrival_date is not null").count() > 0
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
