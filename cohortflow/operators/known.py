@@ -18,7 +18,8 @@ from cohortflow.functions.scalars import utc_date
 from cohortflow.operators.cohort import eligible_residents
 from cohortflow.operators.history import domestic_codes
 from cohortflow.operators.maintenance import MOVE_KEY
-from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
+from cohortflow.operators.ordered import ordered_scan
+from cohortflow.operators.sizing import HOT_ROWS, crowded_keys, join_spread
 from cohortflow.params import CampaignParams
 
 #: A judgement of one person: as known ``then`` or ``now``, for the days
@@ -32,24 +33,26 @@ def _since(history: DataFrame) -> DataFrame:
     return moves.select(*MOVE_KEY, F.greatest("move_in_date", utc_date("_recorded")).alias("since"))
 
 
-def moves_by_news(history: DataFrame, p: CampaignParams, start: dt.date, end: dt.date) -> DataFrame:
+def moves_by_news(history: DataFrame, p: CampaignParams, start: dt.date, end: dt.date, hot_rows: int = HOT_ROWS) -> DataFrame:
     """(``JUDGED``, move): for everyone who can be due in ``[start, end]``, the
     moves that counted after each day that brought news of them."""
     earliest, latest = start - dt.timedelta(days=p.max_days), end - dt.timedelta(days=p.min_days)
     arrived = history.where((F.col("muni_code") == p.target_muni) & F.col("move_in_date").between(F.lit(earliest), F.lit(latest)))
-    moves = _since(history.join(arrived.select("person_id").distinct(), "person_id", "left_semi"))
+    crowded = crowded_keys(history, "person_id", hot_rows)
+    moves = _since(join_spread(history, arrived.select("person_id").distinct(), "person_id", "left_semi", crowded))
     views = moves.withColumn("view", F.lit("then")).unionByName(moves.withColumn("view", F.lit("now")).withColumn("since", F.col("move_in_date")))
     views = views.where(F.col("since") <= F.lit(end)).withColumn("since", F.greatest("since", F.lit(start)))
     news = views.groupBy("person_id", "view").agg(F.sort_array(F.collect_set("since")).alias("_news"))  # at most the days of the period
-    each = views.join(news, ["person_id", "view"]).select("*", F.posexplode("_news").alias("_nth", "as_of")).where(F.col("as_of") >= F.col("since"))
+    each = join_spread(views, news, ["person_id", "view"], "inner", crowded).select("*", F.posexplode("_news").alias("_nth", "as_of")).where(F.col("as_of") >= F.col("since"))
     last_day = F.coalesce(F.date_sub(F.get("_news", F.col("_nth") + 1), 1), F.lit(end))
     return each.withColumn("last_day", last_day).select(*JUDGED, *MOVE_KEY[1:])
 
 
-def moves_known_on(history: DataFrame, asked: DataFrame) -> DataFrame:
+def moves_known_on(history: DataFrame, asked: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """(``JUDGED``, move): the moves known then of each asked (person_id, as_of)."""
-    moves = _since(history.join(asked.select("person_id").distinct(), "person_id", "left_semi"))
-    known = asked.select("person_id", "as_of").distinct().join(moves, "person_id").where(F.col("since") <= F.col("as_of"))
+    crowded = crowded_keys(history, "person_id", hot_rows)
+    moves = _since(join_spread(history, asked.select("person_id").distinct(), "person_id", "left_semi", crowded))
+    known = join_spread(moves, asked.select("person_id", "as_of").distinct(), "person_id", "inner", crowded).where(F.col("since") <= F.col("as_of"))
     return known.select("person_id", F.lit("then").alias("view"), "as_of", F.col("as_of").alias("last_day"), *MOVE_KEY[1:])
 
 

@@ -62,3 +62,17 @@ def test_prepared_history_is_the_same_with_crowded_people(spark, data_root, tmp_
     split, plain = (prepare_tables(spark, f"{data_root}/sf0.001", f"{tmp_path}/{n}", hot_rows=n)[1] for n in (6, 10**9))
     assert split.where("last_arrival_date is not null").count() > 0
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_moves_by_news_are_the_same_with_crowded_people(spark, data_root):
+    from cohortflow.operators.known import moves_by_news, moves_known_on
+    from cohortflow.params import CampaignParams
+    from cohortflow.sources.tables import scan_move_history
+
+    history = scan_move_history(spark, f"{data_root}/sf0.001")
+    split, plain = (moves_by_news(history, CampaignParams(), dt.date(2024, 3, 1), dt.date(2024, 4, 30), n) for n in (6, 10**9))
+    assert plain.count() > 0
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+    asked = history.select("person_id", F.lit(dt.date(2024, 3, 31)).alias("as_of"))
+    split, plain = (moves_known_on(history, asked, n) for n in (6, 10**9))
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
