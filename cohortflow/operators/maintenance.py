@@ -20,6 +20,7 @@ from cohortflow.operators.ledger import LEDGER_COLUMNS, current_rows
 from cohortflow.operators.ordered import HOT_ROWS, ordered_scan
 from cohortflow.operators.quality import tag_rejects
 from cohortflow.operators.receipts import unique_receipts
+from cohortflow.operators.sizing import crowded_keys, join_spread
 from cohortflow.params import DONE, FAILED, IN_PROGRESS, NEW, OPEN_END
 from cohortflow.schemas import MOVE_HISTORY
 
@@ -97,7 +98,7 @@ def history_generations(spark: SparkSession, table: str) -> list[int]:
     return sorted(n for n, complete in _generations(spark, table).items() if complete)
 
 
-def read_history(spark: SparkSession, table: str) -> DataFrame:
+def read_history(spark: SparkSession, table: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The current rows of a history table: each person from the latest
     generation that holds them."""
     generations = history_generations(spark, table)
@@ -110,8 +111,9 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
         return first.select(*MERGED_COLUMNS)
     changed = reduce(DataFrame.unionByName, later)
     latest = changed.groupBy("person_id").agg(F.max("gen").alias("latest"))
-    kept = first.join(latest, "person_id", "left_anti").select(*MERGED_COLUMNS)
-    newest = changed.join(latest, "person_id").where(F.col("gen") == F.col("latest"))
+    crowded = crowded_keys(first.unionByName(changed), "person_id", hot_rows)
+    kept = join_spread(first, latest, "person_id", "left_anti", crowded).select(*MERGED_COLUMNS)
+    newest = join_spread(changed, latest, "person_id", "inner", crowded).where(F.col("gen") == F.col("latest"))
     return kept.unionByName(newest.select(*MERGED_COLUMNS))
 
 
@@ -129,14 +131,16 @@ def write_history(moves: DataFrame, table: str) -> int:
     return _write_generation(moves.sparkSession, moves, table)
 
 
-def merge_history(spark: SparkSession, changes: DataFrame, table: str) -> int:
+def merge_history(spark: SparkSession, changes: DataFrame, table: str, hot_rows: int = HOT_ROWS) -> int:
     """Upsert ``changes`` into the history ``table`` in place of a rewrite:
     only the people they name are derived again and written, as a new
     generation whose number is returned."""
     both = changes.select(*MOVE_KEY, "recorded_at")
     if history_generations(spark, table):
         people = changes.select("person_id").distinct()
-        both = read_history(spark, table).join(people, "person_id", "left_semi").select(*both.columns).unionByName(both)
+        history = read_history(spark, table, hot_rows)
+        known = join_spread(history, people, "person_id", "left_semi", crowded_keys(history, "person_id", hot_rows))
+        both = known.select(*both.columns).unionByName(both)
     return _write_generation(spark, both, table)
 
 

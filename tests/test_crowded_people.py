@@ -76,3 +76,20 @@ def test_moves_by_news_are_the_same_with_crowded_people(spark, data_root):
     asked = history.select("person_id", F.lit(dt.date(2024, 3, 31)).alias("as_of"))
     split, plain = (moves_known_on(history, asked, n) for n in (6, 10**9))
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_merged_history_is_the_same_with_crowded_people(spark, data_root, tmp_path):
+    from cohortflow.operators import maintenance
+    from cohortflow.sources.tables import scan_move_history
+
+    history = scan_move_history(spark, f"{data_root}/sf0.001")
+    late = F.col("recorded_at") >= F.lit(dt.datetime(2020, 1, 1))
+    later = F.col("recorded_at") >= F.lit(dt.datetime(2024, 1, 1))
+    tables = []
+    for hot_rows in (6, 10**9):
+        table = f"{tmp_path}/{hot_rows}"
+        maintenance.write_history(history.where(~late), table)
+        for changes in (history.where(late & ~later), history.where(later)):
+            maintenance.merge_history(spark, changes, table, hot_rows)
+        tables.append(Counter(map(tuple, maintenance.read_history(spark, table, hot_rows).collect())))
+    assert tables[0] and tables[0] == tables[1]
