@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.links import whole_groups
 from cohortflow.llm.textarrays import mix
-from cohortflow.session import stored
 
 PACKED = "chunk bigint, bucket int, entries binary, places binary"
 BUCKET_BYTES = 16 << 20
@@ -103,7 +102,9 @@ def answers_to(keys: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], n
 
 
 def ask(packed: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(places, answers) for each packed row, with answers as in ``answers_to``."""
-    packed = stored(packed.sparkSession, packed, "packed")
+    """For each packed row, one row with its ``places`` and then one with its
+    ``answers`` (see ``answers_to``), those of a chunk all together. ``packed``
+    is read twice and should be a stored table."""
     answers = answers_to(packed.select("chunk", "bucket", "entries"), kind, answer)
-    return packed.select("chunk", "bucket", "places").join(answers, ["chunk", "bucket"]).select("places", "answers")
+    both = packed.select("chunk", "bucket", "places").unionByName(answers, allowMissingColumns=True)
+    return both.repartition("chunk").sortWithinPartitions("chunk", "bucket", F.col("places").isNull())

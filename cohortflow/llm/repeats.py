@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.exchange import PACKED, ask, bucket_count, chunk_numbers, from_planes, pack
+from cohortflow.llm.links import whole_groups
 from cohortflow.llm.textarrays import chunks, mix, short_batches, stretch_hashes
-from cohortflow.session import stored
+from cohortflow.session import stored, stored_meanwhile
 
 _NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PLACE_BITS = np.uint64(31)
@@ -137,12 +138,13 @@ def _packed(chunk: int, buckets: int, entries: np.ndarray, doc: np.ndarray, star
 
 def _runs(answered: DataFrame, within: bool) -> DataFrame:
     """Per document, packed (start, count) of its runs of repeated windows,
-    and of those still open."""
+    and of those still open. A text is never parted between chunks, so these
+    are two rows for it at most, however many buckets its keys went to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for table in whole_groups(batches, "chunk"):
             parts = []
-            for places, answers in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for places, answers in zip(*(table.column(c).drop_null().to_pylist() for c in ("places", "answers")), strict=True):
                 places = from_planes(places, _PLACE)
                 first = from_planes(answers, _ANSWER)[places["entry"]]
                 seen = first["doc"] < places["doc"]
@@ -150,8 +152,6 @@ def _runs(answered: DataFrame, within: bool) -> DataFrame:
                     seen |= (first["doc"] == places["doc"]) & (first["start"] < places["start"])
                 state = np.where(seen, 1, np.where(first["open"], 2, 0))
                 parts.append((places[state > 0], state[state > 0]))
-            if not parts:
-                continue
             places, state = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.lexsort((places["start"], state, places["doc"]))
             places, state = places[order], state[order]
@@ -186,9 +186,10 @@ def repeated_windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], win
             entries["start"] = local = start - units.first[row]
             yield _packed(chunk, buckets, entries, doc, local, count)
 
-    found = _runs(ask(texts.mapInArrow(anchors, PACKED), _ANCHOR, _earliest), within)
-    found = found.groupBy("doc", "open").agg(F.collect_list("runs").alias("runs"))
-    found = stored(docs.sparkSession, found, "runs")
+    spark = docs.sparkSession
+    with stored_meanwhile(spark, texts.mapInArrow(anchors, PACKED), "packed") as packed:
+        found = _runs(ask(packed, _ANCHOR, _earliest), within)
+        found = stored(spark, found.groupBy("doc", "open").agg(F.collect_list("runs").alias("runs")), "runs")
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, batch in zip(chunk_numbers(), chunks(batches), strict=False):
@@ -208,9 +209,10 @@ def repeated_windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], win
             yield _packed(chunk, buckets, entries, doc, local, np.ones(len(local)))
 
     unsettled = texts.join(found.where("open").select("doc", "runs"), "doc").select("doc", "text", "runs")
-    more = _runs(ask(unsettled.mapInArrow(single, PACKED), _WINDOW, _earliest), within)
-    settled = found.where(~F.col("open")).select("doc", F.explode("runs").alias("runs")).union(more.select("doc", "runs"))
-    return settled.groupBy("doc").agg(F.collect_list("runs").alias("runs"))
+    with stored_meanwhile(spark, unsettled.mapInArrow(single, PACKED), "packed") as packed:
+        more = _runs(ask(packed, _WINDOW, _earliest), within).select("doc", F.array("runs").alias("runs"))
+        settled = found.where(~F.col("open")).select("doc", "runs").union(more)
+        return stored(spark, settled.groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")), "runs")
 
 
 def covered(runs: list[bytes] | None, size: int, n: int) -> np.ndarray:

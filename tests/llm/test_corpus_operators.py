@@ -99,6 +99,25 @@ def test_passage_dedup(docs, none):
     assert drop_repeated_passages(none).count() == 0
 
 
+def test_repeats_of_a_text_are_few_rows_for_many_buckets(spark, monkeypatch):
+    """Its keys are dealt to buckets, of which there are more in larger corpora."""
+    from cohortflow.llm import repeats
+    from cohortflow.llm.byte_dedup import byte_units
+
+    made = []
+    runs = repeats._runs
+    monkeypatch.setattr(repeats, "_runs", lambda *given: made.append(runs(*given).cache()) or made[-1])
+    monkeypatch.setattr(repeats, "bucket_count", lambda docs: 40)
+    texts = {i: CORPUS[8] for i in range(3)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # one task would see all buckets
+    try:
+        found = repeats.repeated_windows(_frame(spark, texts), byte_units, repeats.Windows(100, 0, 61), within=True)
+        assert {row["doc"] for row in found.collect()} == {1, 2}
+        assert made[0].where("not open").groupBy("doc").count().where("count > 1").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_byte_dedup(docs, none):
     from cohortflow.llm.byte_dedup import drop_repeated_bytes
 
