@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -291,6 +292,21 @@ def test_text_scores_learn_from_every_document(spark):
     assert np.mean(better) > 0.99
 
 
+def test_text_scores_remove_their_large_tables(docs):
+    """Neither the packed words nor the counts of followers outlive their use."""
+    from cohortflow.llm.text_scores import score_texts
+    from cohortflow.session import work_root
+
+    def large() -> set[str]:
+        tables = Path(work_root(docs.sparkSession).removeprefix("file:"), "cohortflow").glob("*/*/data")
+        columns = {t: docs.sparkSession.read.parquet(str(t)).columns for t in tables if t.parent.parent.name in ("text_scores", "followers")}
+        return {t for t, names in columns.items() if {"places", "answers"} & set(names)}
+
+    before = large()
+    assert score_texts(docs, F.col("doc_id") % 3 > 0).count() == len(CORPUS)
+    assert large() == before
+
+
 def _answers(contexts, entries, size):
     """The corpus counts of the keys, in plain Python."""
     from cohortflow.llm.attention_model import ANSWER
