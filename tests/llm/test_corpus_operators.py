@@ -370,6 +370,30 @@ def test_every_follower_is_counted():
         assert (answers["count"][places] == 2 * np.bincount(places)[places]).all()
 
 
+def test_followers_take_the_room_of_distinct_keys():
+    """Answers are those to all entries together, but memory never holds them all."""
+    import tracemalloc
+
+    from cohortflow.llm.attention_model import Contexts, Texts, count_followers
+    from cohortflow.llm.exchange import answers_by_key
+
+    size, random_ids = 101, np.random.default_rng(6)
+    texts = [Texts.of(random_ids.integers(0, size - 1, 40_000) // (1 + i % 3), np.array([0, 40_000]), size) for i in range(5)]
+    parts = [Contexts.of(t, size).entries(np.ones(40_000 + 1)) for t in texts]
+    expected = np.split(count_followers(np.concatenate(parts), size), np.cumsum([len(p) for p in parts])[:-1])
+    found = answers_by_key([p.copy for p in parts], lambda own: count_followers(own, size), "first")
+    assert all((a == b).all() for a, b in zip(found, expected, strict=True))
+
+    rows = [parts[0].copy] * 300
+    tracemalloc.start()
+    for answers in answers_by_key(rows, lambda own: count_followers(own, size), "first"):
+        assert len(answers) == len(parts[0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (answers["count"] == 300 * parts[0]["count"].astype(int)).all()
+    assert peak < 300 * parts[0].nbytes / 2
+
+
 def test_attention_reaches_far_back():
     """An id 60 places back changes how likely the next id is."""
     from cohortflow.llm.attention_model import AttentionModel, Texts, log10_probability
